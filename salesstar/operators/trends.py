@@ -15,7 +15,10 @@ from salesstar.functions.dates import month_start
 from salesstar.functions.money import ratio
 from salesstar.sources.schemas import TOTAL
 
-_MONTH_ORDER = F.col("sales_month").asc_nulls_last()
+
+
+def _month_order():
+    return F.col("sales_month").asc_nulls_last()
 
 
 def monthly_totals(sales: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def trend_report(sales: DataFrame) -> DataFrame:
     with the last month that has data; it is NULL for the first row and when
     the previous total is NULL or 0.
     """
-    w = Window.orderBy(_MONTH_ORDER)
+    w = Window.orderBy(_month_order())
     prev = F.lag("monthly_sales", 1).over(w)
     running = F.sum("monthly_sales").over(w.rowsBetween(Window.unboundedPreceding, 0))
     return (monthly_totals(sales)
@@ -40,7 +43,7 @@ def trend_report(sales: DataFrame) -> DataFrame:
             .select("sales_month", "monthly_sales",
                     ratio(F.col("monthly_sales") - F.col("_prev"), F.col("_prev")).alias("mom_growth_rate"),
                     "cumulative_sales", "_prev")
-            .orderBy(_MONTH_ORDER))
+            .orderBy(_month_order()))
 
 
 def mom_growth(sales: DataFrame) -> DataFrame:
@@ -97,4 +100,4 @@ def monthly_order_metrics(sales: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("line_count"),
         F.sum("_sum").cast(TOTAL).alias("net_sales"))
     return out.withColumn("avg_order_value", ratio(F.col("net_sales"), F.col("order_count"))) \
-        .orderBy(_MONTH_ORDER)
+        .orderBy(_month_order())
