@@ -21,6 +21,12 @@ def title_case(col: Column | str) -> Column:
     """
     col = F.col(col) if isinstance(col, str) else col
     runs = F.regexp_extract_all(col, F.lit(_RUNS), 0)
-    cased = F.transform(
-        runs, lambda run: F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))))
-    return F.array_join(cased, "")
+
+    def cap(run):
+        first = F.substring(run, 1, 1)
+        # Case mapping is per character: a letter whose upper case is several
+        # characters (such as ß) stays as it is, which keeps the repair idempotent.
+        upper = F.when(F.char_length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+        return F.concat(upper, F.lower(F.substring(run, 2, 1 << 30)))
+
+    return F.array_join(F.transform(runs, cap), "")
