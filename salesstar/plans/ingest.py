@@ -100,7 +100,7 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
 def loaded_fact(spark: SparkSession, state_dir: str, lines: DataFrame) -> DataFrame:
     """The fact rows of every committed batch (uncommitted leftovers are ignored)."""
     schema = type_upload_lines(lines.limit(0)).select(*LOADED_COLUMNS).schema
-    schema = schema.add("batch_id", T.LongType())
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     committed = _committed(spark, state_dir).select("batch_id").distinct()
     try:
         fact = spark.read.schema(schema).parquet(f"{state_dir}/fact")
