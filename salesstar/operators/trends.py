@@ -101,3 +101,43 @@ def monthly_order_metrics(sales: DataFrame) -> DataFrame:
         F.sum("_sum").cast(TOTAL).alias("net_sales"))
     return out.withColumn("avg_order_value", ratio(F.col("net_sales"), F.col("order_count"))) \
         .orderBy(_month_order())
+
+
+def _month_index(col: str):
+    return (F.year(col) * 12 + F.month(col)).cast("double")
+
+
+def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
+    """Forecast net sales of the ``horizon`` months after the last month with sales.
+
+    A multiplicative model on the dated monthly totals: a straight-line trend
+    fitted by least squares over the month index, times a seasonal factor per
+    calendar month (the mean ratio of actual to trend in that calendar month,
+    scaled so the twelve factors average 1; a calendar month with no history
+    gets 1).  ``trend_sales`` is the trend alone.  All fitting runs as Spark
+    aggregates over the monthly series, which has twelve rows a year.
+    """
+    months = (monthly_totals(sales)
+              .where(F.col("sales_month").isNotNull() & F.col("monthly_sales").isNotNull())
+              .select("sales_month", F.col("monthly_sales").cast("double").alias("y"),
+                      _month_index("sales_month").alias("t")))
+    slope = months.agg(F.regr_slope("y", "t")).scalar()
+    intercept = months.agg(F.regr_intercept("y", "t")).scalar()
+    trend = F.coalesce(intercept, F.lit(0.0)) + F.coalesce(slope, F.lit(0.0)) * F.col("t")
+    ratios = (months.withColumn("_trend", trend)
+              .where(F.col("_trend") != 0)
+              .groupBy(F.month("sales_month").alias("calendar_month"))
+              .agg(F.avg(F.col("y") / F.col("_trend")).alias("_raw")))
+    factors = ratios.select("calendar_month", (F.col("_raw") / F.avg("_raw").over(Window.partitionBy()))
+                            .alias("seasonal_factor"))
+    future = (months.agg(F.max("sales_month").alias("_last"))
+              .select(F.explode(F.sequence(F.add_months("_last", 1), F.add_months("_last", horizon),
+                                           F.expr("interval 1 month"))).alias("sales_month"))
+              .withColumn("t", _month_index("sales_month"))
+              .withColumn("trend_sales", trend)
+              .withColumn("calendar_month", F.month("sales_month")))
+    # factors holds at most twelve rows, one per calendar month.
+    out = future.join(F.broadcast(factors), "calendar_month", "left").withColumn(
+        "seasonal_factor", F.coalesce("seasonal_factor", F.lit(1.0)))
+    return out.select("sales_month", (F.col("trend_sales") * F.col("seasonal_factor")).alias("forecast_sales"),
+                      "trend_sales", "seasonal_factor").orderBy("sales_month")

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesstar.operators import (approx, changes, constraints, customers, dashboard, products,
-                                 quality, regions, trends)
-from salesstar.plans import ingest, load, storage
+from salesstar.operators import (approx, changes, clusters, constraints, customers, dashboard,
+                                 products, quality, regions, trends)
+from salesstar.plans import ingest, load, storage, suite
 from salesstar.session import new_output_path
 from salesstar.sources import tables
 from salesstar.sources import uploads as upload_rules
@@ -300,3 +300,17 @@ def approx_order_value_median_by_month(spark: SparkSession, base_dir: str) -> Da
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.heavy_hitter_products(_fact(spark, base_dir))
+
+
+# --- models and the suite ---------------------------------------------------------
+
+def customer_value_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clusters.customer_value_clusters(_fact(spark, base_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.monthly_sales_forecast(_fact(spark, base_dir))
+
+
+def report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    return suite.report_suite(spark, base_dir)
