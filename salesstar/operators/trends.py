@@ -110,15 +110,22 @@ def _month_index(col: str):
 def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
     """Forecast net sales of the ``horizon`` months after the last month with sales.
 
-    A multiplicative model on the dated monthly totals: a straight-line trend
+    History is the complete months: the month of the last order date counts
+    only when that date is the month's last day, so a partly recorded month
+    neither drags its calendar month's factor down nor starts the forecast.
+    A multiplicative model on those monthly totals: a straight-line trend
     fitted by least squares over the month index, times a seasonal factor per
     calendar month (the mean ratio of actual to trend in that calendar month,
     scaled so the twelve factors average 1; a calendar month with no history
     gets 1).  ``trend_sales`` is the trend alone.  All fitting runs as Spark
     aggregates over the monthly series, which has twelve rows a year.
     """
+    latest = sales.agg(F.max("order_date")).scalar()
+    last_complete = F.when(latest == F.last_day(latest), F.trunc(latest, "month")) \
+        .otherwise(F.add_months(F.trunc(latest, "month"), -1))
     months = (monthly_totals(sales)
-              .where(F.col("sales_month").isNotNull() & F.col("monthly_sales").isNotNull())
+              .where(F.col("sales_month").isNotNull() & F.col("monthly_sales").isNotNull()
+                     & (F.col("sales_month") <= last_complete))
               .select("sales_month", F.col("monthly_sales").cast("double").alias("y"),
                       _month_index("sales_month").alias("t")))
     slope = months.agg(F.regr_slope("y", "t")).scalar()

@@ -61,7 +61,7 @@ def _committed(spark: SparkSession, state_dir: str) -> DataFrame:
         raise
 
 
-def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: int = 64,
+def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: int = 1000,
                             max_batches: int | None = None) -> DataFrame:
     """Load upload files in ascending file-name order, each file name exactly once.
 
@@ -75,17 +75,20 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
     resumes); returns the loaded fact over every committed batch.
     """
     spark = lines.sparkSession
+    # One row per delivered file name, stored once per run so batches do not rescan the lines.
+    delivered = lines.select("file_name").distinct().checkpoint()
     done = 0
     while max_batches is None or done < max_batches:
         committed = _committed(spark, state_dir)
         next_id = (committed.agg(F.max("batch_id")).first()[0] or 0) + 1
-        pending = (lines.select("file_name").distinct()
-                   .join(committed.select("file_name"), "file_name", "left_anti"))
+        pending = delivered.join(committed.select("file_name"), "file_name", "left_anti")
         # The batch's file list is bounded by files_per_batch, so it may come to the driver.
         names = [r.file_name for r in pending.orderBy("file_name").limit(files_per_batch).collect()]
         if not names:
             break
-        batch = distinct_lines(lines.where(F.col("file_name").isin(names)))
+        # The name range lets Parquet skip row groups of other files before the exact list applies.
+        in_batch = F.col("file_name").between(names[0], names[-1]) & F.col("file_name").isin(names)
+        batch = distinct_lines(lines.where(in_batch))
         typed = type_upload_lines(batch)
         typed.where(F.col("status") == "loaded").select(*LOADED_COLUMNS) \
             .write.mode("overwrite").parquet(f"{state_dir}/fact/batch_id={next_id}")

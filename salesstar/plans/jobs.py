@@ -213,6 +213,10 @@ def customer_segmentation_report(spark: SparkSession, base_dir: str) -> DataFram
     return storage.write_version(report, "customer_segmentation")
 
 
+def customer_order_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.customer_order_gaps(_fact(spark, base_dir))
+
+
 def customer_tiers_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customer_tiers_by_region(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 

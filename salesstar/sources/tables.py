@@ -29,13 +29,26 @@ SCHEMAS = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of the star with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table of the star with its declared schema, from Parquet or CSV.
+
+    CSV files carry a header line; dates are ``yyyy-MM-dd`` and arrival times
+    ISO timestamps (``T`` or a space between date and time).  A CSV value that does not fit its
+    declared type becomes NULL rather than failing the read; use
+    :func:`salesstar.sources.uploads.type_violations` on an all-text read to
+    count such values.
+    """
+    path = table_path(base_dir, name, fmt)
+    if fmt == "parquet":
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if fmt == "csv":
+        return (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE")
+                .option("dateFormat", "yyyy-MM-dd").csv(path))
+    raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
 
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,6 +80,6 @@ class Star:
     customers: DataFrame
 
 
-def read_star(spark: SparkSession, base_dir: str) -> Star:
-    return Star(order_lines(spark, base_dir), products(spark, base_dir),
-                customers(spark, base_dir))
+def read_star(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Star:
+    return Star(read_table(spark, base_dir, ORDER_LINES, fmt), read_table(spark, base_dir, PRODUCT_CATALOG, fmt),
+                read_table(spark, base_dir, CUSTOMER_MASTER, fmt))

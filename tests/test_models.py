@@ -67,7 +67,12 @@ def test_rfm_features_against_brute_force(spark, data_root):
 
 def test_forecast_trend_matches_least_squares(spark, data_root):
     fact = tables.order_lines(spark, f"{data_root}/sf0.01")
-    months = trends.monthly_totals(fact).where("sales_month is not null and monthly_sales is not null").collect()
+    latest = fact.agg(F.max("order_date")).first()[0]
+    nxt = (latest.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
+    cutoff = latest.replace(day=1) if nxt - latest == datetime.timedelta(days=1) else \
+        (latest.replace(day=1) - datetime.timedelta(days=1)).replace(day=1)
+    months = [m for m in trends.monthly_totals(fact).where("sales_month is not null and monthly_sales is not null")
+              .collect() if m.sales_month <= cutoff]
     t = np.array([m.sales_month.year * 12 + m.sales_month.month for m in months], dtype=float)
     y = np.array([float(m.monthly_sales) for m in months])
     slope, intercept = np.polyfit(t, y, 1)

@@ -89,3 +89,14 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, data_root, scra
     assert resumed.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
     again = ingest.incremental_upload_load(uploads, state, files_per_batch=3)
     assert again.count() == whole.count()
+
+
+def test_csv_star_reads_with_declared_types(spark, scratch):
+    base = f"{scratch}/csv"
+    star.sales(spark, dirty=True).write.option("header", True).csv(f"{base}/order_lines.csv")
+    star.products(spark).write.option("header", True).csv(f"{base}/product_catalog.csv")
+    star.customers(spark).write.option("header", True).csv(f"{base}/customer_master.csv")
+    read = tables.read_star(spark, base, fmt="csv")
+    assert read.sales.schema == star.sales(spark).schema
+    assert multiset(read.sales) == multiset(star.sales(spark, dirty=True))
+    assert multiset(read.customers) == multiset(star.customers(spark))
