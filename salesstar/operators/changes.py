@@ -8,9 +8,11 @@ greatest ``update_id``, whatever order the changes arrived in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.operators.ordering import next_in_group
+
 from salesstar.sources.schemas import CUSTOMER_COLUMNS
 
 _RECORD = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
@@ -56,13 +58,14 @@ def customer_version_history(updates: DataFrame) -> DataFrame:
     """Dated versions per customer: ``valid_from``, ``valid_to`` (next version's start), ``is_current``.
 
     Versions are ordered by (changed_at, update_id); two versions sharing a
-    ``changed_at`` give the earlier one an empty interval.  The window holds
-    one customer's changes, which are few compared with the feed.
+    ``changed_at`` give the earlier one an empty interval.  Each version's
+    successor comes from :func:`~salesstar.operators.ordering.next_in_group`,
+    so a customer with a great many changes is still split across tasks.
+    Runs an eager checkpoint.
     """
-    w = Window.partitionBy("customer_id").orderBy("changed_at", "update_id")
-    versions = distinct_changes(updates)
+    versions = next_in_group(distinct_changes(updates), "customer_id", ["changed_at", "update_id"],
+                             ["changed_at", "update_id"])
     return versions.select(
         "update_id", "customer_id", F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at", 1).over(w).alias("valid_to"),
-        F.lead("update_id", 1).over(w).isNull().alias("is_current"),
+        F.col("next_changed_at").alias("valid_to"), F.col("next_update_id").isNull().alias("is_current"),
         "segment", "region")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.operators.joins import checked_broadcast, unmatched_keys
 from salesstar.sources.schemas import FACT_COLUMNS
 
 ORDER_LINE_KEY = ("order_id", "product_id")
@@ -54,11 +55,13 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, keep_null: bool) -> D
     """Child rows whose ``key`` equals no parent key (exact text comparison).
 
     A NULL key never matches; ``keep_null`` decides whether such rows are
-    reported.  Only the parent's key column is read, and the anti join lets
-    adaptive execution split a hot child key.
+    reported.  The unmatched keys are found over distinct keys, stored, and
+    joined back to the child -- broadcast when their count proves them small --
+    so the child's rows are not shuffled against the whole parent.
     """
-    src = child if keep_null else child.where(F.col(key).isNotNull())
-    return src.join(parent.select(key), key, "left_anti")
+    missing = checked_broadcast(unmatched_keys(child, parent, key))
+    found = child.join(missing, key, "left_semi")
+    return found.unionByName(child.where(F.col(key).isNull())) if keep_null else found
 
 
 def foreign_key_violations(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -43,3 +43,31 @@ def global_running_total(df: DataFrame, order: Sequence[Column], value: str,
     out = joined.withColumn(position, (F.col("_pos") + F.col("_n_before")).cast("bigint")) \
         .withColumn(running, run.cast(df.schema[value].dataType))
     return out.drop("_range", "_pos", "_run", "_n_before", "_s_before")
+
+
+def next_in_group(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str],
+                  prefix: str = "next_") -> DataFrame:
+    """Add ``next_<c>`` for each ``c`` in ``carry``: its value on the group's next row in ``order``.
+
+    ``order`` must be a total order within a group; the last row of a group
+    gets NULLs.  A window partitioned by the group alone would put a hot group
+    in one task.  Instead the rows are range-partitioned by (group, order) by
+    a distributed sort, so a hot group spans several ranges; the sorted table
+    is checkpointed to pin the ranges; rows get their successor within their
+    own (range, group) slice; and the last row of a slice takes the first row
+    of the group's next slice, looked up in a table with one row per slice.
+    """
+    order, carry = list(order), list(carry)
+    ranked = df.orderBy(group, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_range", group).orderBy(*order)
+    local = ranked.select("*", F.lead(F.lit(1)).over(within).isNull().alias("_last"),
+                          *[F.lead(c).over(within).alias(f"_n_{c}") for c in carry])
+    first = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                     *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
+    firsts = ranked.groupBy("_range", group).agg(F.min(first).alias("_first"))
+    later = Window.partitionBy(group).orderBy("_range")
+    boundary = firsts.select("_range", group, F.lead("_first").over(later).alias("_next_first"))
+    joined = local.join(boundary, ["_range", group], "left")
+    nexts = [F.when(F.col("_last"), F.col(f"_next_first._c{i}")).otherwise(F.col(f"_n_{c}")).alias(f"{prefix}{c}")
+             for i, c in enumerate(carry)]
+    return joined.select(*df.columns, *nexts)

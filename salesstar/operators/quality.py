@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions.text import title_case
 from salesstar.operators.constraints import ORDER_LINE_KEY, orphans
+from salesstar.operators.joins import checked_broadcast, unmatched_keys
 from salesstar.sources.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 
 
@@ -147,22 +148,21 @@ QUARANTINE_REASONS = ("null_product_id", "unknown_product", "null_customer_id",
 def quarantine_order_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every line with ``reason``: the first rule it breaks, NULL when fit for reporting.
 
-    Matching is exact.  Each dimension contributes one flag per distinct key,
-    so a line is never multiplied by a repeated dimension key.
+    Matching is exact.  Unknown ids are found over distinct ids and joined
+    back as flags (broadcast when their count proves them small), so lines
+    are never shuffled against a whole dimension and a repeated dimension key
+    never multiplies a line.
     """
-    prod = products.select("product_id").where(F.col("product_id").isNotNull()) \
-        .dropDuplicates(["product_id"]).withColumn("_p", F.lit(True))
-    cust = customers.select("customer_id").where(F.col("customer_id").isNotNull()) \
-        .dropDuplicates(["customer_id"]).withColumn("_c", F.lit(True))
-    flagged = sales.join(prod, "product_id", "left").join(cust, "customer_id", "left")
+    bad_p = checked_broadcast(unmatched_keys(sales, products, "product_id").withColumn("_p_unknown", F.lit(True)))
+    bad_c = checked_broadcast(unmatched_keys(sales, customers, "customer_id").withColumn("_c_unknown", F.lit(True)))
+    flagged = sales.join(bad_p, "product_id", "left").join(bad_c, "customer_id", "left")
     reason = (F.when(F.col("product_id").isNull(), "null_product_id")
-              .when(F.col("_p").isNull(), "unknown_product")
+              .when(F.col("_p_unknown"), "unknown_product")
               .when(F.col("customer_id").isNull(), "null_customer_id")
-              .when(F.col("_c").isNull(), "unknown_customer")
+              .when(F.col("_c_unknown"), "unknown_customer")
               .when(F.col("order_date").isNull(), "null_order_date")
               .when(F.col("sales").isNull(), "null_sales"))
-    cols = [c for c in sales.columns]
-    return flagged.select(*cols, reason.alias("reason"))
+    return flagged.select(*sales.columns, reason.alias("reason"))
 
 
 def deduplicate_order_lines(sales: DataFrame) -> DataFrame:

@@ -100,3 +100,47 @@ def test_csv_star_reads_with_declared_types(spark, scratch):
     assert read.sales.schema == star.sales(spark).schema
     assert multiset(read.sales) == multiset(star.sales(spark, dirty=True))
     assert multiset(read.customers) == multiset(star.customers(spark))
+
+
+def test_next_in_group_splits_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from salesstar.operators.ordering import next_in_group
+    # One group holds most rows, so the sort spreads it over several ranges.
+    rows = [("hot", i, i * 10) for i in range(3000)] + [(f"g{i % 7}", i, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, t int, v int").repartition(9)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep every range of the sort, as on large data
+    try:
+        ranges = (df.orderBy("g", "t").withColumn("r", F.spark_partition_id())
+                  .where("g = 'hot'").select("r").distinct().count())
+        got = multiset(next_in_group(df, "g", ["t"], ["t", "v"]))
+    finally:
+        spark.conf.set(key, before)
+    w = Window.partitionBy("g").orderBy("t")
+    expected = df.select("*", F.lead("t").over(w).alias("next_t"), F.lead("v").over(w).alias("next_v"))
+    assert ranges > 1
+    assert got == multiset(expected)
+
+
+def test_global_running_total_across_ranges(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import Window
+
+    from salesstar.operators.ordering import global_running_total
+    values = [(f"k{i:04d}", Decimal(i % 37) - 5 if i % 11 else None) for i in range(2500)]
+    df = spark.createDataFrame(values, "k string, v decimal(20,2)").repartition(7)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep every range of the sort, as on large data
+    try:
+        got = multiset(global_running_total(df, [F.col("v").desc_nulls_first(), F.col("k")], "v"))
+    finally:
+        spark.conf.set(key, before)
+    w = Window.orderBy(F.col("v").desc_nulls_first(), F.col("k"))
+    expected = df.select("k", "v", F.row_number().over(w).cast("bigint").alias("position"),
+                         F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(20,2)")
+                         .alias("running_total"))
+    assert got == multiset(expected)
