@@ -165,6 +165,12 @@ def quarantine_order_lines(sales: DataFrame, products: DataFrame, customers: Dat
     return flagged.select(*sales.columns, reason.alias("reason"))
 
 
+def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines fit for reporting (without ``reason``) and quarantined lines (with it)."""
+    clean = tagged.where(F.col("reason").isNull()).drop("reason")
+    return clean, tagged.where(F.col("reason").isNotNull())
+
+
 def deduplicate_order_lines(sales: DataFrame) -> DataFrame:
     """One row per complete (order_id, product_id): the latest delivered version.
 

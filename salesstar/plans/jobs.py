@@ -10,6 +10,7 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesstar.operators import (approx, changes, clusters, constraints, customers, dashboard,
                                  products, quality, regions, trends)
@@ -101,10 +102,13 @@ def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag every line with its first broken rule; write clean and quarantined lines apart."""
     tagged = quality.quarantine_order_lines(_fact(spark, base_dir), tables.products(spark, base_dir),
                                             tables.customers(spark, base_dir))
-    path = new_output_path(spark, "quarantine_order_lines")
-    storage.write_parquet(tagged, path, ["reason"])
-    # The clean fact is the reason=NULL folder; the quarantine is every other folder.
-    return storage.read_back(spark, path, tagged.schema)
+    root = new_output_path(spark, "quarantine_order_lines")
+    clean, held = quality.split_quarantine(tagged)
+    storage.write_parquet(clean, f"{root}/clean")
+    storage.write_parquet(held, f"{root}/quarantine")
+    back_clean = storage.read_back(spark, f"{root}/clean", clean.schema)
+    back_held = storage.read_back(spark, f"{root}/quarantine", held.schema)
+    return back_clean.withColumn("reason", F.lit(None).cast("string")).unionByName(back_held)
 
 
 # --- product reports ----------------------------------------------------------
@@ -186,7 +190,8 @@ def cumulative_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly sales, growth and running total; writes the trend table."""
     report = trends.trend_report(_fact(spark, base_dir)).drop("_prev")
-    return storage.write_version(report, "trend_report")
+    # The stored series is a dozen rows a year; re-sorting it on read is free.
+    return storage.write_version(report, "trend_report").orderBy(F.col("sales_month").asc_nulls_last())
 
 
 def sales_volatility(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.sources import schemas
 from salesstar.sources.schemas import MAX_AMOUNT, MONEY
 
 ID_WIDTH = 30
@@ -134,3 +135,46 @@ def upload_file_audit(lines: DataFrame) -> DataFrame:
              F.try_to_date(F.regexp_extract("file_name", r"uploads/([0-9]{4}-[0-9]{2}-[0-9]{2})", 1),
                            "yyyy-MM-dd").alias("file_date"),
              "deliveries", "line_count", "loaded_lines", "quarantined_lines")
+
+
+def typed_table(raw: DataFrame, schema) -> DataFrame:
+    """An all-text table cast to ``schema`` with the upload rules, field by field.
+
+    Text is stripped of surrounding spaces and empty text becomes NULL; dates
+    must be real ``YYYY-MM-DD`` dates, amounts plain decimals that fit after
+    rounding half away from zero, arrival times ISO timestamps.  A value that
+    does not fit becomes NULL; count such values with :func:`type_violations`.
+    Text widths are not cut: check them with the length checks before loading.
+    """
+    cols = []
+    for field in schema.fields:
+        text = F.trim(F.col(field.name).cast("string"))
+        text = F.when(text != "", text)
+        kind = field.dataType.typeName()
+        if kind == "date":
+            value = typed_date(text)
+        elif kind == "decimal":
+            value = typed_amount(text) if field.dataType == MONEY else text.try_cast(field.dataType)
+        elif kind in ("timestamp_ntz", "timestamp"):
+            value = text.try_cast(field.dataType)
+        elif kind == "string":
+            value = text
+        else:
+            value = text.try_cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return raw.select(*cols)
+
+
+def customer_dim(raw: DataFrame) -> DataFrame:
+    """The customer dimension typed from all-text columns."""
+    return typed_table(raw, schemas.CUSTOMERS)
+
+
+def product_dim(raw: DataFrame) -> DataFrame:
+    """The product dimension typed from all-text columns."""
+    return typed_table(raw, schemas.PRODUCTS)
+
+
+def sales_fact(raw: DataFrame) -> DataFrame:
+    """The order-line fact typed from all-text columns."""
+    return typed_table(raw, schemas.ORDER_LINES)

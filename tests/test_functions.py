@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesstar.functions import month_close_time, percent_of, title_case, value_tier
-from salesstar.sources import uploads
+from salesstar.sources import schemas, uploads
 
 
 def one_column(spark, values, ddl):
@@ -119,3 +119,20 @@ def test_type_violations_counts_each_field(spark):
                                      "customer_id string, product_id string, sales string")
     got = dict((r[0], r[1]) for r in uploads.type_violations(df).collect())
     assert got == {"order_id": 1, "order_date": 3, "customer_id": 1, "product_id": 1, "sales": 3}
+
+
+def test_sales_fact_types_raw_text(spark):
+    rows = [  # made-up raw lines
+        ("SO-1", "2023-01-05", " C-1 ", "P-1", "1.005", "2023-01-05 10:00:00"),
+        ("SO-2", "2023-02-30", "", "P-2", "-1.005", "2023-02-01T08:30:00.250"),
+        ("SO-3", "2023", None, "P-3", "$4", "not a time"),
+    ]
+    raw = spark.createDataFrame(rows, "order_id string, order_date string, customer_id string, "
+                                      "product_id string, sales string, loaded_at string")
+    got = uploads.sales_fact(raw).collect()
+    assert [r.sales for r in got] == [D("1.01"), D("-1.01"), None]
+    assert [r.order_date for r in got] == [date(2023, 1, 5), None, None]
+    assert [r.customer_id for r in got] == ["C-1", None, None]
+    assert got[0].loaded_at == datetime(2023, 1, 5, 10) and got[2].loaded_at is None
+    assert got[1].loaded_at == datetime(2023, 2, 1, 8, 30, 0, 250000)
+    assert uploads.sales_fact(raw).schema == schemas.ORDER_LINES
