@@ -64,16 +64,18 @@ def _frequent_items(column: str, counters: int):
 def heavy_hitter_products(sales: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
     """Products holding at least ``share`` of all lines with a product id, in one pass.
 
-    Estimates undercount by at most N / (counters + 1) over N lines.  A product
+    Estimates undercount by at most N / (counters + 1) over N lines.  Runs
+    one pass over the lines and an eager checkpoint of the merged summary.  A product
     is reported when its estimate reaches ``share * N`` minus that bound, so
     every product at or above the share appears, and none with fewer than
     ``share * N - N / (counters + 1)`` lines can.
     """
     summaries = sales.select("product_id").mapInPandas(
         _frequent_items("product_id", counters), "product_id string, _count long")
-    merged = summaries.groupBy("product_id").agg(F.sum("_count").alias("_est"))
-    total = merged.where(F.col("product_id").isNull()).agg(F.sum("_est")).scalar()
+    # At most ``counters`` rows per input partition; stored so the pass over the lines runs once.
+    merged = summaries.groupBy("product_id").agg(F.sum("_count").alias("_est")).checkpoint()
+    total = merged.where(F.col("product_id").isNull()).agg(F.sum("_est")).first()[0] or 0
     slack = 1.0 / (counters + 1)
     return (merged.where(F.col("product_id").isNotNull())
-            .where(F.col("_est") >= total * F.lit(share - slack))
+            .where(F.col("_est") >= F.lit(total * (share - slack)))
             .select("product_id", F.col("_est").cast("double").alias("line_count_est")))

@@ -8,6 +8,8 @@ about a dozen rows per year whatever the size of the fact.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,7 +110,7 @@ def _month_index(col: str):
 
 
 def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
-    """Forecast net sales of the ``horizon`` months after the last month with sales.
+    """Forecast net sales of the ``horizon`` months after the last complete month.
 
     History is the complete months: the month of the last order date counts
     only when that date is the month's last day, so a partly recorded month
@@ -116,30 +118,37 @@ def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
     A multiplicative model on those monthly totals: a straight-line trend
     fitted by least squares over the month index, times a seasonal factor per
     calendar month (the mean ratio of actual to trend in that calendar month,
-    scaled so the twelve factors average 1; a calendar month with no history
-    gets 1).  ``trend_sales`` is the trend alone.  All fitting runs as Spark
-    aggregates over the monthly series, which has twelve rows a year.
+    scaled so the factors average 1; a calendar month with no history gets 1).
+    ``trend_sales`` is the trend alone.
+
+    The fact is aggregated once into the monthly series (twelve rows a year),
+    which is stored with an eager checkpoint; the fit runs over that series.
     """
-    latest = sales.agg(F.max("order_date")).scalar()
-    last_complete = F.when(latest == F.last_day(latest), F.trunc(latest, "month")) \
-        .otherwise(F.add_months(F.trunc(latest, "month"), -1))
-    months = (monthly_totals(sales)
-              .where(F.col("sales_month").isNotNull() & F.col("monthly_sales").isNotNull()
-                     & (F.col("sales_month") <= last_complete))
-              .select("sales_month", F.col("monthly_sales").cast("double").alias("y"),
+    series = (sales.where(F.col("order_date").isNotNull())
+              .groupBy(month_start("order_date").alias("sales_month"))
+              .agg(F.sum("sales").alias("_sum"), F.max("order_date").alias("_latest"))
+              .checkpoint())
+    latest = series.agg(F.max("_latest")).first()[0]
+    if latest is None:
+        return series.sparkSession.createDataFrame(
+            [], "sales_month date, forecast_sales double, trend_sales double, seasonal_factor double")
+    last_complete = latest.replace(day=1)
+    if (latest + _one_day()).month == latest.month:
+        last_complete = (last_complete - _one_day()).replace(day=1)
+    months = (series.where(F.col("_sum").isNotNull() & (F.col("sales_month") <= F.lit(last_complete)))
+              .select("sales_month", F.col("_sum").cast("double").alias("y"),
                       _month_index("sales_month").alias("t")))
-    slope = months.agg(F.regr_slope("y", "t")).scalar()
-    intercept = months.agg(F.regr_intercept("y", "t")).scalar()
-    trend = F.coalesce(intercept, F.lit(0.0)) + F.coalesce(slope, F.lit(0.0)) * F.col("t")
+    fit = months.agg(F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept")).first()
+    trend = F.lit(fit.intercept or 0.0) + F.lit(fit.slope or 0.0) * F.col("t")
     ratios = (months.withColumn("_trend", trend)
               .where(F.col("_trend") != 0)
               .groupBy(F.month("sales_month").alias("calendar_month"))
               .agg(F.avg(F.col("y") / F.col("_trend")).alias("_raw")))
     factors = ratios.select("calendar_month", (F.col("_raw") / F.avg("_raw").over(Window.partitionBy()))
                             .alias("seasonal_factor"))
-    future = (months.agg(F.max("sales_month").alias("_last"))
-              .select(F.explode(F.sequence(F.add_months("_last", 1), F.add_months("_last", horizon),
-                                           F.expr("interval 1 month"))).alias("sales_month"))
+    first, last = F.add_months(F.lit(last_complete), 1), F.add_months(F.lit(last_complete), horizon)
+    future = (series.sparkSession.range(1)
+              .select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("sales_month"))
               .withColumn("t", _month_index("sales_month"))
               .withColumn("trend_sales", trend)
               .withColumn("calendar_month", F.month("sales_month")))
@@ -148,3 +157,7 @@ def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
         "seasonal_factor", F.coalesce("seasonal_factor", F.lit(1.0)))
     return out.select("sales_month", (F.col("trend_sales") * F.col("seasonal_factor")).alias("forecast_sales"),
                       "trend_sales", "seasonal_factor").orderBy("sales_month")
+
+
+def _one_day():
+    return datetime.timedelta(days=1)

@@ -8,6 +8,8 @@ Reports that count lines or orders read the fact itself.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +36,8 @@ def sales_cube(sales: DataFrame) -> DataFrame:
             .agg(F.sum("sales").alias("sales")))
 
 
-def report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 parallel_writes: int = 4) -> DataFrame:
     """Write every report under ``out_dir`` (a fresh folder by default); list them with row counts."""
     out_dir = out_dir or new_output_path(spark, "report_suite")
     fact = tables.order_lines(spark, base_dir)
@@ -57,9 +60,15 @@ def report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None)
         "customer_tier_counts": cust.customer_tier_counts(fact),
         "customer_segmentation_report": cust.customer_segmentation_report(fact),
     }
-    written = []
-    for name, df in reports.items():
+
+    def write(item):
+        name, df = item
         path = f"{out_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    # Reports are independent jobs; submitting a few at once keeps the cluster busy
+    # while each small report waits on its final stage.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        written = list(pool.map(write, reports.items()))
     return spark.createDataFrame(written, SUITE_SCHEMA)
