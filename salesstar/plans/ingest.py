@@ -9,6 +9,8 @@ losing or repeating a line.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,7 @@ def ingest_line_uploads(lines: DataFrame, fact_path: str, quarantine_path: str)
 
 
 _MANIFEST = T.StructType([T.StructField("file_name", T.StringType()),
+                          T.StructField("attempt", T.StringType()),
                           T.StructField("batch_id", T.LongType())])
 
 
@@ -66,12 +69,14 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
     """Load upload files in ascending file-name order, each file name exactly once.
 
     Each batch takes the next ``files_per_batch`` unloaded file names, types
-    their distinct lines and writes loaded lines to ``fact/batch_id=N`` and
-    quarantined ones to ``quarantine/batch_id=N`` (overwriting that batch's
-    folders, so a batch cut short is simply redone), and only then commits the
-    batch's file names to ``manifest/batch_id=N``.  Files already in the
-    manifest are skipped whole, so a redelivered file adds nothing.  Readers
-    see only committed batches.  ``max_batches`` stops early (a later call
+    their distinct lines and writes loaded lines to
+    ``fact/batch_id=N/attempt=A`` and quarantined ones to
+    ``quarantine/batch_id=N/attempt=A``, and only then commits the batch's
+    file names with its attempt to ``manifest/batch_id=N``.  A batch cut short
+    is redone under a new attempt; the dead attempt's files stay but are never
+    read, since readers see only committed (batch, attempt) pairs.  Files
+    already in the manifest are skipped whole, so a redelivered file adds
+    nothing.  ``max_batches`` stops early (a later call
     resumes); returns the loaded fact over every committed batch.
     """
     spark = lines.sparkSession
@@ -90,12 +95,17 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
         in_batch = F.col("file_name").between(names[0], names[-1]) & F.col("file_name").isin(names)
         batch = distinct_lines(lines.where(in_batch))
         typed = type_upload_lines(batch)
+        attempt = uuid.uuid4().hex
+        part = f"batch_id={next_id}/attempt={attempt}"
         typed.where(F.col("status") == "loaded").select(*LOADED_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{state_dir}/fact/batch_id={next_id}")
-        typed.where(F.col("status") == "quarantined").select("file_name", "line_no", "reason") \
-            .write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={next_id}")
-        spark.createDataFrame([(n,) for n in names], "file_name string").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{state_dir}/manifest/batch_id={next_id}")
+            .write.mode("errorifexists").parquet(f"{state_dir}/fact/{part}")
+        quarantined = typed.where(F.col("status") == "quarantined").select("file_name", "line_no", "reason")
+        raw = batch.select("file_name", "line_no", *FIELDS)
+        raw.join(quarantined, ["file_name", "line_no"], "inner") \
+            .write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{part}")
+        # The manifest entry is the commit: written last, naming the attempt to read.
+        spark.createDataFrame([(n, attempt) for n in names], "file_name string, attempt string").coalesce(1) \
+            .write.mode("errorifexists").parquet(f"{state_dir}/manifest/batch_id={next_id}")
         done += 1
     return loaded_fact(spark, state_dir, lines)
 
@@ -103,12 +113,14 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
 def loaded_fact(spark: SparkSession, state_dir: str, lines: DataFrame) -> DataFrame:
     """The fact rows of every committed batch (uncommitted leftovers are ignored)."""
     schema = type_upload_lines(lines.limit(0)).select(*LOADED_COLUMNS).schema
-    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    committed = _committed(spark, state_dir).select("batch_id").distinct()
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()),
+                           T.StructField("attempt", T.StringType())])
+    committed = _committed(spark, state_dir).select("batch_id", "attempt").distinct()
     try:
         fact = spark.read.schema(schema).parquet(f"{state_dir}/fact")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema).drop("batch_id")
         raise
-    return fact.join(F.broadcast(committed), "batch_id", "left_semi").select(*LOADED_COLUMNS)
+    # One row per committed batch: bounded by the batch count, not the data.
+    return fact.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi").select(*LOADED_COLUMNS)

@@ -1,14 +1,19 @@
 """Exactly-once output of streaming aggregates.
 
 Update-mode aggregates emit, per micro-batch, the keys whose value changed.
-:class:`Changelog` writes each batch to its own ``batch_id=N`` folder with
-overwrite, so when a restart replays a batch it replaces the partial output
-instead of adding to it.  :func:`latest_rows` reads the current table: for each
-key the row of the latest batch that touched it.
+:class:`Changelog` writes each attempt at a batch to its own
+``batch_id=N/attempt=<id>`` folder and never deletes anything.  A restart
+replays an uncommitted batch from the same offsets and state version, so every
+complete attempt of a batch holds the same rows; readers take one complete
+attempt per batch (a write that died before committing leaves no visible
+files).  :func:`latest_rows` reads the current table: for each key the row of
+the latest batch that touched it.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +22,21 @@ from pyspark.sql import types as T
 
 
 class Changelog:
-    """A ``foreachBatch`` target writing each micro-batch to ``<path>/batch_id=<N>``."""
+    """A ``foreachBatch`` target writing each micro-batch to ``<path>/batch_id=<N>/attempt=<id>``."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
+
+
+def one_attempt_per_batch(log: DataFrame) -> DataFrame:
+    """Rows of the latest complete attempt of every batch (attempts of a batch are equal)."""
+    chosen = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    # One row per batch: the chosen attempts are few next to the rows they select.
+    return log.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
@@ -34,7 +47,9 @@ def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequ
     """
     keys = list(keys)
     values = [f.name for f in schema.fields if f.name not in keys]
-    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()),
+                         T.StructField("attempt", T.StringType())])
+    log = one_attempt_per_batch(spark.read.schema(full).parquet(path))
     latest = F.max(F.struct("batch_id", *values)).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
         .select(*[f.name for f in schema.fields])

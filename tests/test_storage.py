@@ -83,7 +83,7 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, data_root, scra
     manifest = spark.read.parquet(f"{state}/manifest")
     next_id = manifest.agg(F.max("batch_id")).first()[0] + 1
     uploads.limit(5).select("file_name", "line_no").withColumn("order_id", F.lit("partial")) \
-        .write.parquet(f"{state}/fact/batch_id={next_id}")
+        .write.parquet(f"{state}/fact/batch_id={next_id}/attempt=dead")
     resumed = ingest.incremental_upload_load(uploads, state, files_per_batch=3)
     assert multiset(resumed) == multiset(whole)
     assert resumed.groupBy("file_name", "line_no").count().where("count > 1").count() == 0

@@ -103,3 +103,16 @@ def test_customer_upserts_ignore_older_late_changes(spark, data_root, scratch):
     got = sj.upserted_customers(spark, tables.customers(spark, base), f"{scratch}/out")
     problem = diff(rows(got), expected("stream_customer_upserts", data_root, "odd"))
     assert not problem, problem
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    from salesstar.streaming.sinks import Changelog, one_attempt_per_batch
+
+    sink = Changelog(f"{scratch}/log")
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    sink(batch, 0)
+    sink(batch, 0)  # a restart replays batch 0 after its first write finished
+    sink(batch.where("k = 'a'"), 1)
+    log = spark.read.schema("k string, v int, batch_id long, attempt string").parquet(f"{scratch}/log")
+    assert log.count() == 5
+    assert one_attempt_per_batch(log).count() == 3
