@@ -12,6 +12,8 @@ taking at most ``max_files_per_trigger`` new files per micro-batch.
 
 from __future__ import annotations
 
+import time
+import uuid
 from decimal import Decimal
 
 import pandas as pd
@@ -25,6 +27,7 @@ from salesstar.functions.dates import month_close_time, month_start
 from salesstar.functions.tiers import HIGH_BOUND, MEDIUM_BOUND, value_tier
 from salesstar.functions.money import ratio
 from salesstar.operators.changes import _RECORD
+from salesstar.operators.joins import checked_broadcast
 from salesstar.operators.quality import standardize_region_case
 from salesstar.session import new_output_path
 from salesstar.sources import schemas, tables
@@ -95,9 +98,68 @@ def start_monthly_sales(lines: DataFrame, out: str, checkpoint: str, trigger: di
     return _run(monthly.writeStream.outputMode("update").foreachBatch(Changelog(out)), checkpoint, trigger)
 
 
-DASHBOARD = T.StructType([T.StructField("category", T.StringType()),
-                          T.StructField("region", T.StringType()),
-                          T.StructField("total_sales", TOTAL)])
+class DashboardMerge:
+    """``foreachBatch`` target keeping the dashboard as versions: previous version plus the batch's delta.
+
+    A batch is first summed per (product, customer); only those pairs meet the
+    dimension tables, and the pairs side is broadcast when its row count
+    proves it small.  The delta per (category, region) is added to the
+    previous version (the latest version below this batch), with the count of
+    known amounts kept so an all-NULL cell stays NULL.  Each attempt writes its
+    own ``version=N/attempt=A`` folder; a replayed batch recomputes the same
+    version from the same previous one.
+    """
+
+    def __init__(self, products: DataFrame, customers: DataFrame, out: str, pair_limit: int = 2_000_000):
+        self.products = products.select("product_id", "category")
+        self.customers = customers.select("customer_id", "region")
+        self.out = out.rstrip("/")
+        self.pair_limit = pair_limit
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pairs = (batch.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
+                 .groupBy("product_id", "customer_id")
+                 .agg(F.sum("sales").alias("_sum"), F.count("sales").alias("_amounts")))
+        pairs = checked_broadcast(pairs, self.pair_limit)
+        delta = (self.products.join(pairs, "product_id", "inner").join(self.customers, "customer_id", "inner")
+                 .groupBy("category", "region")
+                 .agg(F.sum("_sum").alias("_sum"), F.sum("_amounts").alias("_amounts")))
+        previous = dashboard_versions(spark, self.out, before=batch_id)
+        both = previous.unionByName(delta).groupBy("category", "region").agg(
+            F.sum("_sum").cast(TOTAL).alias("_sum"), F.sum("_amounts").cast("bigint").alias("_amounts"))
+        attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        both.write.mode("errorifexists").parquet(f"{self.out}/version={batch_id}/attempt={attempt}")
+
+
+_DASHBOARD_STORED = T.StructType([T.StructField("category", T.StringType()),
+                                  T.StructField("region", T.StringType()),
+                                  T.StructField("_sum", TOTAL),
+                                  T.StructField("_amounts", T.LongType()),
+                                  T.StructField("version", T.LongType()),
+                                  T.StructField("attempt", T.StringType())])
+
+
+def dashboard_versions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The latest stored dashboard version (below ``before``), as running sums and amount counts."""
+    try:
+        stored = spark.read.schema(_DASHBOARD_STORED).parquet(out)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], _DASHBOARD_STORED).drop("version", "attempt")
+        raise
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    # The version listing has one row per stored attempt, so it is tiny.
+    latest = stored.groupBy("version", "attempt").count().orderBy(F.desc("version"), F.desc("attempt")).limit(1)
+    return stored.join(F.broadcast(latest.select("version", "attempt")), ["version", "attempt"], "left_semi") \
+        .drop("version", "attempt")
+
+
+def dashboard_table(spark: SparkSession, out: str) -> DataFrame:
+    cur = dashboard_versions(spark, out)
+    return cur.select("category", "region",
+                      F.when(F.col("_amounts") > 0, F.col("_sum")).cast(TOTAL).alias("total_sales"))
 
 
 def start_dashboard_totals(lines: DataFrame, products: DataFrame, customers: DataFrame, out: str,
@@ -105,13 +167,11 @@ def start_dashboard_totals(lines: DataFrame, products: DataFrame, customers: Dat
     """Keep net sales per (category, region) as lines arrive.
 
     ``products`` and ``customers`` are static tables; pass customers after the
-    region repair.  Lines without both matches are left out.
+    region repair.  Lines without both matches are left out.  See
+    :class:`DashboardMerge` for how each micro-batch is folded in.
     """
-    matched = (lines.select("product_id", "customer_id", "sales")
-               .join(products.select("product_id", "category"), "product_id", "inner")
-               .join(customers.select("customer_id", "region"), "customer_id", "inner"))
-    totals = matched.groupBy("category", "region").agg(F.sum("sales").cast(TOTAL).alias("total_sales"))
-    return _run(totals.writeStream.outputMode("update").foreachBatch(Changelog(out)), checkpoint, trigger)
+    sink = DashboardMerge(products, customers, out)
+    return _run(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 CUSTOMER_RUNNING = T.StructType([T.StructField("customer_id", T.StringType()),
@@ -278,7 +338,7 @@ def stream_dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     customers = standardize_region_case(tables.customers(spark, base_dir))
     _drain(start_dashboard_totals(_lines(spark, base_dir), tables.products(spark, base_dir), customers,
                                   f"{root}/out", f"{root}/checkpoint"))
-    return latest_rows(spark, f"{root}/out", DASHBOARD, ["category", "region"])
+    return dashboard_table(spark, f"{root}/out")
 
 
 def stream_customer_tiers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_dashboard_across_restart(spark, data_root, arrivals, scratch):
     customers = standardize_region_case(tables.customers(spark, f"{data_root}/odd"))
     run_twice(spark, arrivals,
               lambda lines, out, cp: sj.start_dashboard_totals(lines, products, customers, out, cp), scratch)
-    got = sj.latest_rows(spark, f"{scratch}/out", sj.DASHBOARD, ["category", "region"])
+    got = sj.dashboard_table(spark, f"{scratch}/out")
     problem = diff(rows(got), expected("stream_dashboard_totals", data_root, "odd"))
     assert not problem, problem
 
