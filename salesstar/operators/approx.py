@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions.dates import month_start
+from salesstar.session import checkpointed
 
 # log2 of the HLL sketch's bucket count: 2^14 buckets, about 0.8% relative error.
 HLL_LG_K = 14
@@ -73,7 +74,7 @@ def heavy_hitter_products(sales: DataFrame, share: float = 0.01, counters: int =
     summaries = sales.select("product_id").mapInPandas(
         _frequent_items("product_id", counters), "product_id string, _count long")
     # At most ``counters`` rows per input partition; stored so the pass over the lines runs once.
-    merged = summaries.groupBy("product_id").agg(F.sum("_count").alias("_est")).checkpoint()
+    merged = checkpointed(summaries.groupBy("product_id").agg(F.sum("_count").alias("_est")))
     total = merged.where(F.col("product_id").isNull()).agg(F.sum("_est")).first()[0] or 0
     slack = 1.0 / (counters + 1)
     return (merged.where(F.col("product_id").isNotNull())

@@ -1,4 +1,4 @@
-"""Key, required-value, reference and type checks of the star.
+"""Key, required-value, foreign-key and text-width checks of the star.
 
 Parquet tables accept declared constraints without enforcing them, so these
 checks run as queries over the data before it is written anywhere.

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.session import checkpointed
+
 # Largest number of rows a key set may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` stored, marked for broadcast when it has at most ``max_rows`` rows."""
-    stored = df.checkpoint()
+    stored = checkpointed(df)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesstar.session import checkpointed
+
 
 def global_running_total(df: DataFrame, order: Sequence[Column], value: str,
                          position: str = "position", running: str = "running_total") -> DataFrame:
@@ -26,7 +28,7 @@ def global_running_total(df: DataFrame, order: Sequence[Column], value: str,
     NULL until the first non-NULL value.
     """
     order = list(order)
-    ranked = df.orderBy(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranked = checkpointed(df.orderBy(*order).withColumn("_range", F.spark_partition_id()))
     within = Window.partitionBy("_range").orderBy(*order)
     local = (ranked
              .withColumn("_pos", F.row_number().over(within))
@@ -58,7 +60,7 @@ def next_in_group(df: DataFrame, group: str, order: Sequence[str], carry: Sequen
     of the group's next slice, looked up in a table with one row per slice.
     """
     order, carry = list(order), list(carry)
-    ranked = df.orderBy(group, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranked = checkpointed(df.orderBy(group, *order).withColumn("_range", F.spark_partition_id()))
     within = Window.partitionBy("_range", group).orderBy(*order)
     local = ranked.select("*", F.lead(F.lit(1)).over(within).isNull().alias("_last"),
                           *[F.lead(c).over(within).alias(f"_n_{c}") for c in carry])

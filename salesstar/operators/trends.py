@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions.dates import month_start
 from salesstar.functions.money import ratio
+from salesstar.session import checkpointed
 from salesstar.sources.schemas import TOTAL
 
 
@@ -124,10 +125,9 @@ def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
     The fact is aggregated once into the monthly series (twelve rows a year),
     which is stored with an eager checkpoint; the fit runs over that series.
     """
-    series = (sales.where(F.col("order_date").isNotNull())
-              .groupBy(month_start("order_date").alias("sales_month"))
-              .agg(F.sum("sales").alias("_sum"), F.max("order_date").alias("_latest"))
-              .checkpoint())
+    series = checkpointed(sales.where(F.col("order_date").isNotNull())
+                          .groupBy(month_start("order_date").alias("sales_month"))
+                          .agg(F.sum("sales").alias("_sum"), F.max("order_date").alias("_latest")))
     latest = series.agg(F.max("_latest")).first()[0]
     if latest is None:
         return series.sparkSession.createDataFrame(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesstar.session import checkpointed
 from salesstar.sources.uploads import FIELDS, distinct_lines, type_upload_lines
 
 LOADED_COLUMNS = ["file_name", "line_no", *FIELDS]
@@ -81,7 +82,7 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
     """
     spark = lines.sparkSession
     # One row per delivered file name, stored once per run so batches do not rescan the lines.
-    delivered = lines.select("file_name").distinct().checkpoint()
+    delivered = checkpointed(lines.select("file_name").distinct())
     done = 0
     while max_batches is None or done < max_batches:
         committed = _committed(spark, state_dir)

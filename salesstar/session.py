@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -59,6 +59,19 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the shared checkpoint folder, lineage cut.
+
+    Makes sure the SparkContext checkpoints to the session's folder first, so
+    a session that names ``spark.checkpoint.dir`` only at run time works too.
+    """
+    spark = df.sparkSession
+    root = output_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used location for one written table of one run."""
     return f"{output_root(spark)}/salesstar/{name}/{uuid.uuid4().hex}"
