@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesstar.functions.money import percent_of
 from salesstar.sources.schemas import TOTAL
 
 
@@ -37,3 +38,26 @@ def returns_by_category_region(sales: DataFrame, products: DataFrame, customers:
             .groupBy("category", "region")
             .agg(F.sum("_n").cast("bigint").alias("return_count"),
                  F.sum("_sum").cast(TOTAL).alias("return_value")))
+
+
+def returns_rate_by_category_region(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Gross sales, returns, net sales and the share of gross lost to returns, per (category, region).
+
+    Over lines matching both dimensions.  ``gross_sales`` sums the positive
+    amounts, ``returns_value`` the negative ones (a negative number), and
+    ``return_rate_pct`` is ``100 * -returns / gross`` rounded half away from
+    zero; NULL without gross sales.
+    """
+    pairs = (sales.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
+             .groupBy("product_id", "customer_id")
+             .agg(F.sum(F.when(F.col("sales") > 0, F.col("sales"))).alias("_gross"),
+                  F.sum(F.when(F.col("sales") < 0, F.col("sales"))).alias("_returns"),
+                  F.sum("sales").alias("_sum")))
+    cells = (_star(pairs, products, customers).groupBy("category", "region")
+             .agg(F.coalesce(F.sum("_gross"), F.lit(0)).cast(TOTAL).alias("gross_sales"),
+                  F.coalesce(F.sum("_returns"), F.lit(0)).cast(TOTAL).alias("returns_value"),
+                  F.sum("_sum").cast(TOTAL).alias("net_sales")))
+    returned = (-F.col("returns_value")).cast(TOTAL)
+    return cells.withColumn("_returned", returned).select(
+        "category", "region", "gross_sales", "returns_value", "net_sales",
+        percent_of("_returned", "gross_sales").alias("return_rate_pct"))

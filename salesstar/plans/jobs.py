@@ -172,6 +172,11 @@ def executive_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.write_version(board, "executive_dashboard")
 
 
+def returns_rate_by_category_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.returns_rate_by_category_region(_fact(spark, base_dir), tables.products(spark, base_dir),
+                                                     _repaired_customers(spark, base_dir))
+
+
 def returns_by_category_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.returns_by_category_region(_fact(spark, base_dir), tables.products(spark, base_dir),
                                                 _repaired_customers(spark, base_dir))
@@ -226,6 +231,10 @@ def customer_tiers_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customer_tiers_by_region(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(_fact(spark, base_dir))
+
+
 def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.order_totals(_fact(spark, base_dir))
 
