@@ -19,32 +19,35 @@ from salesstar.session import checkpointed
 from salesstar.sources.uploads import FIELDS, distinct_lines, type_upload_lines
 
 LOADED_COLUMNS = ["file_name", "line_no", *FIELDS]
-QUARANTINE_COLUMNS = ["file_name", "line_no", *FIELDS, "reason"]
+
+
+def _write_split(typed: DataFrame, fact_path: str, quarantine_path: str, mode: str) -> None:
+    """Loaded lines (typed) to ``fact_path``; quarantined lines (raw text and reason) to ``quarantine_path``."""
+    typed.where(F.col("status") == "loaded").select(*LOADED_COLUMNS).write.mode(mode).parquet(fact_path)
+    (typed.where(F.col("status") == "quarantined")
+     .select("file_name", "line_no", *[F.col(f"raw_{f}").alias(f) for f in FIELDS], "reason")
+     .write.mode(mode).parquet(quarantine_path))
 
 
 def ingest_line_uploads(lines: DataFrame, fact_path: str, quarantine_path: str) -> DataFrame:
     """Type distinct lines; append loaded ones to ``fact_path`` and the rest to ``quarantine_path``.
 
-    Returns every distinct line with ``status`` and ``reason``, read back from
-    the two written tables.  The typed result is written once to the
-    quarantine-or-fact split, so the raw text is scanned and typed once per
-    table written.
+    Redelivered copies are removed once and the distinct lines stored, so
+    both writes read the same typed lines without de-duplicating twice.
+    Quarantined lines keep their delivered text and reason, so they can be
+    corrected and sent again.  Returns every distinct line with ``status``
+    and ``reason``, read back from the two written tables.
     """
     spark = lines.sparkSession
-    typed = type_upload_lines(distinct_lines(lines))
-    typed.where(F.col("status") == "loaded").select(*LOADED_COLUMNS) \
-        .write.mode("append").parquet(fact_path)
-    raw_lines = lines.select("file_name", "line_no", *[F.col(c) for c in FIELDS])
-    quarantined = typed.where(F.col("status") == "quarantined").select("file_name", "line_no", "reason")
-    # Quarantined lines keep their raw text so they can be corrected and re-sent.
-    distinct_lines(raw_lines).join(quarantined, ["file_name", "line_no"], "inner") \
-        .select(*QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine_path)
+    distinct = checkpointed(distinct_lines(lines))
+    typed = type_upload_lines(distinct, keep_raw=True)
+    _write_split(typed, fact_path, quarantine_path, "append")
     loaded_schema = typed.select(*LOADED_COLUMNS).schema
     loaded = spark.read.schema(loaded_schema).parquet(fact_path) \
         .withColumn("status", F.lit("loaded")).withColumn("reason", F.lit(None).cast("string"))
-    q_schema = T.StructType([T.StructField(c, T.StringType()) for c in QUARANTINE_COLUMNS[2:]])
-    q_schema = T.StructType([T.StructField("file_name", T.StringType()),
-                             T.StructField("line_no", T.LongType()), *q_schema.fields])
+    q_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                             *[T.StructField(f, T.StringType()) for f in FIELDS],
+                             T.StructField("reason", T.StringType())])
     rejected = spark.read.schema(q_schema).parquet(quarantine_path).select(
         "file_name", "line_no", *[F.lit(None).cast(loaded_schema[c].dataType).alias(c) for c in FIELDS],
         F.lit("quarantined").alias("status"), "reason")
@@ -94,16 +97,11 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
             break
         # The name range lets Parquet skip row groups of other files before the exact list applies.
         in_batch = F.col("file_name").between(names[0], names[-1]) & F.col("file_name").isin(names)
-        batch = distinct_lines(lines.where(in_batch))
-        typed = type_upload_lines(batch)
+        batch = checkpointed(distinct_lines(lines.where(in_batch)))
         attempt = uuid.uuid4().hex
         part = f"batch_id={next_id}/attempt={attempt}"
-        typed.where(F.col("status") == "loaded").select(*LOADED_COLUMNS) \
-            .write.mode("errorifexists").parquet(f"{state_dir}/fact/{part}")
-        quarantined = typed.where(F.col("status") == "quarantined").select("file_name", "line_no", "reason")
-        raw = batch.select("file_name", "line_no", *FIELDS)
-        raw.join(quarantined, ["file_name", "line_no"], "inner") \
-            .write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{part}")
+        _write_split(type_upload_lines(batch, keep_raw=True), f"{state_dir}/fact/{part}",
+                     f"{state_dir}/quarantine/{part}", "errorifexists")
         # The manifest entry is the commit: written last, naming the attempt to read.
         spark.createDataFrame([(n, attempt) for n in names], "file_name string, attempt string").coalesce(1) \
             .write.mode("errorifexists").parquet(f"{state_dir}/manifest/batch_id={next_id}")

@@ -71,21 +71,25 @@ def _judged_fields():
     return typed, reason
 
 
-def type_upload_lines(lines: DataFrame) -> DataFrame:
+def type_upload_lines(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Type each line; add ``status`` ('loaded' or 'quarantined') and ``reason``.
 
     ``reason`` is the first failing field in rule order; a quarantined line
     has NULL typed fields.  Ids keep their case; nothing is checked against a
-    dimension.  The input should hold one row per (file_name, line_no).
+    dimension.  The input should hold one row per (file_name, line_no).  With
+    ``keep_raw`` the original texts follow as ``raw_<field>`` columns, so
+    quarantined lines can be written with what was delivered.
     """
     typed, reason = _judged_fields()
+    raw = [F.col(f).alias(f"raw_{f}") for f in FIELDS] if keep_raw else []
     staged = lines.select("file_name", "line_no", *[e.alias(f"_{f}") for f, e in typed.items()],
-                          reason.alias("reason"))
+                          reason.alias("reason"), *raw)
     ok = F.col("reason").isNull()
     return staged.select(
         "file_name", "line_no",
         *[F.when(ok, F.col(f"_{c}")).alias(c) for c in FIELDS],
-        F.when(ok, "loaded").otherwise("quarantined").alias("status"), "reason")
+        F.when(ok, "loaded").otherwise("quarantined").alias("status"), "reason",
+        *[f"raw_{f}" for f in FIELDS if keep_raw])
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
