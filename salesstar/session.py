@@ -22,7 +22,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session tuned for these jobs: adaptive execution, skew-join handling, no UI.
 
     ``shuffle_partitions`` is the starting point; adaptive execution coalesces
-    small partitions and splits skewed ones at run time.
+    small partitions and splits skewed ones at run time.  On a cluster pass
+    ``extra=LARGE_DATA_SETTINGS`` (or set them in the cluster's defaults).
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -39,6 +40,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+# Settings for large data: start with many shuffle partitions and let adaptive
+# execution coalesce them to about 256 MB each; read files in 256 MB splits.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def output_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
