@@ -115,3 +115,25 @@ def test_dirty_reports(spark):
 def test_no_returns_gives_zero_and_null(spark):
     s = star.sales(spark).where(F.col("sales") >= 0)
     assert rows(quality.negative_sales_summary(s)) == [(0, None)]
+
+
+def _lines(spark, rows):
+    from datetime import datetime
+
+    from salesstar.sources import schemas
+    return spark.createDataFrame(
+        [(o, date.fromisoformat(d), c, p, D(a), datetime(2024, 1, 1)) for o, d, c, p, a in rows], schemas.ORDER_LINES)
+
+
+def test_zero_month_gives_null_growth_but_keeps_the_row(spark):
+    s = _lines(spark, [("O1", "2023-01-05", "C1", "P1", "10.00"), ("O2", "2023-02-05", "C1", "P1", "5.00"),
+                       ("O3", "2023-02-06", "C1", "P1", "-5.00"), ("O4", "2023-03-01", "C1", "P1", "7.00")])
+    got = {m: g for m, _, g in rows(trends.mom_growth(s))}
+    assert got == {date(2023, 2, 1): -1.0, date(2023, 3, 1): None}
+
+
+def test_zero_company_month_gives_null_shares(spark):
+    s = _lines(spark, [("O1", "2023-01-05", "C1", "P1", "10.00"), ("O2", "2023-01-06", "C2", "P1", "-10.00")])
+    got = rows(regions.region_monthly_share(s, star.customers(spark)))
+    assert [r[-1] for r in got] == [None, None]
+    assert all(r[3] == D("0.00") for r in got)
