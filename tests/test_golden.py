@@ -133,7 +133,7 @@ def test_zero_month_gives_null_growth_but_keeps_the_row(spark):
 
 
 def test_zero_company_month_gives_null_shares(spark):
-    s = _lines(spark, [("O1", "2023-01-05", "C1", "P1", "10.00"), ("O2", "2023-01-06", "C2", "P1", "-10.00")])
+    s = _lines(spark, [("O1", "2023-01-05", "C1", "P1", "10.00"), ("O2", "2023-01-06", "C3", "P1", "-10.00")])
     got = rows(regions.region_monthly_share(s, star.customers(spark)))
     assert [r[-1] for r in got] == [None, None]
     assert all(r[3] == D("0.00") for r in got)
