@@ -46,15 +46,21 @@ def write_bucketed(df: DataFrame, column: str, name: str, buckets: int | None =
 
     Later joins and aggregations on ``column`` with an equally bucketed side
     read it without a shuffle.  Every row with one key value (NULL included)
-    lands in the same bucket, so a hot key makes one large bucket; readers can
-    still split its files.  The table is registered in the session catalog
-    under a unique name and read back from there.
+    lands in the same bucket, so a hot key makes one large bucket.
+
+    The rows are first rebalanced by ``column`` into as many partitions as
+    buckets -- the same hash as the bucket id, so a write task holds whole
+    buckets -- and adaptive execution splits an oversized partition across
+    several tasks and merges small ones.  Each bucket is then written as a
+    few files, each sorted by ``column``, instead of one file per input task,
+    and the hot bucket is written in parallel.  The table is registered in the
+    session catalog under a unique name and read back from there.
     """
     spark = df.sparkSession
     buckets = buckets or _default_buckets(spark)
     path = path or new_output_path(spark, name)
     table = f"{name}_{uuid.uuid4().hex[:12]}"
-    (df.write.format("parquet").option("path", path)
+    (df.hint("rebalance", buckets, column).write.format("parquet").option("path", path)
      .bucketBy(buckets, column).sortBy(column).saveAsTable(table))
     return spark.table(table)
 
