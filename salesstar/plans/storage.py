@@ -85,6 +85,8 @@ def layout_by_date(sales: DataFrame, path: str | None = None) -> DataFrame:
     spark = sales.sparkSession
     path = path or new_output_path(spark, "layout_by_date")
     dated = sales.withColumn("sales_month", month_start("order_date"))
-    # Sorting by month first lets each task write its month folders one at a time.
-    write_parquet(dated.sortWithinPartitions("sales_month", "order_date"), path, ["sales_month"])
+    # Rebalancing by month gives each month to few write tasks (a large month is split by
+    # adaptive execution), so a month folder holds a few files rather than one per input task.
+    ordered = dated.hint("rebalance", "sales_month").sortWithinPartitions("sales_month", "order_date")
+    write_parquet(ordered, path, ["sales_month"])
     return read_back(spark, path, dated.schema)
