@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -232,60 +231,67 @@ def upserted_customers(spark: SparkSession, customers: DataFrame, out: str) -> D
 # --- closing the books --------------------------------------------------------------
 
 CLOSE_STATE = T.StructType([T.StructField("lines", T.LongType()),
-                            T.StructField("sales", T.StringType()),
-                            T.StructField("has_sales", T.BooleanType())])
+                            T.StructField("cents", T.LongType()),
+                            T.StructField("amounts", T.LongType())])
 CLOSE_OUT = T.StructType([T.StructField("sales_month", T.DateType()),
+                          T.StructField("part", T.IntegerType()),
                           T.StructField("on_time_lines", T.LongType()),
-                          T.StructField("on_time_sales", TOTAL),
+                          T.StructField("on_time_cents", T.LongType()),
+                          T.StructField("on_time_amounts", T.LongType()),
                           T.StructField("is_closed", T.BooleanType())])
 
 
 def _month_closer(grace_days: int = 30):
-    """The per-month state function; built here so Spark ships it to workers by value."""
+    """The per-(month, part) state function; built here so Spark ships it to workers by value."""
 
     def close_month(key, frames, state):
-        """Accumulate a month's on-time lines; emit the final total once its close time passes."""
-        (month,) = key
+        """Accumulate on-time lines; emit the final totals once the close time passes."""
+        month, part = key
         if state.hasTimedOut:
-            lines, total, has = state.get
+            lines, cents, amounts = state.get
             state.remove()
-            yield pd.DataFrame({"sales_month": [month], "on_time_lines": [lines],
-                                "on_time_sales": [Decimal(total) if has else None], "is_closed": [True]})
+            yield pd.DataFrame({"sales_month": [month], "part": [part], "on_time_lines": [lines],
+                                "on_time_cents": [cents], "on_time_amounts": [amounts], "is_closed": [True]})
             return
-        lines, total, has = state.get if state.exists else (0, "0", False)
-        total = Decimal(total)
+        lines, cents, amounts = state.get if state.exists else (0, 0, 0)
         for pdf in frames:
             lines += len(pdf)
-            amounts = pdf["sales"].dropna()
-            if len(amounts):
-                has = True
-                total += sum(amounts, Decimal(0))
-        state.update((lines, str(total), has))
+            known = pdf["cents"].dropna()
+            amounts += len(known)
+            cents += int(known.sum())
+        state.update((lines, cents, amounts))
         close = pd.Timestamp(month) + pd.DateOffset(months=1) + pd.Timedelta(days=grace_days)
         state.setTimeoutTimestamp(int(close.tz_localize("UTC").timestamp() * 1000))
-        yield pd.DataFrame({"sales_month": [month], "on_time_lines": [lines],
-                            "on_time_sales": [total if has else None], "is_closed": [False]})
+        yield pd.DataFrame({"sales_month": [month], "part": [part], "on_time_lines": [lines],
+                            "on_time_cents": [cents], "on_time_amounts": [amounts], "is_closed": [False]})
 
     return close_month
 
 
 def start_monthly_close(lines: DataFrame, out: str, late_out: str, checkpoint: str,
-                        trigger: dict | None = None, delay: str = ARRIVAL_DELAY) -> list[StreamingQuery]:
+                        trigger: dict | None = None, delay: str = ARRIVAL_DELAY,
+                        parts: int = 16) -> list[StreamingQuery]:
     """Close each month's books 30 days after month end, in arrival (``loaded_at``) time.
 
     A dated line is on time when it arrives before its month's close time.
-    On-time lines are summed per month in state; each month's provisional
-    total is updated as lines arrive and its final total is emitted once,
-    flagged ``is_closed``, when the arrival watermark passes the close time.
-    Late lines are appended to ``late_out`` by a second query.  Returns both
-    queries.
+    On-time lines are counted and summed in state.  Nearly all lines of a
+    micro-batch belong to the current month, so each month is spread over
+    ``parts`` state groups by a hash of the line, and amounts travel as
+    integer cents, which pandas sums without per-row Python.  Each group's
+    provisional totals are updated as lines arrive and its final totals are
+    emitted once, flagged ``is_closed``, when the arrival watermark passes the
+    close time; a month's books are the sum of its parts.  Late lines are
+    appended to ``late_out`` by a second query.  Returns both queries.
     """
     dated = (lines.where(F.col("order_date").isNotNull())
              .withColumn("sales_month", month_start("order_date"))
              .withColumn("_close", month_close_time("sales_month")))
+    spread = F.pmod(F.xxhash64(*schemas.FACT_COLUMNS), F.lit(parts)).cast("int")
     on_time = (with_arrival_time(dated.where(F.col("loaded_at") < F.col("_close")))
                .withWatermark("_arrival", delay)
-               .groupBy("sales_month")
+               .select("sales_month", spread.alias("part"), "_arrival",
+                       (F.col("sales") * 100).cast("long").alias("cents"))
+               .groupBy("sales_month", "part")
                .applyInPandasWithState(_month_closer(), CLOSE_OUT, CLOSE_STATE, "update",
                                        GroupStateTimeout.EventTimeTimeout))
     late = dated.where(F.col("loaded_at") >= F.col("_close")).drop("_close")
@@ -295,8 +301,13 @@ def start_monthly_close(lines: DataFrame, out: str, late_out: str, checkpoint: s
 
 
 def monthly_close_table(spark: SparkSession, out: str, late_out: str, late_schema: T.StructType) -> DataFrame:
-    """Per month: on-time lines and sales (latest emitted total), late lines and sales."""
-    on_time = latest_rows(spark, out, CLOSE_OUT, ["sales_month"]).drop("is_closed")
+    """Per month: on-time lines and sales (sum of the latest totals of its parts), late lines and sales."""
+    parts = latest_rows(spark, out, CLOSE_OUT, ["sales_month", "part"])
+    on_time = parts.groupBy("sales_month").agg(
+        F.sum("on_time_lines").alias("on_time_lines"),
+        F.when(F.sum("on_time_amounts") > 0, F.sum("on_time_cents")).alias("_cents"))
+    on_time = on_time.select("sales_month", "on_time_lines",
+                             (F.col("_cents").cast("decimal(38,0)") / 100).cast(TOTAL).alias("on_time_sales"))
     late = (spark.read.schema(late_schema).parquet(late_out).groupBy("sales_month")
             .agg(F.count(F.lit(1)).alias("late_lines"), F.sum("sales").cast(TOTAL).alias("late_sales")))
     both = on_time.join(late, "sales_month", "full_outer")

@@ -86,7 +86,7 @@ def test_monthly_close_across_restart(spark, data_root, arrivals, scratch):
     assert not problem, problem
     # A month's closed total is emitted once, after which it is never updated again.
     log = spark.read.parquet(f"{scratch}/out")
-    closed = log.where("is_closed").groupBy("sales_month").count()
+    closed = log.where("is_closed").groupBy("sales_month", "part").count()
     assert closed.where("count > 1").count() == 0
     assert closed.count() > 0
 
