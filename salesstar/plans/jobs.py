@@ -31,47 +31,58 @@ def _repaired_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- constraints and audits -------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-line keys (order, product) held by more than one row, with their row counts."""
     return constraints.primary_key_violations(_fact(spark, base_dir))
 
 
 def not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines missing an order id or a product id, the two required values."""
     return constraints.not_null_violations(_fact(spark, base_dir))
 
 
 def foreign_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines whose product or customer id has no dimension row, one row per broken constraint."""
     star = tables.read_star(spark, base_dir)
     return constraints.foreign_key_violations(star.sales, star.products, star.customers)
 
 
 def type_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per field of the raw uploaded lines, the values that do not fit the declared type."""
     return upload_rules.type_violations(tables.line_uploads(spark, base_dir))
 
 
 def duplicate_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Surplus order lines: complete (order, product) keys minus distinct ones."""
     return quality.duplicate_key_count(_fact(spark, base_dir))
 
 
 def null_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines missing a product id or a customer id."""
     return quality.null_key_count(_fact(spark, base_dir))
 
 
 def orphan_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines whose product id matches no product, NULL ids included."""
     return quality.orphan_products(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
 def orphan_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines whose customer id matches no customer, NULL ids included."""
     return quality.orphan_customers(_fact(spark, base_dir), tables.customers(spark, base_dir))
 
 
 def region_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per exact region spelling used at least twice, to expose spelling problems."""
     return quality.region_frequency(tables.customers(spark, base_dir))
 
 
 def negative_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and total of the return and cancellation lines."""
     return quality.negative_sales_summary(_fact(spark, base_dir))
 
 
 def negative_sales_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The return and cancellation lines themselves."""
     return quality.negative_sales_rows(_fact(spark, base_dir))
 
 
@@ -81,19 +92,23 @@ def standardize_region_case(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dimension_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values per column of the customer and product tables."""
     return quality.dimension_null_profile(tables.customers(spark, base_dir),
                                           tables.products(spark, base_dir))
 
 
 def drop_incomplete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines with no missing value, unchanged."""
     return quality.drop_incomplete_rows(_fact(spark, base_dir))
 
 
 def region_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Region spellings that differ from another only by letter case, with customer counts."""
     return quality.region_case_variants(tables.customers(spark, base_dir))
 
 
 def join_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines kept by each inner join of the dashboard, and its number of groups."""
     return quality.join_row_audit(_fact(spark, base_dir), tables.products(spark, base_dir),
                                   _repaired_customers(spark, base_dir))
 
@@ -114,52 +129,64 @@ def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- product reports ----------------------------------------------------------
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-selling product groups (name and category) by net sales."""
     return products.top_products(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
 def top_products_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product groups ranked third or better within their category, ties included."""
     return products.top_products_per_category(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
 def product_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of net sales held by the ten best sellers."""
     return products.product_concentration(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
 def product_revenue_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product group in best-seller order with its cumulative share of revenue."""
     return products.product_revenue_pareto(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
 def category_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's net sales and share of all matched sales."""
     return products.category_concentration(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
 def category_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly net sales per category with a running total per category."""
     return products.category_monthly_sales(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
 # --- regional reports -------------------------------------------------------------
 
 def regional_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales per (repaired) customer region, largest first."""
     return regions.regional_sales(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
 def top_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals of the two best regions; a missing region can take a slot but is not shown."""
     return regions.top_regions(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
 def regional_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's share of all regional net sales."""
     return regions.regional_concentration(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
 def region_monthly_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's percentage of the month's net sales."""
     return regions.region_monthly_share(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
 def region_mom_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month growth of net sales within each region."""
     return regions.region_mom_growth(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
 def region_spelling_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw region spelling with its repaired form, customers and sales."""
     return regions.region_spelling_map(tables.customers(spark, base_dir), _fact(spark, base_dir))
 
 
@@ -173,11 +200,13 @@ def executive_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def returns_rate_by_category_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gross sales, returns, net sales and return share per (category, region)."""
     return dashboard.returns_rate_by_category_region(_fact(spark, base_dir), tables.products(spark, base_dir),
                                                      _repaired_customers(spark, base_dir))
 
 
 def returns_by_category_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and total of return lines per (category, region)."""
     return dashboard.returns_by_category_region(_fact(spark, base_dir), tables.products(spark, base_dir),
                                                 _repaired_customers(spark, base_dir))
 
@@ -185,10 +214,12 @@ def returns_by_category_region(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- trends ------------------------------------------------------------------------
 
 def mom_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month growth of net sales, as a fraction."""
     return trends.mom_growth(_fact(spark, base_dir))
 
 
 def cumulative_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly net sales with a running total that never resets."""
     return trends.cumulative_sales(_fact(spark, base_dir))
 
 
@@ -200,20 +231,24 @@ def trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary statistics of the month-over-month growth rates."""
     return trends.sales_volatility(_fact(spark, base_dir))
 
 
 def seasonality_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each calendar month's mean sales relative to the mean of all months."""
     return trends.seasonality_index(_fact(spark, base_dir))
 
 
 def monthly_order_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: orders, buying customers, lines, net sales and mean order value."""
     return trends.monthly_order_metrics(_fact(spark, base_dir))
 
 
 # --- customers -------------------------------------------------------------------
 
 def customer_tier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per value tier (High, Medium, Low) by mean line amount."""
     return customers.customer_tier_counts(_fact(spark, base_dir))
 
 
@@ -224,18 +259,22 @@ def customer_segmentation_report(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def customer_order_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean days between each buying customer's consecutive orders."""
     return customers.customer_order_gaps(_fact(spark, base_dir))
 
 
 def customer_tiers_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buying customers per (region, value tier)."""
     return customers.customer_tiers_by_region(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-purchase month still buying in later months."""
     return customers.customer_cohort_retention(_fact(spark, base_dir))
 
 
 def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per order: date, lines, products, customers and net total."""
     return customers.order_totals(_fact(spark, base_dir))
 
 
@@ -257,14 +296,17 @@ def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- storage ---------------------------------------------------------------------
 
 def layout_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact stored bucketed and sorted by product id, read back."""
     return storage.layout_by_product(_fact(spark, base_dir))
 
 
 def layout_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact stored bucketed and sorted by customer id, read back."""
     return storage.layout_by_customer(_fact(spark, base_dir))
 
 
 def layout_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact stored partitioned by order month and sorted by date, read back."""
     return storage.layout_by_date(_fact(spark, base_dir))
 
 
@@ -284,51 +326,62 @@ def deduplicate_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- uploads -----------------------------------------------------------------------
 
 def ingest_line_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type uploaded lines; append valid ones to the fact and quarantine the rest."""
     root = new_output_path(spark, "ingest")
     return ingest.ingest_line_uploads(tables.line_uploads(spark, base_dir), f"{root}/order_lines",
                                       f"{root}/quarantine")
 
 
 def incremental_upload_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load upload files once each, in file-name order, resumable after a stop."""
     return ingest.incremental_upload_load(tables.line_uploads(spark, base_dir),
                                           new_output_path(spark, "incremental_load"))
 
 
 def upload_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per uploaded file: deliveries, lines, loaded and quarantined lines."""
     return upload_rules.upload_file_audit(tables.line_uploads(spark, base_dir))
 
 
 # --- estimates -------------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month (HLL sketches)."""
     return approx.distinct_customers_by_month(_fact(spark, base_dir))
 
 
 def approx_distinct_products_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct products bought per region (merged HLL sketches)."""
     return approx.distinct_products_by_region(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
 def approx_line_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of line amounts per category."""
     return products.line_amount_quantiles(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
 def approx_order_value_median_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median order value per month."""
     return customers.order_value_median_by_month(_fact(spark, base_dir))
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products holding at least 1% of all lines, found in one pass."""
     return approx.heavy_hitter_products(_fact(spark, base_dir))
 
 
 # --- models and the suite ---------------------------------------------------------
 
 def customer_value_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buying customers grouped by recency, frequency and monetary value (k-means)."""
     return clusters.customer_value_clusters(_fact(spark, base_dir))
 
 
 def monthly_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales forecast for the twelve months after the last complete month."""
     return trends.monthly_sales_forecast(_fact(spark, base_dir))
 
 
 def report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair regions, then write every business report in one run; lists what was written."""
     return suite.report_suite(spark, base_dir)

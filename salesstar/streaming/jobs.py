@@ -40,6 +40,7 @@ ARRIVAL_DELAY = "1 hour"
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of Parquet files in ``schema``, optionally capped per micro-batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -156,6 +157,7 @@ def dashboard_versions(spark: SparkSession, out: str, before: int | None = None)
 
 
 def dashboard_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current streaming dashboard: net sales per (category, region), NULL where no amount is known."""
     cur = dashboard_versions(spark, out)
     return cur.select("category", "region",
                       F.when(F.col("_amounts") > 0, F.col("_sum")).cast(TOTAL).alias("total_sales"))
@@ -192,6 +194,7 @@ def start_customer_tiers(lines: DataFrame, out: str, checkpoint: str, trigger: d
 
 
 def customer_tiers_table(spark: SparkSession, out: str, high=HIGH_BOUND, medium=MEDIUM_BOUND) -> DataFrame:
+    """Current line count, mean line value and value tier per customer, from the stored running sums."""
     cur = latest_rows(spark, out, CUSTOMER_RUNNING, ["customer_id"])
     return cur.select("customer_id", "line_count",
                       ratio(F.col("amount_sum"), F.col("amount_count")).alias("avg_order_value"),
@@ -327,24 +330,28 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_line_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the order lines once through the de-duplicating stream; the distinct lines passed on."""
     root = new_output_path(spark, "stream_line_dedupe")
     _drain(start_line_dedupe(_lines(spark, base_dir), f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(schemas.ORDER_LINES).parquet(f"{root}/out")
 
 
 def stream_return_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the order lines once through the returns stream; the return lines passed on."""
     root = new_output_path(spark, "stream_return_lines")
     _drain(start_return_lines(_lines(spark, base_dir), f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema(schemas.ORDER_LINES).parquet(f"{root}/out")
 
 
 def stream_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the order lines once into the running monthly totals; the final totals."""
     root = new_output_path(spark, "stream_monthly_sales")
     _drain(start_monthly_sales(_lines(spark, base_dir), f"{root}/out", f"{root}/checkpoint"))
     return latest_rows(spark, f"{root}/out", MONTHLY_SALES, ["sales_month"])
 
 
 def stream_dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the order lines once into the streaming dashboard; the final dashboard."""
     root = new_output_path(spark, "stream_dashboard_totals")
     customers = standardize_region_case(tables.customers(spark, base_dir))
     _drain(start_dashboard_totals(_lines(spark, base_dir), tables.products(spark, base_dir), customers,
@@ -353,12 +360,14 @@ def stream_dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_customer_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the order lines once through the running customer tiers; the final tiers."""
     root = new_output_path(spark, "stream_customer_tiers")
     _drain(start_customer_tiers(_lines(spark, base_dir), f"{root}/out", f"{root}/checkpoint"))
     return customer_tiers_table(spark, f"{root}/out")
 
 
 def stream_customer_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the change feed once into the customer table; the final upserted table."""
     root = new_output_path(spark, "stream_customer_upserts")
     updates = read_stream(spark, table_glob(base_dir, tables.CUSTOMER_UPDATES), schemas.CUSTOMER_UPDATES)
     _drain(start_customer_upserts(updates, f"{root}/out", f"{root}/checkpoint"))
@@ -366,6 +375,7 @@ def stream_customer_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_monthly_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the order lines once through the month close; on-time and late totals per month."""
     root = new_output_path(spark, "stream_monthly_close")
     lines = _lines(spark, base_dir)
     _drain(start_monthly_close(lines, f"{root}/out", f"{root}/late", f"{root}/checkpoint"))
