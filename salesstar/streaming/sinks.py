@@ -8,6 +8,11 @@ complete attempt of a batch holds the same rows; readers take one complete
 attempt per batch (a write that died before committing leaves no visible
 files).  :func:`latest_rows` reads the current table: for each key the row of
 the latest batch that touched it.
+
+:func:`compact_changelog` writes the current table as a snapshot up to the
+latest batch, beside the changelog; readers then start from the newest
+snapshot and read only later batches, so reading stays cheap in a long run.
+Old batches are skipped by partition pruning, not deleted.
 """
 
 from __future__ import annotations
@@ -39,17 +44,80 @@ def one_attempt_per_batch(log: DataFrame) -> DataFrame:
     return log.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
+def snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def _with_columns(schema: T.StructType, *extra: T.StructField) -> T.StructType:
+    return T.StructType([*schema.fields, *extra])
+
+
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
+def _latest_snapshot(spark: SparkSession, path: str, schema: T.StructType):
+    """The newest snapshot's rows with ``batch_id`` set to the batch it covers, or None."""
+    full = _with_columns(schema, T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType()))
+    try:
+        stored = spark.read.schema(full).parquet(snapshot_root(path))
+        newest = stored.select("upto", "attempt").distinct().orderBy(F.desc("upto"), F.desc("attempt")).first()
+    except Exception as exc:
+        if _missing(exc):
+            return None, None
+        raise
+    if newest is None:
+        return None, None
+    rows = stored.where((F.col("upto") == newest.upto) & (F.col("attempt") == newest.attempt))
+    return rows.select(*[f.name for f in schema.fields], F.col("upto").alias("batch_id")), newest.upto
+
+
+def _batches(spark: SparkSession, path: str, schema: T.StructType, after: int | None) -> DataFrame:
+    full = _with_columns(schema, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()))
+    try:
+        log = spark.read.schema(full).parquet(path)
+    except Exception as exc:
+        if not _missing(exc):
+            raise
+        log = spark.createDataFrame([], full)
+    if after is not None:
+        log = log.where(F.col("batch_id") > after)
+    return one_attempt_per_batch(log)
+
+
 def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The current value per key: its row from the latest batch that emitted it.
 
-    A max over (batch_id, row) per key is an ordinary partial aggregation, so
+    Starts from the newest snapshot, if any, and reads only later batches.  A
+    max over (batch_id, row) per key is an ordinary partial aggregation, so
     reading back never gathers a key's history in one place.
     """
     keys = list(keys)
     values = [f.name for f in schema.fields if f.name not in keys]
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()),
-                         T.StructField("attempt", T.StringType())])
-    log = one_attempt_per_batch(spark.read.schema(full).parquet(path))
+    snapshot, upto = _latest_snapshot(spark, path, schema)
+    log = _batches(spark, path, schema, upto)
+    if snapshot is not None:
+        log = log.unionByName(snapshot)
     latest = F.max(F.struct("batch_id", *values)).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
         .select(*[f.name for f in schema.fields])
+
+
+def compact_changelog(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
+    """Write the current table as a snapshot covering every batch written so far.
+
+    Returns the last batch id the snapshot covers (None when there is nothing
+    to compact).  Safe to run beside the streaming query: batches written
+    later are read on top of the snapshot, and a replayed batch it covers
+    holds the same rows as the attempt it read.
+    """
+    snapshot, upto = _latest_snapshot(spark, path, schema)
+    newest = _batches(spark, path, schema, upto).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return upto
+    current = latest_rows(spark, path, schema, keys)
+    attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    # Written under its own never-used folder, then picked up by readers by its name.
+    current.write.mode("errorifexists").parquet(
+        f"{snapshot_root(path)}/upto={newest}/attempt={attempt}")
+    return newest

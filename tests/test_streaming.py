@@ -1,5 +1,7 @@
 """Streaming jobs: final tables equal batch answers, also across a restart."""
 
+import re
+
 import pytest
 from reference import diff, reference_sql, run_duckdb
 from pyspark.sql import Window
@@ -116,3 +118,27 @@ def test_replayed_batch_is_read_once(spark, scratch):
     log = spark.read.schema("k string, v int, batch_id long, attempt string").parquet(f"{scratch}/log")
     assert log.count() == 5
     assert one_attempt_per_batch(log).count() == 3
+
+
+def test_compacted_changelog_reads_the_same(spark, data_root, arrivals, scratch):
+    from salesstar.streaming.sinks import compact_changelog
+
+    landing, out, cp = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+    for i, delivery in enumerate((arrivals[:3], arrivals[3:])):
+        for chunk in delivery:
+            chunk.write.mode("append").parquet(landing)
+        lines = sj.read_stream(spark, landing, schemas.ORDER_LINES, max_files_per_trigger=1)
+        sj.start_monthly_sales(lines, out, cp).awaitTermination()
+        if i == 0:
+            covered = compact_changelog(spark, out, sj.MONTHLY_SALES, ["sales_month"])
+            assert covered is not None
+    got = sj.latest_rows(spark, out, sj.MONTHLY_SALES, ["sales_month"])
+    problem = diff(rows(got), expected("stream_monthly_sales", data_root, "odd"))
+    assert not problem, problem
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^\]]*batch_id#\d+L > {covered}\)", plan), plan
+    again = compact_changelog(spark, out, sj.MONTHLY_SALES, ["sales_month"])
+    assert again > covered
+    problem = diff(rows(sj.latest_rows(spark, out, sj.MONTHLY_SALES, ["sales_month"])),
+                   expected("stream_monthly_sales", data_root, "odd"))
+    assert not problem, problem
