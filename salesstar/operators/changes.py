@@ -15,7 +15,8 @@ from salesstar.operators.ordering import next_in_group
 
 from salesstar.sources.schemas import CUSTOMER_COLUMNS
 
-_RECORD = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
+# The customer record a change carries: every customer column but the key.
+RECORD_COLUMNS = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
 
 
 def distinct_changes(updates: DataFrame) -> DataFrame:
@@ -31,9 +32,9 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     with many changes never gathers them in one place.  Redelivered copies
     cannot change a max, so no separate de-duplication pass is needed.
     """
-    latest = F.max(F.struct("changed_at", "update_id", *_RECORD)).alias("_latest")
+    latest = F.max(F.struct("changed_at", "update_id", *RECORD_COLUMNS)).alias("_latest")
     return (updates.groupBy("customer_id").agg(latest)
-            .select("customer_id", *[F.col(f"_latest.{c}").alias(c) for c in _RECORD],
+            .select("customer_id", *[F.col(f"_latest.{c}").alias(c) for c in RECORD_COLUMNS],
                     "_latest.changed_at", "_latest.update_id"))
 
 
@@ -44,13 +45,13 @@ def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFram
     A change wins over the master row even where its values are NULL.
     """
     changes = latest_changes(updates).select(
-        "customer_id", *[F.col(c).alias(f"_new_{c}") for c in _RECORD],
+        "customer_id", *[F.col(c).alias(f"_new_{c}") for c in RECORD_COLUMNS],
         F.col("update_id").alias("last_update_id"))
     merged = customers.join(changes, "customer_id", "full_outer")
     changed = F.col("last_update_id").isNotNull()
     return merged.select(
         "customer_id",
-        *[F.when(changed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in _RECORD],
+        *[F.when(changed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in RECORD_COLUMNS],
         "last_update_id")
 
 

@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesstar.functions.dates import month_close_time, month_start
-from salesstar.functions.tiers import HIGH_BOUND, MEDIUM_BOUND, value_tier
 from salesstar.functions.money import ratio
-from salesstar.operators.changes import _RECORD
+from salesstar.functions.tiers import HIGH_BOUND, MEDIUM_BOUND, value_tier
+from salesstar.operators.changes import RECORD_COLUMNS
 from salesstar.operators.joins import checked_broadcast
 from salesstar.operators.quality import standardize_region_case
 from salesstar.session import new_output_path
@@ -203,7 +203,7 @@ def customer_tiers_table(spark: SparkSession, out: str, high=HIGH_BOUND, medium=
 
 
 LATEST_CHANGE = T.StructType([T.StructField("customer_id", T.StringType()),
-                              *[T.StructField(c, T.StringType()) for c in _RECORD],
+                              *[T.StructField(c, T.StringType()) for c in RECORD_COLUMNS],
                               T.StructField("changed_at", T.TimestampNTZType()),
                               T.StructField("update_id", T.LongType())])
 
@@ -216,9 +216,9 @@ def start_customer_upserts(updates: DataFrame, out: str, checkpoint: str,
     older late change replace a newer one, and redelivered copies change
     nothing.
     """
-    latest = F.max(F.struct("changed_at", "update_id", *_RECORD)).alias("_c")
+    latest = F.max(F.struct("changed_at", "update_id", *RECORD_COLUMNS)).alias("_c")
     merged = updates.groupBy("customer_id").agg(latest).select(
-        "customer_id", *[F.col(f"_c.{c}").alias(c) for c in _RECORD], "_c.changed_at", "_c.update_id")
+        "customer_id", *[F.col(f"_c.{c}").alias(c) for c in RECORD_COLUMNS], "_c.changed_at", "_c.update_id")
     return _run(merged.writeStream.outputMode("update").foreachBatch(Changelog(out)), checkpoint, trigger)
 
 
@@ -227,7 +227,7 @@ def upserted_customers(spark: SparkSession, customers: DataFrame, out: str) -> D
     latest = latest_rows(spark, out, LATEST_CHANGE, ["customer_id"])
     untouched = customers.join(latest.select("customer_id"), "customer_id", "left_anti") \
         .withColumn("last_update_id", F.lit(None).cast("bigint"))
-    changed = latest.select("customer_id", *_RECORD, F.col("update_id").alias("last_update_id"))
+    changed = latest.select("customer_id", *RECORD_COLUMNS, F.col("update_id").alias("last_update_id"))
     return untouched.unionByName(changed)
 
 
