@@ -68,8 +68,11 @@ def next_in_group(df: DataFrame, group: str, order: Sequence[str], carry: Sequen
                      *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
     firsts = ranked.groupBy("_range", group).agg(F.min(first).alias("_first"))
     later = Window.partitionBy(group).orderBy("_range")
-    boundary = firsts.select("_range", group, F.lead("_first").over(later).alias("_next_first"))
-    joined = local.join(boundary, ["_range", group], "left")
+    boundary = firsts.select(F.col("_range").alias("_b_range"), F.col(group).alias("_b_group"),
+                             F.lead("_first").over(later).alias("_next_first"))
+    # Null-safe on the group, so a NULL group is stitched across ranges like any other.
+    on = (F.col("_range") == F.col("_b_range")) & F.col(group).eqNullSafe(F.col("_b_group"))
+    joined = local.join(boundary, on, "left")
     nexts = [F.when(F.col("_last"), F.col(f"_next_first._c{i}")).otherwise(F.col(f"_n_{c}")).alias(f"{prefix}{c}")
              for i, c in enumerate(carry)]
     return joined.select(*df.columns, *nexts)

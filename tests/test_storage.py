@@ -107,7 +107,8 @@ def test_next_in_group_splits_a_hot_group(spark):
 
     from salesstar.operators.ordering import next_in_group
     # One group holds most rows, so the sort spreads it over several ranges.
-    rows = [("hot", i, i * 10) for i in range(3000)] + [(f"g{i % 7}", i, i) for i in range(200)]
+    rows = ([("hot", i, i * 10) for i in range(3000)] + [(f"g{i % 7}", i, i) for i in range(200)]
+            + [(None, i, -i) for i in range(1500)])
     df = spark.createDataFrame(rows, "g string, t int, v int").repartition(9)
     key = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(key)
@@ -115,12 +116,14 @@ def test_next_in_group_splits_a_hot_group(spark):
     try:
         ranges = (df.orderBy("g", "t").withColumn("r", F.spark_partition_id())
                   .where("g = 'hot'").select("r").distinct().count())
+        null_ranges = (df.orderBy("g", "t").withColumn("r", F.spark_partition_id())
+                       .where("g is null").select("r").distinct().count())
         got = multiset(next_in_group(df, "g", ["t"], ["t", "v"]))
     finally:
         spark.conf.set(key, before)
     w = Window.partitionBy("g").orderBy("t")
     expected = df.select("*", F.lead("t").over(w).alias("next_t"), F.lead("v").over(w).alias("next_v"))
-    assert ranges > 1
+    assert ranges > 1 and null_ranges > 1
     assert got == multiset(expected)
 
 
