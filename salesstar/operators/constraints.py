@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.operators.joins import checked_broadcast, unmatched_keys
@@ -64,6 +64,17 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, keep_null: bool) -> D
     return found.unionByName(child.where(F.col(key).isNull())) if keep_null else found
 
 
+def unmatched_row_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """One row, ``violation_count``: child rows whose non-NULL ``key`` equals no parent key.
+
+    Rows are counted per key map-side first, so only one row per distinct key
+    meets the parent, and no child row is moved.
+    """
+    per_key = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    missing = per_key.join(parent.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violation_count"))
+
+
 def foreign_key_violations(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines whose non-NULL product or customer id has no dimension row.
 
@@ -78,15 +89,20 @@ def foreign_key_violations(sales: DataFrame, products: DataFrame, customers: Dat
     return by_product.unionByName(by_customer)
 
 
-def length_violations(df: DataFrame, table_name: str, limits: dict[str, int]) -> DataFrame:
+def length_violations(df: DataFrame, table_name: str, limits: dict[str, int],
+                      extra: dict[str, Column] | None = None) -> DataFrame:
     """Per text column, rows whose value is longer than its declared width (in characters).
 
     One aggregate pass over the table; returns ``check_name``, ``table_name``,
     ``violation_count`` with a row for every column, zero counts included.
+    ``extra`` maps further check names to row conditions counted in the same
+    pass.
     """
-    counts = df.agg(*[F.count_if(F.char_length(c) > n).alias(c) for c, n in limits.items()])
-    stacked = ", ".join(f"'length_{table_name}_{c}', `{c}`" for c in limits)
+    checks = {f"length_{table_name}_{c}": F.char_length(c) > n for c, n in limits.items()}
+    checks.update(extra or {})
+    counts = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, cond in enumerate(checks.values())])
+    stacked = ", ".join(f"'{name}', `_c{i}`" for i, name in enumerate(checks))
     return counts.select(
-        F.expr(f"stack({len(limits)}, {stacked}) as (check_name, violation_count)"),
+        F.expr(f"stack({len(checks)}, {stacked}) as (check_name, violation_count)"),
     ).select("check_name", F.lit(table_name).alias("table_name"),
              F.col("violation_count").cast("bigint"))

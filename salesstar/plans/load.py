@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesstar.operators.constraints import (
-    ORDER_LINE_KEY, key_violation_rows, length_violations, not_null_violations, orphans)
+    ORDER_LINE_KEY, key_violation_rows, length_violations, unmatched_row_count)
 from salesstar.sources.schemas import TEXT_LIMITS
 
 CHECK_SCHEMA = T.StructType([
@@ -31,19 +31,19 @@ def star_checks(customers: DataFrame, products: DataFrame, sales: DataFrame,
         return df.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
                          F.col("violation_count").cast("bigint"))
 
-    def rows(name: str, table: str, df: DataFrame) -> DataFrame:
-        return count_row(name, table, df.agg(F.count(F.lit(1)).alias("violation_count")))
-
+    # Required values are counted in the same pass over the fact as its text widths.
+    missing = F.col("order_id").isNull() | F.col("product_id").isNull()
+    fact_pass = length_violations(sales, s_name, TEXT_LIMITS["sales"],
+                                  extra={"not_null_order_line": missing})
     parts = [
         count_row("pk_customer", c_name, key_violation_rows(customers, ["customer_id"])),
         count_row("pk_product", p_name, key_violation_rows(products, ["product_id"])),
         count_row("pk_order_line", s_name, key_violation_rows(sales, ORDER_LINE_KEY)),
-        rows("not_null_order_line", s_name, not_null_violations(sales)),
-        rows("fk_product", s_name, orphans(sales, products, "product_id", keep_null=False)),
-        rows("fk_customer", s_name, orphans(sales, customers, "customer_id", keep_null=False)),
+        count_row("fk_product", s_name, unmatched_row_count(sales, products, "product_id")),
+        count_row("fk_customer", s_name, unmatched_row_count(sales, customers, "customer_id")),
         length_violations(customers, c_name, TEXT_LIMITS["customers"]),
         length_violations(products, p_name, TEXT_LIMITS["products"]),
-        length_violations(sales, s_name, TEXT_LIMITS["sales"]),
+        fact_pass,
     ]
     out = parts[0]
     for p in parts[1:]:
