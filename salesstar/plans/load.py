@@ -52,15 +52,24 @@ def star_checks(customers: DataFrame, products: DataFrame, sales: DataFrame,
 
 
 def load_star_checked(spark: SparkSession, customers: DataFrame, products: DataFrame,
-                      sales: DataFrame, target_dir: str) -> DataFrame:
+                      sales: DataFrame, target_dir: str, database: str | None = None) -> DataFrame:
     """Write ``customers``, ``products`` and ``sales`` under ``target_dir`` only if every check passes.
 
     Runs all checks first (one small result, at most a row per check, comes
     to the driver) and returns the failed checks; when none failed the three
-    tables are written, otherwise the target is left untouched.
+    tables are written, otherwise the target is left untouched.  With
+    ``database`` the tables are also registered in the session catalog as
+    ``<database>.customers`` and so on, the database located under
+    ``target_dir``.
     """
     failed = [r for r in star_checks(customers, products, sales).collect() if r.violation_count > 0]
     if not failed:
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{target_dir}/_database'")
         for name, df in (("customers", customers), ("products", products), ("sales", sales)):
-            df.write.mode("errorifexists").parquet(f"{target_dir}/{name}")
+            writer = df.write.mode("errorifexists").format("parquet").option("path", f"{target_dir}/{name}")
+            if database:
+                writer.saveAsTable(f"`{database}`.`{name}`")
+            else:
+                writer.save()
     return spark.createDataFrame([tuple(r) for r in failed], CHECK_SCHEMA)

@@ -147,3 +147,14 @@ def test_global_running_total_across_ranges(spark):
                          F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(20,2)")
                          .alias("running_total"))
     assert got == multiset(expected)
+
+
+def test_checked_load_registers_a_database(spark, scratch):
+    import uuid
+
+    database = f"star_{uuid.uuid4().hex[:8]}"
+    c, p, s = star.customers(spark), star.products(spark), star.sales(spark)
+    failed = load.load_star_checked(spark, c, p, s, f"{scratch}/star", database=database)
+    assert failed.count() == 0
+    assert multiset(spark.table(f"{database}.sales")) == multiset(s)
+    assert spark.table(f"{database}.customers").count() == c.count()
