@@ -59,6 +59,7 @@ def report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None,
         "trend_report": trends.trend_report(cube).drop("_prev"),
         "customer_tier_counts": cust.customer_tier_counts(fact),
         "customer_segmentation_report": cust.customer_segmentation_report(fact),
+        "customer_order_gaps": cust.customer_order_gaps(fact),
     }
 
     def write(item):
