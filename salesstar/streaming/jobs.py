@@ -125,7 +125,7 @@ class DashboardMerge:
         delta = (self.products.join(pairs, "product_id", "inner").join(self.customers, "customer_id", "inner")
                  .groupBy("category", "region")
                  .agg(F.sum("_sum").alias("_sum"), F.sum("_amounts").alias("_amounts")))
-        previous = dashboard_versions(spark, self.out, before=batch_id)
+        previous = dashboard_versions(spark, self.out, before=batch_id, exactly=batch_id - 1)
         both = previous.unionByName(delta).groupBy("category", "region").agg(
             F.sum("_sum").cast(TOTAL).alias("_sum"), F.sum("_amounts").cast("bigint").alias("_amounts"))
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
@@ -140,14 +140,25 @@ _DASHBOARD_STORED = T.StructType([T.StructField("category", T.StringType()),
                                   T.StructField("attempt", T.StringType())])
 
 
-def dashboard_versions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The latest stored dashboard version (below ``before``), as running sums and amount counts."""
+def dashboard_versions(spark: SparkSession, out: str, before: int | None = None,
+                       exactly: int | None = None) -> DataFrame:
+    """The latest stored dashboard version (below ``before``), as running sums and amount counts.
+
+    Micro-batch ids run one after another and every batch stores a version,
+    so a batch's previous version is normally ``exactly`` its id minus one:
+    that partition alone is read.  Without it, every version below
+    ``before`` is considered.
+    """
     try:
         stored = spark.read.schema(_DASHBOARD_STORED).parquet(out)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], _DASHBOARD_STORED).drop("version", "attempt")
         raise
+    if exactly is not None and exactly >= 0:
+        one = stored.where(F.col("version") == exactly)
+        if one.select("attempt").limit(1).count():
+            stored = one
     if before is not None:
         stored = stored.where(F.col("version") < before)
     # The version listing has one row per stored attempt, so it is tiny.
