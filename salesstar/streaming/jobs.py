@@ -284,19 +284,22 @@ def _month_closer(grace_days: int = 30):
 
 def start_monthly_close(lines: DataFrame, out: str, late_out: str, checkpoint: str,
                         trigger: dict | None = None, delay: str = ARRIVAL_DELAY,
-                        parts: int = 16) -> list[StreamingQuery]:
+                        parts: int | None = None) -> list[StreamingQuery]:
     """Close each month's books 30 days after month end, in arrival (``loaded_at``) time.
 
     A dated line is on time when it arrives before its month's close time.
     On-time lines are counted and summed in state.  Nearly all lines of a
     micro-batch belong to the current month, so each month is spread over
     ``parts`` state groups by a hash of the line, and amounts travel as
-    integer cents, which pandas sums without per-row Python.  Each group's
+    integer cents, which pandas sums without per-row Python (``parts``
+    defaults to 16, or fewer when the session has fewer shuffle partitions).  Each group's
     provisional totals are updated as lines arrive and its final totals are
     emitted once, flagged ``is_closed``, when the arrival watermark passes the
     close time; a month's books are the sum of its parts.  Late lines are
     appended to ``late_out`` by a second query.  Returns both queries.
     """
+    if parts is None:
+        parts = min(16, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dated = (lines.where(F.col("order_date").isNotNull())
              .withColumn("sales_month", month_start("order_date"))
              .withColumn("_close", month_close_time("sales_month")))
