@@ -142,3 +142,18 @@ def test_compacted_changelog_reads_the_same(spark, data_root, arrivals, scratch)
     problem = diff(rows(sj.latest_rows(spark, out, sj.MONTHLY_SALES, ["sales_month"])),
                    expected("stream_monthly_sales", data_root, "odd"))
     assert not problem, problem
+
+
+def test_customer_tiers_with_rocksdb_state(spark, data_root, arrivals, scratch):
+    from salesstar.session import LARGE_DATA_SETTINGS
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, LARGE_DATA_SETTINGS[key])
+    try:
+        run_twice(spark, arrivals, sj.start_customer_tiers, scratch)
+    finally:
+        spark.conf.set(key, before)
+    got = sj.customer_tiers_table(spark, f"{scratch}/out")
+    problem = diff(rows(got), expected("stream_customer_tiers", data_root, "odd"))
+    assert not problem, problem
