@@ -2,8 +2,8 @@
 
 Reports that only sum amounts read a shared table of net sales per
 (product, customer, month), written once; its rows stand in for lines (the
-month's first day as ``order_date``), so those reports no longer scan the fact.
-Reports that count lines or orders read the fact itself.
+month's first day as ``order_date``).  The customer reports read a shared table
+of per-customer metrics, also written once.  The fact is scanned twice in all.
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ def report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     repaired = storage.write_version(quality.standardize_region_case(tables.customers(spark, base_dir)),
                                      "customers_repaired", f"{out_dir}/customers_repaired")
     cube = storage.write_version(sales_cube(fact), "sales_cube", f"{out_dir}/_sales_cube")
+    # Per-customer metrics, the NULL customer included, feed all three customer reports.
+    metrics = storage.write_version(cust.customer_metrics(fact, include_null=True), "customer_metrics",
+                                    f"{out_dir}/_customer_metrics")
     reports = {
         "top_products": products.top_products(cube, catalog),
         "top_products_per_category": products.top_products_per_category(cube, catalog),
@@ -57,9 +60,9 @@ def report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None,
         "mom_growth": trends.mom_growth(cube),
         "cumulative_sales": trends.cumulative_sales(cube),
         "trend_report": trends.trend_report(cube).drop("_prev"),
-        "customer_tier_counts": cust.customer_tier_counts(fact),
-        "customer_segmentation_report": cust.customer_segmentation_report(fact),
-        "customer_order_gaps": cust.customer_order_gaps(fact),
+        "customer_tier_counts": cust.tier_counts_from_metrics(metrics),
+        "customer_segmentation_report": cust.segmentation_from_metrics(metrics),
+        "customer_order_gaps": cust.order_gaps_from_metrics(metrics),
     }
 
     def write(item):
