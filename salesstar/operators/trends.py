@@ -91,18 +91,23 @@ def seasonality_index(sales: DataFrame) -> DataFrame:
 def monthly_order_metrics(sales: DataFrame) -> DataFrame:
     """Per month: distinct orders and buying customers, lines, net sales, mean value per order.
 
-    Lines are first reduced to one row per (month, order, customer), so the
-    distinct counts run over far fewer rows than there are lines.
+    Distinct orders and distinct buyers are each counted as the number of
+    (month, order) and (month, customer) groups: two plain aggregations with
+    map-side partial grouping instead of distinct counts, joined to the line
+    totals on the month (a few dozen rows a year; NULL month matched too).
     """
     dated = sales.withColumn("sales_month", month_start("order_date"))
-    per_order = (dated.groupBy("sales_month", "order_id", "customer_id")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("sales").alias("_sum")))
-    out = per_order.groupBy("sales_month").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("_n").cast("bigint").alias("line_count"),
-        F.sum("_sum").cast(TOTAL).alias("net_sales"))
-    return out.withColumn("avg_order_value", ratio(F.col("net_sales"), F.col("order_count"))) \
+    lines = dated.groupBy("sales_month").agg(F.count(F.lit(1)).alias("line_count"),
+                                             F.sum("sales").cast(TOTAL).alias("net_sales"))
+    orders = (dated.groupBy("sales_month", "order_id").agg(F.lit(1).alias("_one"))
+              .groupBy(F.col("sales_month").alias("_om")).agg(F.count("order_id").alias("order_count")))
+    buyers = (dated.groupBy("sales_month", "customer_id").agg(F.lit(1).alias("_one"))
+              .groupBy(F.col("sales_month").alias("_cm")).agg(F.count("customer_id").alias("customer_count")))
+    out = (lines.join(orders, lines["sales_month"].eqNullSafe(orders["_om"]), "left")
+           .join(buyers, lines["sales_month"].eqNullSafe(buyers["_cm"]), "left"))
+    return out.select("sales_month", F.coalesce("order_count", F.lit(0)).alias("order_count"),
+                      F.coalesce("customer_count", F.lit(0)).alias("customer_count"), "line_count", "net_sales",
+                      ratio(F.col("net_sales"), F.col("order_count")).alias("avg_order_value")) \
         .orderBy(_month_order())
 
 
