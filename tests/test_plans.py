@@ -66,3 +66,9 @@ def test_reports_aggregate_lines_before_the_dimension_join(spark, base):
     join_at = min(i for i, line in enumerate(lines) if "Join" in line)
     # The partial aggregate of the lines sits below (after, in the printed tree) the first join.
     assert any("HashAggregate" in line for line in lines[join_at:])
+
+
+def test_monthly_metrics_count_groups_without_distinct_expansion(spark, base):
+    text = plan(jobs.monthly_order_metrics(spark, base))
+    assert "Expand" not in text
+    assert len(fact_scans(text)) >= 1
