@@ -158,3 +158,17 @@ def test_checked_load_registers_a_database(spark, scratch):
     assert failed.count() == 0
     assert multiset(spark.table(f"{database}.sales")) == multiset(s)
     assert spark.table(f"{database}.customers").count() == c.count()
+
+
+def test_command_line_runs_a_job(data_root, scratch):
+    import os
+    import subprocess
+    import sys
+
+    out = f"{scratch}/cli"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-m", "salesstar", "top_regions", f"{data_root}/sf0.001",
+                           "--output", out, "--master", "local[2]"],
+                          cwd=repo, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert os.path.exists(f"{out}/_SUCCESS")
