@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from salesstar.plans import jobs
 from salesstar.session import build_session
@@ -17,10 +18,13 @@ from salesstar.streaming import jobs as stream_jobs
 
 
 def find_job(name: str):
-    job = getattr(jobs, name, None) or getattr(stream_jobs, name, None)
-    if job is None or name.startswith("_") or not callable(job):
-        raise SystemExit(f"unknown job {name!r}")
-    return job
+    """The job function of that name: defined in a jobs module, taking ``(spark, base_dir)``."""
+    for module in (jobs, stream_jobs):
+        job = getattr(module, name, None)
+        if (inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+                and list(inspect.signature(job).parameters)[:2] == ["spark", "base_dir"]):
+            return job
+    raise SystemExit(f"unknown job {name!r}")
 
 
 def main(argv: list[str] | None = None) -> None:
