@@ -16,6 +16,7 @@ from salesstar.llm.mixing import mix_sources
 from salesstar.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from salesstar.llm.packing import pack_documents
 from salesstar.llm.sentence_spans import remove_repeated_spans
+from salesstar.llm.repeated_bytes import remove_repeated_bytes
 from salesstar.llm.secret_scan import KINDS, listed, scan_secrets
 
 
@@ -71,3 +72,8 @@ def fingerprint_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the runs of sentences that occur earlier in the corpus."""
     return remove_repeated_spans(_read(spark, base_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without all strings of 400 bytes that occur more than once."""
+    return remove_repeated_bytes(_read(spark, base_dir, "documents"))
