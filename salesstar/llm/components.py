@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.session import checkpointed
+from salesstar.plans.storage import write_version
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -18,16 +18,16 @@ def component_labels(links: DataFrame) -> DataFrame:
     An empty link table gives an empty result.  Links may repeat and point
     either way; a link of an id to itself has no effect beyond naming the id.
     """
-    both = checkpointed(
+    both = write_version(
         links.select(F.col("a").alias("id"), F.col("b").alias("other"))
-        .union(links.select(F.col("b"), F.col("a"))).distinct())
-    labels = checkpointed(both.groupBy("id").agg(F.least("id", F.min("other")).alias("label")))
+        .union(links.select(F.col("b"), F.col("a"))).distinct(), "links")
+    labels = write_version(both.groupBy("id").agg(F.least("id", F.min("other")).alias("label")), "link_labels")
     while True:
         near = (both.join(labels.select(F.col("id").alias("other"), "label"), "other")
                 .groupBy("id").agg(F.min("label").alias("near")))
         spread = labels.join(near, "id").select("id", F.col("label").alias("old"), F.least("label", "near").alias("via"))
         jumped = spread.join(labels.select(F.col("id").alias("via"), F.col("label").alias("root")), "via")
-        after = checkpointed(jumped.select("id", "old", F.least("via", "root").alias("label")))
+        after = write_version(jumped.select("id", "old", F.least("via", "root").alias("label")), "link_labels")
         labels = after.select("id", "label")
         if after.where("label != old").isEmpty():
             return labels

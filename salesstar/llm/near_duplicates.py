@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from salesstar.llm.bytetext import LOWER, RangeHasher, mix, text_slices, word_bounds
 from salesstar.llm.components import component_labels
+from salesstar.plans.storage import write_version
 from salesstar.session import checkpointed
 
 SHINGLE_WORDS = 5
@@ -33,7 +34,8 @@ BANDS, ROWS = 32, 4
 # Sketch parameters: base, rate and largest register value (16 bits hold any set size).
 SKETCH_BASE, SKETCH_RATE, SKETCH_LIMIT = 1.001, 20.0, 65534
 ELEMENT_BYTES = 6
-PIVOT_ROUNDS = 4
+PIVOT_ROUNDS = 2
+BLOCK_DOCUMENTS = 1000
 # Pairs whose estimate lies this far below the threshold are not confirmed: over five
 # standard errors of an estimate from 128 registers.
 ESTIMATE_MARGIN = 0.22
@@ -117,6 +119,15 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _similar(one: np.ndarray, two: np.ndarray, threshold_percent: int) -> bool:
+    """Whether two full sets reach the similarity."""
+    if 100 * min(len(one), len(two)) < threshold_percent * max(len(one), len(two)):
+        return False
+    merged = np.sort(np.concatenate([one, two]))
+    shared = int((merged[1:] == merged[:-1]).sum())
+    return 100 * shared >= threshold_percent * (len(merged) - shared)
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     salt = mix(np.arange(101, 101 + BANDS, dtype=np.uint64))
     for batch in batches:
@@ -159,11 +170,7 @@ def _confirm(threshold_percent: int):
                 (regs_a, size_a), (regs_b, size_b) = sides
                 likely = estimate_similarity(regs_a, regs_b, size_a, size_b) >= threshold_percent / 100 - ESTIMATE_MARGIN
                 for i in np.flatnonzero(likely):
-                    one = np.sort(_unpacked(batch.column("elements_a")[i].as_py()))
-                    two = np.sort(_unpacked(batch.column("elements_b")[i].as_py()))
-                    merged = np.sort(np.concatenate([one, two]))
-                    shared = int((merged[1:] == merged[:-1]).sum())
-                    if 100 * shared >= threshold_percent * (len(merged) - shared):
+                    if _similar(*(_unpacked(batch.column(f"elements_{s}")[i].as_py()) for s in "ab"), threshold_percent):
                         links.append(i)
             yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(links, pa.int64())) for c in "ab"], ["a", "b"])
     return confirm
@@ -177,6 +184,65 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -
     return pairs.join(one, "a").join(two, "b").mapInArrow(_confirm(threshold_percent), f"a {kind}, b {kind}")
 
 
+def _open_bands(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(band, doc_id, label)`` of the bands whose documents lie in several components."""
+    labelled = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return labelled.join(mixed.select("band"), "band")
+
+
+def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, label)`` of every document in a band, by the links found so far."""
+    return write_version(members.select(F.col("doc_id").alias("id")).distinct().join(component_labels(links), "id", "left")
+                         .select("id", F.coalesce("label", "id").alias("label")), "near_labels")
+
+
+def _links_across(open_members: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links between components whose documents still share a band.
+
+    Documents connected by open bands form a neighbourhood.  It is cut into
+    blocks, and each task compares two blocks, so a neighbourhood of n documents
+    moves n * n / ``BLOCK_DOCUMENTS`` rows and puts out only links.
+    """
+    open_members = write_version(open_members, "near_open")
+    kind = open_members.schema["doc_id"].dataType.simpleString()
+    hoods = component_labels(open_members.groupBy("band").agg(F.min("doc_id").alias("a")).join(open_members, "band")
+                             .select("a", F.col("doc_id").alias("b")).distinct())
+    sizes = hoods.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    placed = (hoods.join(sizes, "label").select(F.col("id").alias("doc_id"), F.col("label").alias("hood"), "blocks",
+                                                F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
+              .join(open_members.select("doc_id", "label").distinct(), "doc_id").join(sets, "doc_id")
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, labels = table.column("doc_id").to_pylist(), table.column("label").to_pylist()
+        block = table.column("block").to_numpy()
+        across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
+        regs = np.frombuffer(b"".join(table.column("regs").to_pylist()), dtype=np.uint16).reshape(len(ids), -1)
+        bands = regs.view(np.uint64)
+        elements = [_unpacked(e) for e in table.column("elements").to_pylist()]
+        sizes = np.array([len(e) for e in elements], dtype=np.float64)
+        root = np.unique(np.array(labels, dtype=object).astype(str), return_inverse=True)[1]
+        found = []
+        for i in range(len(ids)):
+            other = (root != root[i]) & (bands == bands[i]).any(axis=1)
+            other &= block > block[i] if across else np.arange(len(ids)) > i
+            near = np.flatnonzero(other)
+            if len(near):
+                estimate = estimate_similarity(regs[near], regs[i], sizes[near], sizes[i])
+                for j in near[estimate >= threshold_percent / 100 - ESTIMATE_MARGIN]:
+                    # A link found meanwhile may have joined the two components.
+                    if root[i] != root[j] and _similar(elements[i], elements[j], threshold_percent):
+                        found.append((ids[i], ids[j]))
+                        root[root == root[j]] = root[i]
+        kind_of = table.schema.field("doc_id").type
+        return pa.table({"a": pa.array([f[0] for f in found], kind_of), "b": pa.array([f[1] for f in found], kind_of)})
+
+    return (placed.select("hood", "low", "high", "block", "doc_id", "label", "regs", "elements")
+            .groupBy("hood", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}"))
+
+
 def near_duplicates(documents: DataFrame, threshold_percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -206,40 +272,20 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 75) -> DataFr
         _set_batches, f"doc_id {kind}, regs binary, elements binary"))
 
     labels = members.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("label")).distinct()
-    links = tested = None
-    for step in range(PIVOT_ROUNDS + 1):
-        labelled = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
-        mixed = (labelled.groupBy("band")
-                 .agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                      F.min(F.struct(F.xxhash64("label", F.lit(step)) if step else F.lit(0).alias("order"),
-                                     F.xxhash64("doc_id", F.lit(step)) if step else F.col("doc_id").alias("turn"),
-                                     "doc_id", "label")).alias("pivot"))
-                 .where("low != high"))
-        if step < PIVOT_ROUNDS:
-            pairs = (labelled.join(mixed.select("band", F.col("pivot.doc_id").alias("pivot"),
-                                                F.col("pivot.label").alias("pivot_label")), "band")
-                     .where("label != pivot_label")
-                     .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
-        else:
-            open_bands = labelled.join(mixed.select("band"), "band")
-            pairs = (open_bands.alias("x").join(open_bands.alias("y"), "band")
-                     .where("x.label != y.label and x.doc_id < y.doc_id")
-                     .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = checkpointed(pairs)
-        if pairs.isEmpty():
-            break
-        tested = pairs if tested is None else tested.union(pairs)
-        found = checkpointed(confirmed_links(pairs, sets, threshold_percent))
-        links = found if links is None else links.union(found)
-        grouped = component_labels(links)
-        labels = checkpointed(
-            members.select(F.col("doc_id").alias("id")).distinct().join(grouped, "id", "left")
-            .select("id", F.coalesce("label", "id").alias("label")))
-
-    everything = copies if links is None else copies.union(links.select("a", "b"))
+    links = copies
+    for step in range(PIVOT_ROUNDS):
+        # The first pivot is the smallest id, so that a group's bands agree on it; later ones vary.
+        turn = F.xxhash64("doc_id", F.lit(step)) if step else F.col("doc_id")
+        pivots = (_open_bands(members, labels).groupBy("band")
+                  .agg(F.min(F.struct(turn.alias("turn"), "doc_id", "label")).alias("pivot"))
+                  .select("band", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.label").alias("pivot_label")))
+        pairs = (members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id").join(pivots, "band")
+                 .where("label != pivot_label")
+                 .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
+        links = links.union(write_version(confirmed_links(pairs, sets, threshold_percent), "near_links"))
+        labels = _relabelled(members, links)
+    rest = _links_across(_open_bands(members, labels), sets, threshold_percent)
+    everything = links.union(write_version(rest, "near_links"))
     final = component_labels(everything).withColumnRenamed("id", "doc_id")
     return (sketches.select("doc_id", "n_shingles").join(final, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"),
