@@ -22,7 +22,7 @@ from salesstar.llm.bytetext import LOWER, text_slices
 
 ORDER = 3
 # The most frequent bytes keep a symbol of their own; all others share the last one.
-SYMBOLS = 40
+SYMBOLS = 32
 # About so many labelled documents of each language are counted for training.
 TRAINING_DOCUMENTS = 4000
 UNDETERMINED = "und"
@@ -114,13 +114,14 @@ def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS)
     symbol[frequent] = np.arange(SYMBOLS - 1)
     symbol = symbol[LOWER]
     blank = int(symbol[0x20])
-    counts = np.zeros((len(languages), SYMBOLS ** (ORDER + 1)), dtype=np.int64)
     found = (sample.mapInArrow(_context_counts(symbol, blank), "lang string, context long, n long")
              .groupBy("lang", "context").agg(F.sum("n").alias("n")).toArrow())
-    place = {name: i for i, name in enumerate(languages)}
-    rows = np.array([place[x] for x in found.column("lang").to_pylist()], dtype=np.int64)
-    counts[rows, found.column("context").to_numpy()] = found.column("n").to_numpy()
-    bits = np.stack([code_lengths(c) for c in counts], axis=1).astype(np.float32)
+    names, contexts, n = (found.column(c).to_numpy() for c in ("lang", "context", "n"))
+    bits = np.empty((SYMBOLS ** (ORDER + 1), len(languages)), dtype=np.float32)
+    for place, name in enumerate(languages):
+        counts = np.zeros(len(bits), dtype=np.int32)
+        counts[contexts[names == name]] = n[names == name]
+        bits[:, place] = code_lengths(counts)
     return LanguageModel(languages, symbol, bits)
 
 
