@@ -8,12 +8,10 @@ summary with a fixed number of counters per partition.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.functions.dates import month_start
-from salesstar.session import checkpointed
 
 # log2 of the HLL sketch's bucket count: 2^14 buckets, about 0.8% relative error.
 HLL_LG_K = 14
@@ -41,42 +39,17 @@ def distinct_products_by_region(sales: DataFrame, customers: DataFrame, lg_k: in
             .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("products_est")))
 
 
-def _frequent_items(column: str, counters: int):
-    """Per partition, a frequent-items summary of ``column`` with at most ``counters`` entries.
-
-    Each count undercounts by at most n / (counters + 1) for a partition of n
-    values.  The partition's value count is emitted under a NULL key.
-    """
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            seen += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        keys = [*summary.index.tolist(), None]
-        yield pd.DataFrame({column: keys, "_count": [*summary.astype("int64").tolist(), seen]})
-    return summarize
-
-
-def heavy_hitter_products(sales: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def heavy_hitter_products(sales: DataFrame, share: float = 0.01, counters: int = 8192) -> DataFrame:
     """Products holding at least ``share`` of all lines with a product id, in one pass.
 
-    Estimates undercount by at most N / (counters + 1) over N lines.  Runs
-    one pass over the lines and an eager checkpoint of the merged summary.  A product
-    is reported when its estimate reaches ``share * N`` minus that bound, so
-    every product at or above the share appears, and none with fewer than
-    ``share * N - N / (counters + 1)`` lines can.
+    A frequent-items sketch with ``counters`` entries estimates the counts; its
+    error is below ``4 / counters`` of all lines.  A product is reported when
+    its estimate reaches the share less that error, so none at or above the
+    share is missed.
     """
-    summaries = sales.select("product_id").mapInPandas(
-        _frequent_items("product_id", counters), "product_id string, _count long")
-    # At most ``counters`` rows per input partition; stored so the pass over the lines runs once.
-    merged = checkpointed(summaries.groupBy("product_id").agg(F.sum("_count").alias("_est")))
-    total = merged.where(F.col("product_id").isNull()).agg(F.sum("_est")).first()[0] or 0
-    slack = 1.0 / (counters + 1)
-    return (merged.where(F.col("product_id").isNotNull())
-            .where(F.col("_est") >= F.lit(total * (share - slack)))
-            .select("product_id", F.col("_est").cast("double").alias("line_count_est")))
+    most = int(1 / share) + 1
+    summary = sales.where(F.col("product_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(product_id, {most}, {counters})").alias("_top"), F.count(F.lit(1)).alias("_n"))
+    return (summary.select("_n", F.explode("_top").alias("_item"))
+            .where(F.col("_item.count") >= F.col("_n") * F.lit(share - 4 / counters))
+            .select(F.col("_item.item").alias("product_id"), F.col("_item.count").cast("double").alias("line_count_est")))

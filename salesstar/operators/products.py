@@ -135,3 +135,13 @@ def line_amount_quantiles(sales: DataFrame, products: DataFrame, accuracy: int =
     return agg.select("category", "line_count",
                       *[F.col("_q")[i].cast("double").alias(name)
                         for i, name in enumerate(["p25", "p50", "p75", "p99"])])
+
+
+def subcategory_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Net sales per (category, sub-category) and the percentage of its category's sales."""
+    per_product = sales.groupBy("product_id").agg(F.sum("sales").alias("_sum"))
+    totals = (per_product.join(products.select("product_id", "category", "sub_category"), "product_id", "inner")
+              .groupBy("category", "sub_category").agg(F.sum("_sum").cast(TOTAL).alias("total_sales")))
+    whole = F.sum("total_sales").over(Window.partitionBy("category")).cast(TOTAL)
+    return (totals.withColumn("_category", whole)
+            .select("category", "sub_category", "total_sales", percent_of("total_sales", "_category").alias("category_share_pct")))

@@ -106,3 +106,25 @@ def region_spelling_map(customers: DataFrame, sales: DataFrame) -> DataFrame:
     variants = F.count(F.lit(1)).over(Window.partitionBy("repaired_region"))
     return spelled.select("raw_region", "repaired_region", "customer_count", "line_sales",
                           variants.alias("variant_count"))
+
+
+def segment_region_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Net sales and buying customers per (stored market segment, region)."""
+    return (customer_line_totals(sales).join(customers.select("customer_id", "segment", "region"), "customer_id", "inner")
+            .groupBy("segment", "region")
+            .agg(F.sum("_sum").cast(TOTAL).alias("total_sales"), F.count(F.lit(1)).alias("customer_count")))
+
+
+def location_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Net sales and buying customers by region, state and city, with a subtotal at every level.
+
+    Cities are summed first; the coarser levels add up the cities' rows.
+    """
+    places = ["region", "state", "city"]
+    cities = (customer_line_totals(sales).join(customers.select("customer_id", *places), "customer_id", "inner")
+              .groupBy(*places).agg(F.sum("_sum").alias("_sum"), F.count(F.lit(1)).alias("_n")))
+    levels = F.element_at(F.create_map(*[F.lit(x) for x in (7, "total", 3, "region", 1, "state", 0, "city")]),
+                          F.grouping_id().cast("int"))
+    return (cities.rollup(*places)
+            .agg(levels.alias("level"), F.sum("_sum").cast(TOTAL).alias("total_sales"), F.sum("_n").alias("customer_count"))
+            .where("customer_count is not null").select("level", *places, "total_sales", "customer_count"))

@@ -170,6 +170,21 @@ def top_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return regions.top_regions(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
+def segment_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales and buying customers by market segment and region."""
+    return regions.segment_region_sales(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
+
+
+def location_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales and buying customers by region, state and city, with subtotals."""
+    return regions.location_sales(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
+
+
+def subcategory_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales of every sub-category and its share of its category."""
+    return products.subcategory_sales(_fact(spark, base_dir), tables.products(spark, base_dir))
+
+
 def regional_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each region's share of all regional net sales."""
     return regions.regional_concentration(_fact(spark, base_dir), _repaired_customers(spark, base_dir))

@@ -17,25 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "salesstar", extra: dict | None = None) -> SparkSession:
     """A session tuned for these jobs: adaptive execution, skew-join handling, no UI.
 
-    ``shuffle_partitions`` is the starting point; adaptive execution coalesces
-    small partitions and splits skewed ones at run time.  On a cluster pass
-    ``extra=LARGE_DATA_SETTINGS`` (or set them in the cluster's defaults).
+    A local session starts with 8 shuffle partitions.  Any other master keeps
+    the cluster's own number and gets :data:`LARGE_DATA_SETTINGS`.  Both can be
+    overridden with ``shuffle_partitions`` and ``extra``.
     """
+    local = master.startswith("local")
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
-    for key, value in (extra or {}).items():
+    if shuffle_partitions or local:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
+    extra = ({} if local else LARGE_DATA_SETTINGS) | (extra or {})
+    for key, value in extra.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -37,16 +37,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     """Read one table of the star with its declared schema, from Parquet or CSV.
 
     CSV files carry a header line; dates are ``yyyy-MM-dd`` and arrival times
-    ISO timestamps (``T`` or a space between date and time).  A CSV value that does not fit its
-    declared type becomes NULL rather than failing the read; use
-    :func:`salesstar.sources.uploads.type_violations` on an all-text read to
-    count such values.
+    ISO timestamps (``T`` or a space between date and time).  A CSV value that
+    does not fit its declared type fails the read, so no job goes on with a NULL
+    in its place; :func:`salesstar.sources.uploads.type_violations` on an
+    all-text read counts such values.
     """
     path = table_path(base_dir, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     if fmt == "csv":
-        return (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE")
+        return (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "FAILFAST")
                 .option("dateFormat", "yyyy-MM-dd").csv(path))
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 

@@ -25,8 +25,8 @@ from salesstar.sources.schemas import MAX_AMOUNT, MONEY
 
 ID_WIDTH = 30
 # Accepted text forms: a calendar date and a plain decimal amount.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 FIELDS = ("order_id", "order_date", "customer_id", "product_id", "sales")
 
 
@@ -42,7 +42,9 @@ def typed_date(text: Column) -> Column:
 
 def typed_amount(text: Column) -> Column:
     """The amount as decimal(10,2), rounded half away from zero; NULL unless it fits."""
-    wide = F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("decimal(38,18)"))
+    # The third decimal alone decides the rounding; more would round a value twice.
+    digits = F.regexp_extract(text, r"^-?[0-9]+(\.[0-9]{1,3})?", 0)
+    wide = F.when(text.rlike(AMOUNT_PATTERN), digits.try_cast("decimal(38,3)"))
     rounded = F.round(wide, 2)
     return F.when(F.abs(rounded) <= F.lit(MAX_AMOUNT).cast(MONEY), rounded.cast(MONEY))
 

@@ -15,13 +15,11 @@ from __future__ import annotations
 import time
 import uuid
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesstar.functions.dates import month_close_time, month_start
 from salesstar.functions.money import ratio
@@ -31,12 +29,7 @@ from salesstar.operators.quality import standardize_region_case
 from salesstar.session import new_output_path
 from salesstar.sources import schemas, tables
 from salesstar.sources.schemas import TOTAL
-from salesstar.streaming.sinks import Changelog, latest_rows
-
-# How far arrival time may run ahead before older state is dropped.  Lines
-# arrive in loaded_at order, so only redelivered copies are ever this late.
-ARRIVAL_DELAY = "1 hour"
-
+from salesstar.streaming.sinks import Changelog, latest_rows, logged_rows
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,11 +45,6 @@ def table_glob(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def with_arrival_time(lines: DataFrame) -> DataFrame:
-    """Add ``_arrival``: ``loaded_at`` as a session-time timestamp, the type watermarks need."""
-    return lines.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
-
-
 def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -70,17 +58,14 @@ def start_return_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dic
     return _run(returns.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
-def start_line_dedupe(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                      delay: str = ARRIVAL_DELAY) -> StreamingQuery:
+def start_line_dedupe(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct line once; drop redelivered identical copies.
 
-    Copies are identical in every column, arrival time included, so the
-    watermark on ``loaded_at`` lets Spark forget a line once no copy of it can
-    still be pending, keeping the state bounded.
+    Every line passed on stays in the state store, so a line is recognised
+    however late its copy comes and no line is lost for arriving out of order.
+    The state grows with the distinct lines: use the RocksDB state store.
     """
-    cols = list(schemas.FACT_COLUMNS)
-    distinct = (with_arrival_time(lines).withWatermark("_arrival", delay)
-                .dropDuplicates([*cols, "_arrival"]).select(*cols))
+    distinct = lines.select(*schemas.FACT_COLUMNS).dropDuplicates()
     return _run(distinct.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
@@ -249,92 +234,73 @@ def upserted_customers(spark: SparkSession, customers: DataFrame, out: str) -> D
 
 # --- closing the books --------------------------------------------------------------
 
-CLOSE_STATE = T.StructType([T.StructField("lines", T.LongType()),
-                            T.StructField("cents", T.LongType()),
-                            T.StructField("amounts", T.LongType())])
-CLOSE_OUT = T.StructType([T.StructField("sales_month", T.DateType()),
-                          T.StructField("part", T.IntegerType()),
-                          T.StructField("on_time_lines", T.LongType()),
-                          T.StructField("on_time_cents", T.LongType()),
-                          T.StructField("on_time_amounts", T.LongType()),
-                          T.StructField("is_closed", T.BooleanType())])
-
-
-def _month_closer(grace_days: int = 30):
-    """The per-(month, part) state function; built here so Spark ships it to workers by value."""
-
-    def close_month(key, frames, state):
-        """Accumulate on-time lines; emit the final totals once the close time passes."""
-        month, part = key
-        if state.hasTimedOut:
-            lines, cents, amounts = state.get
-            state.remove()
-            yield pd.DataFrame({"sales_month": [month], "part": [part], "on_time_lines": [lines],
-                                "on_time_cents": [cents], "on_time_amounts": [amounts], "is_closed": [True]})
-            return
-        lines, cents, amounts = state.get if state.exists else (0, 0, 0)
-        for pdf in frames:
-            lines += len(pdf)
-            known = pdf["cents"].dropna()
-            amounts += len(known)
-            cents += int(known.sum())
-        state.update((lines, cents, amounts))
-        close = pd.Timestamp(month) + pd.DateOffset(months=1) + pd.Timedelta(days=grace_days)
-        state.setTimeoutTimestamp(int(close.tz_localize("UTC").timestamp() * 1000))
-        yield pd.DataFrame({"sales_month": [month], "part": [part], "on_time_lines": [lines],
-                            "on_time_cents": [cents], "on_time_amounts": [amounts], "is_closed": [False]})
-
-    return close_month
+CLOSE_TOTALS = T.StructType([T.StructField("sales_month", T.DateType()),
+                             T.StructField("on_time_lines", T.LongType()),
+                             T.StructField("on_time_sales", TOTAL),
+                             T.StructField("newest_arrival", T.TimestampNTZType())])
+
+
+CLOSED_BOOKS = T.StructType(CLOSE_TOTALS.fields[:3])
+
+
+class BookCloser:
+    """``foreachBatch`` target storing running totals and publishing each month once it closes.
+
+    A month closes when the newest arrival reaches its close time.  Its on-time
+    total then goes to ``<out>_closed``, where it is never changed: lines that
+    turn up later with an earlier arrival time only move the running totals.  A
+    replayed batch publishes the same months again as another attempt of itself.
+    """
+
+    def __init__(self, out: str):
+        self.out = out.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        Changelog(self.out)(batch, batch_id)
+        spark = batch.sparkSession
+        totals = latest_rows(spark, self.out, CLOSE_TOTALS, ["sales_month"])
+        newest = totals.agg(F.max("newest_arrival").alias("_newest"))
+        published = logged_rows(spark, f"{self.out}_closed", CLOSED_BOOKS).where(F.col("batch_id") < batch_id)
+        due = totals.join(F.broadcast(newest)).where(month_close_time("sales_month") <= F.col("_newest"))
+        Changelog(f"{self.out}_closed")(
+            due.join(published, "sales_month", "left_anti").select(*CLOSED_BOOKS.names), batch_id)
 
 
 def start_monthly_close(lines: DataFrame, out: str, late_out: str, checkpoint: str,
-                        trigger: dict | None = None, delay: str = ARRIVAL_DELAY,
-                        parts: int | None = None) -> list[StreamingQuery]:
+                        trigger: dict | None = None) -> list[StreamingQuery]:
     """Close each month's books 30 days after month end, in arrival (``loaded_at``) time.
 
-    A dated line is on time when it arrives before its month's close time.
-    On-time lines are counted and summed in state.  Nearly all lines of a
-    micro-batch belong to the current month, so each month is spread over
-    ``parts`` state groups by a hash of the line, and amounts travel as
-    integer cents, which pandas sums without per-row Python (``parts``
-    defaults to 16, or fewer when the session has fewer shuffle partitions).  Each group's
-    provisional totals are updated as lines arrive and its final totals are
-    emitted once, flagged ``is_closed``, when the arrival watermark passes the
-    close time; a month's books are the sum of its parts.  Late lines are
-    appended to ``late_out`` by a second query.  Returns both queries.
+    A dated line is on time when it arrives before its month's close time.  One
+    query keeps the on-time totals and the newest arrival of each month, in any
+    order of arrival; a second one appends late lines to ``late_out``.  Returns
+    both queries; :func:`closed_books` reads what was published for closed months.
     """
-    if parts is None:
-        parts = min(16, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dated = (lines.where(F.col("order_date").isNotNull())
              .withColumn("sales_month", month_start("order_date"))
              .withColumn("_close", month_close_time("sales_month")))
-    spread = F.pmod(F.xxhash64(*schemas.FACT_COLUMNS), F.lit(parts)).cast("int")
-    on_time = (with_arrival_time(dated.where(F.col("loaded_at") < F.col("_close")))
-               .withWatermark("_arrival", delay)
-               .select("sales_month", spread.alias("part"), "_arrival",
-                       (F.col("sales") * 100).cast("long").alias("cents"))
-               .groupBy("sales_month", "part")
-               .applyInPandasWithState(_month_closer(), CLOSE_OUT, CLOSE_STATE, "update",
-                                       GroupStateTimeout.EventTimeTimeout))
-    late = dated.where(F.col("loaded_at") >= F.col("_close")).drop("_close")
-    q1 = _run(on_time.writeStream.outputMode("update").foreachBatch(Changelog(out)), f"{checkpoint}/on_time", trigger)
+    on_time = F.col("loaded_at") < F.col("_close")
+    totals = dated.groupBy("sales_month").agg(
+        F.count(F.when(on_time, 1)).alias("on_time_lines"),
+        F.sum(F.when(on_time, F.col("sales"))).cast(TOTAL).alias("on_time_sales"),
+        F.max("loaded_at").alias("newest_arrival"))
+    late = dated.where(~on_time).drop("_close")
+    q1 = _run(totals.writeStream.outputMode("update").foreachBatch(BookCloser(out)), f"{checkpoint}/on_time", trigger)
     q2 = _run(late.writeStream.format("parquet").option("path", late_out), f"{checkpoint}/late", trigger)
     return [q1, q2]
 
 
+def closed_books(spark: SparkSession, out: str) -> DataFrame:
+    """On-time lines and sales of every closed month, as published when it closed."""
+    return logged_rows(spark, f"{out.rstrip('/')}_closed", CLOSED_BOOKS).drop("batch_id")
+
+
 def monthly_close_table(spark: SparkSession, out: str, late_out: str, late_schema: T.StructType) -> DataFrame:
-    """Per month: on-time lines and sales (sum of the latest totals of its parts), late lines and sales."""
-    parts = latest_rows(spark, out, CLOSE_OUT, ["sales_month", "part"])
-    on_time = parts.groupBy("sales_month").agg(
-        F.sum("on_time_lines").alias("on_time_lines"),
-        F.when(F.sum("on_time_amounts") > 0, F.sum("on_time_cents")).alias("_cents"))
-    on_time = on_time.select("sales_month", "on_time_lines",
-                             (F.col("_cents").cast("decimal(38,0)") / 100).cast(TOTAL).alias("on_time_sales"))
+    """Per month: on-time lines and sales, late lines and sales."""
+    on_time = latest_rows(spark, out, CLOSE_TOTALS, ["sales_month"]).drop("newest_arrival")
     late = (spark.read.schema(late_schema).parquet(late_out).groupBy("sales_month")
             .agg(F.count(F.lit(1)).alias("late_lines"), F.sum("sales").cast(TOTAL).alias("late_sales")))
-    both = on_time.join(late, "sales_month", "full_outer")
-    return both.select("sales_month", F.coalesce("on_time_lines", F.lit(0)).alias("on_time_lines"),
-                       "on_time_sales", F.coalesce("late_lines", F.lit(0)).alias("late_lines"), "late_sales")
+    return on_time.join(late, "sales_month", "left").select(
+        "sales_month", "on_time_lines", "on_time_sales", F.coalesce("late_lines", F.lit(0)).alias("late_lines"), "late_sales")
 
 
 # --- jobs of (spark, base_dir): drain the table once -------------------------------

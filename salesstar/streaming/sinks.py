@@ -72,7 +72,8 @@ def _latest_snapshot(spark: SparkSession, path: str, schema: T.StructType):
     return rows.select(*[f.name for f in schema.fields], F.col("upto").alias("batch_id")), newest.upto
 
 
-def _batches(spark: SparkSession, path: str, schema: T.StructType, after: int | None) -> DataFrame:
+def logged_rows(spark: SparkSession, path: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+    """All rows of a changelog with their ``batch_id``, one attempt per batch; empty before the first batch."""
     full = _with_columns(schema, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()))
     try:
         log = spark.read.schema(full).parquet(path)
@@ -95,7 +96,7 @@ def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequ
     keys = list(keys)
     values = [f.name for f in schema.fields if f.name not in keys]
     snapshot, upto = _latest_snapshot(spark, path, schema)
-    log = _batches(spark, path, schema, upto)
+    log = logged_rows(spark, path, schema, upto)
     if snapshot is not None:
         log = log.unionByName(snapshot)
     latest = F.max(F.struct("batch_id", *values)).alias("_v")
@@ -112,7 +113,7 @@ def compact_changelog(spark: SparkSession, path: str, schema: T.StructType, keys
     holds the same rows as the attempt it read.
     """
     snapshot, upto = _latest_snapshot(spark, path, schema)
-    newest = _batches(spark, path, schema, upto).agg(F.max("batch_id")).first()[0]
+    newest = logged_rows(spark, path, schema, upto).agg(F.max("batch_id")).first()[0]
     if newest is None:
         return upto
     current = latest_rows(spark, path, schema, keys)

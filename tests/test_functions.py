@@ -136,3 +136,15 @@ def test_sales_fact_types_raw_text(spark):
     assert got[0].loaded_at == datetime(2023, 1, 5, 10) and got[2].loaded_at is None
     assert got[1].loaded_at == datetime(2023, 2, 1, 8, 30, 0, 250000)
     assert uploads.sales_fact(raw).schema == schemas.ORDER_LINES
+
+
+def test_uploaded_values_are_typed_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from salesstar.sources.uploads import typed_amount, typed_date
+
+    texts = {"1.0049999999999999999999": "1.00", "1.005": "1.01", "-1.005": "-1.01", "12.50\r": None, "12.50\n": None, "7": "7.00"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", typed_amount(F.col("t")).cast("string").alias("v")).collect()
+    assert {r.t: r.v for r in rows} == texts
+    dates = spark.createDataFrame([("2023-01-05",), ("2023-01-05\n",), ("2023-02-30",)], "t string")
+    assert [r[0] is not None for r in dates.select(typed_date(F.col("t"))).collect()] == [True, False, False]

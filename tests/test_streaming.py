@@ -87,8 +87,7 @@ def test_monthly_close_across_restart(spark, data_root, arrivals, scratch):
     problem = diff(rows(got), expected("stream_monthly_close", data_root, "odd"))
     assert not problem, problem
     # A month's closed total is emitted once, after which it is never updated again.
-    log = spark.read.parquet(f"{scratch}/out")
-    closed = log.where("is_closed").groupBy("sales_month", "part").count()
+    closed = spark.read.parquet(f"{scratch}/out_closed").groupBy("sales_month").count()
     assert closed.where("count > 1").count() == 0
     assert closed.count() > 0
 
@@ -157,3 +156,27 @@ def test_customer_tiers_with_rocksdb_state(spark, data_root, arrivals, scratch):
     got = sj.customer_tiers_table(spark, f"{scratch}/out")
     problem = diff(rows(got), expected("stream_customer_tiers", data_root, "odd"))
     assert not problem, problem
+
+
+def test_lines_arriving_out_of_order_are_never_lost(spark, scratch):
+    """Three deliveries, one with an arrival time years before the others, each drained on its own."""
+    from datetime import date, datetime
+    from decimal import Decimal
+
+    def line(order, day, arrived):
+        return order, day, "C-1", "P-1", Decimal("2.50"), arrived
+
+    first = line("A", date(2023, 1, 5), datetime(2023, 1, 6))
+    deliveries = [[first, line("B", date(2023, 1, 7), datetime(2023, 6, 1))],
+                  [line("C", date(2023, 1, 9), datetime(2023, 1, 10)), first],
+                  [line("D", date(2023, 5, 30), datetime(2023, 6, 2))]]
+    for rows_in in deliveries:
+        spark.createDataFrame(rows_in, schemas.ORDER_LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        source = sj.read_stream(spark, f"{scratch}/in", schemas.ORDER_LINES)
+        sj.start_line_dedupe(source, f"{scratch}/distinct", f"{scratch}/c1").awaitTermination()
+        for query in sj.start_monthly_close(source, f"{scratch}/totals", f"{scratch}/late", f"{scratch}/c2"):
+            query.awaitTermination()
+    assert sorted(r.order_id for r in spark.read.parquet(f"{scratch}/distinct").collect()) == ["A", "B", "C", "D"]
+    table = sj.monthly_close_table(spark, f"{scratch}/totals", f"{scratch}/late", spark.read.parquet(f"{scratch}/late").schema)
+    assert sorted((r.sales_month.month, r.on_time_lines, r.late_lines) for r in table.collect()) == [(1, 3, 1), (5, 1, 0)]
+    assert [(r.sales_month.month, r.on_time_lines) for r in sj.closed_books(spark, f"{scratch}/totals").collect()] == [(1, 1)]
