@@ -116,11 +116,15 @@ def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS)
     blank = int(symbol[0x20])
     found = (sample.mapInArrow(_context_counts(symbol, blank), "lang string, context long, n long")
              .groupBy("lang", "context").agg(F.sum("n").alias("n")).toArrow())
-    names, contexts, n = (found.column(c).to_numpy() for c in ("lang", "context", "n"))
+    named = found.column("lang").combine_chunks().dictionary_encode()
+    names, which = named.dictionary.to_pylist(), named.indices.to_numpy()
+    contexts, n = found.column("context").to_numpy(), found.column("n").to_numpy()
     bits = np.empty((SYMBOLS ** (ORDER + 1), len(languages)), dtype=np.float32)
     for place, name in enumerate(languages):
         counts = np.zeros(len(bits), dtype=np.int32)
-        counts[contexts[names == name]] = n[names == name]
+        if name in names:
+            own = which == names.index(name)
+            counts[contexts[own]] = n[own]
         bits[:, place] = code_lengths(counts)
     return LanguageModel(languages, symbol, bits)
 
