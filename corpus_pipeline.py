@@ -24,9 +24,12 @@ from salesstar.session import new_output_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those that no learned language codes better than chance."""
     model = language_id.train(docs)
-    found = language_id.identify(docs, model)
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED)
-                       & (F.col("bits_per_byte") < log2(language_id.SYMBOLS))).select(*docs.columns)
+    # Renamed on the way, so that no column of the documents clashes with those of the prediction.
+    names = {c: c if c == "text" else f"document_{c}" for c in docs.columns}
+    found = language_id.identify(docs.withColumnsRenamed(names), model)
+    return (found.where((F.col("lang_pred") != language_id.UNDETERMINED)
+                        & (F.col("bits_per_byte") < log2(language_id.SYMBOLS)))
+            .select(*[F.col(name).alias(c) for c, name in names.items()]))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -98,15 +98,17 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     words.  Documents that the mix leaves out are gone.  ``n_chars``, if there is
     such a column, is the length of the text given.
     """
-    taken = mix_sources(documents, **options).where("taken > 0").select(F.col("doc_id").alias("of"), "size", "taken")
-    copies = (documents.join(taken.dropDuplicates(["of"]), F.col("doc_id").eqNullSafe(F.col("of")))
+    taken = (mix_sources(documents, **options).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("of"), "size").agg(F.max("taken").alias("taken")))
+    text = F.col("document.text")
+    copies = (documents.select(F.struct("*").alias("document"))
+              .join(taken, F.col("document.doc_id").eqNullSafe(F.col("of")) & (word_count(text) == F.col("size")))
               .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
               .withColumn("part", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))))
     # A piece is a word with the white space after it; leading white space is a piece of its own.
-    words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), F.lit(1)).otherwise(F.lit(0))
-    cut = F.when(F.col("part") == F.col("size"), F.col("text")).otherwise(
+    words = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), F.lit(1)).otherwise(F.lit(0))
+    cut = F.when(F.col("part") == F.col("size"), text).otherwise(
         F.array_join(F.slice(words, F.lit(1), (F.col("part") + lead).cast("int")), ""))
-    columns = [cut.alias(c) if c == "text" else F.length(cut).cast("long").alias(c) if c == "n_chars" else F.col(c)
-               for c in documents.columns]
-    return copies.select(*columns)
+    given = {"text": cut, "n_chars": F.length(cut).cast("long")}
+    return copies.select(*[given.get(c, F.col("document")[c]).alias(c) for c in documents.columns])

@@ -138,26 +138,27 @@ def random_strings(strings: DataFrame) -> DataFrame:
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``base`` and ``spans``, arrays of ``(start, kind, end)``.
+    """One row per document: ``doc_id``, ``text_hash``, ``base`` and ``spans``, arrays of ``(start, kind, end)``.
 
     ``kind`` is a place in :data:`KINDS`; ``base`` holds the pattern matches and
     ``spans`` also the random strings that overlap none of them, both by start,
-    then kind.  A NULL text is empty and has no spans.  Ids must be distinct.
-    Extra columns are ignored; an empty table gives an empty result.
+    then kind.  A NULL text is empty and has no spans.  Ids may be NULL or repeat:
+    a row is known by its id and the hash of its text.  Extra columns are
+    ignored; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     others = F.when(text.rlike(ENCODED), F.transform(
         F.arrays_zip(_spans(text, ENCODED, "random").alias("span"), F.regexp_extract_all(text, F.lit(ENCODED), F.lit(0)).alias("value")),
         lambda x: F.struct(x["span"]["start"].alias("start"), x["span"]["kind"].alias("kind"), x["span"]["end"].alias("end"),
                            x["value"].alias("value"))))
-    scanned = checkpointed(documents.select("doc_id", base_spans(text).alias("base"), others.alias("others")))
-    strings = (scanned.where("size(others) > 0").select("doc_id", "base", F.explode("others").alias("x"))
+    scanned = checkpointed(documents.select("doc_id", F.xxhash64(text).alias("text_hash"), base_spans(text).alias("base"), others.alias("others")))
+    strings = (scanned.where("size(others) > 0").select("doc_id", "text_hash", "base", F.explode("others").alias("x"))
                .where(~F.exists("base", lambda b: (b["start"] < F.col("x.end")) & (b["end"] > F.col("x.start"))))
-               .select("doc_id", "x.start", "x.kind", "x.end", "x.value"))
-    added = (random_strings(strings).groupBy(F.col("doc_id").alias("of"))
-             .agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
-    return (scanned.join(added, F.col("doc_id").eqNullSafe(F.col("of")), "left")
-            .select("doc_id", "base", F.when(F.col("added").isNull(), F.col("base"))
+               .select("doc_id", "text_hash", "x.start", "x.kind", "x.end", "x.value"))
+    added = (random_strings(strings).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"))
+             .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added")))
+    return (scanned.join(added, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")), "left")
+            .select("doc_id", "text_hash", "base", F.when(F.col("added").isNull(), F.col("base"))
                     .otherwise(F.array_sort(F.concat("base", "added"))).alias("spans")))
 
 
@@ -166,17 +167,20 @@ def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     ``n_chars``, if there is such a column, is the length of the new text.
     """
-    found = scan_secrets(documents).where("size(spans) > 0").select(F.col("doc_id").alias("of"), "spans")
-    joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    found = (scan_secrets(documents).where("size(spans) > 0")
+             .groupBy(F.col("doc_id").alias("of"), "text_hash").agg(F.first("spans").alias("spans")))
+    text = F.col("document.text")
+    joined = documents.select(F.struct("*").alias("document")).join(
+        found, F.col("document.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_hash")), "left")
     # Overlapping spans leave one mark: text is copied only from beyond the furthest end so far.
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
     cut = F.aggregate("spans", state, lambda s, x: F.struct(
         F.greatest(s["at"], x["end"]).alias("at"),
-        F.when(x["start"] >= s["at"], F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, x["start"] - s["at"]), F.lit(mark)))
+        F.when(x["start"] >= s["at"], F.concat(s["done"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mark)))
         .otherwise(s["done"]).alias("done")))
-    tail = F.concat(cut["done"], F.substring(F.col("text"), cut["at"] + 1, F.length("text")))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(tail)
-    return (joined.withColumn("clean", text)
-            .select(*[F.col("clean").alias(c) if c == "text"
-                      else F.when(F.col("spans").isNull(), F.col(c)).otherwise(F.length("clean")).cast("long").alias(c)
-                      if c == "n_chars" else F.col(c) for c in documents.columns]))
+    tail = F.concat(cut["done"], F.substring(text, cut["at"] + 1, F.length(text)))
+    clean = {"text": F.when(F.col("spans").isNull(), text).otherwise(F.col("clean")),
+             "n_chars": F.when(F.col("spans").isNull(), F.col("document")["n_chars"]).otherwise(F.length("clean")).cast("long")
+             if "n_chars" in documents.columns else None}
+    return (joined.withColumn("clean", F.when(F.col("spans").isNotNull(), tail))
+            .select(*[clean.get(c, F.col("document")[c]).alias(c) for c in documents.columns]))

@@ -16,3 +16,25 @@ def test_stages_keep_clean_documents(spark, data_root, scratch):
     assert counts[1] <= counts[0] and counts[2] == counts[1]
     packed = {r.doc_id for r in seen["sequence packing"].select("doc_id").distinct().collect()}
     assert packed == {r.doc_id for r in seen["source mixing"].select("doc_id").distinct().collect()}
+
+
+def test_stages_survive_odd_rows_and_clashing_columns(spark, data_root):
+    # Texts and credentials are made up for this test.
+    prose = "The harbour was quiet and the boats came home before the rain began to fall on the town"
+    secret = "write down password: hunter2hunter2 before the meeting starts and then forget about it"
+    names = ["size", "taken", "spans", "clean", "of", "copy", "part", "label", "kept", "document", "lang_pred", "has_letter",
+             "text_hash", "score", "tokens"]
+    rows = [(1, prose, "web", "en"), (1, prose, "web", "en"), (None, secret, None, "en"), (None, prose + " again", "web", None),
+            (2, None, "web", "en"), (3, "", None, None), (4, prose.replace(" ", "  ") * 400, "book", "en")]
+    docs = spark.createDataFrame([(*r, len(r[1] or ""), *names) for r in rows],
+                                 "doc_id long, text string, source string, lang string, n_chars long, "
+                                 + ", ".join(f"{n} string" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, data_root)
+        assert found.columns == docs.columns
+        assert {tuple(r[n] for n in names) for r in found.collect()} == {tuple(names)}, name
+        assert stage(spark, docs.limit(0), data_root).count() == 0
+    redacted = {(r.doc_id, r.text) for r in corpus_pipeline.redact_secrets(spark, docs, data_root).collect()}
+    assert redacted == {(i, t if t != secret else "write down [secret] before the meeting starts and then forget about it")
+                        for i, t, _, _ in rows}
+    assert corpus_pipeline.pack_sequences(spark, docs, data_root).count() > len(rows)
