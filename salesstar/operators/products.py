@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesstar.functions.dates import month_start
 from salesstar.functions.money import percent_of
 from salesstar.operators.ordering import global_running_total
+from salesstar.session import checkpointed
 from salesstar.sources.schemas import TOTAL
 
 
@@ -145,3 +146,21 @@ def subcategory_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     whole = F.sum("total_sales").over(Window.partitionBy("category")).cast(TOTAL)
     return (totals.withColumn("_category", whole)
             .select("category", "sub_category", "total_sales", percent_of("total_sales", "_category").alias("category_share_pct")))
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Per pair of products: the orders that hold both, and how far beyond chance (``lift``).
+
+    Each order's distinct products are stored first, so repeated lines add
+    nothing and the pairs, the orders per product and the number of orders all
+    read that table.
+    """
+    held = checkpointed(sales.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+                        .select("order_id", "product_id").distinct())
+    orders = held.select("order_id").distinct().count()
+    pairs = (held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count")))
+    popular = held.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    lift = F.col("order_count") * F.lit(float(orders)) / (F.col("n_a") * F.col("n_b"))
+    return (pairs.join(popular.toDF("product_a", "n_a"), "product_a").join(popular.toDF("product_b", "n_b"), "product_b")
+            .select("product_a", "product_b", "order_count", lift.alias("lift")))

@@ -102,6 +102,25 @@ def drop_incomplete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> Da
     return df.dropna(how="any", subset=list(cols) if cols else None)
 
 
+def consolidate_regions(customers: DataFrame) -> DataFrame:
+    """Customers with one region per state: the one that most of the state's customers hold.
+
+    Regions are title-cased and stripped first; blank ones count as missing.
+    A tie goes to the region with the most customers overall, then to the
+    first by code point.  Customers without a state, or in a state without any
+    region, keep their own.
+    """
+    repaired = F.trim(title_case("region"))
+    cleaned = customers.withColumn("region", F.when(repaired != "", repaired))
+    held = cleaned.where(F.col("region").isNotNull()).groupBy("state", "region").agg(F.count(F.lit(1)).alias("n"))
+    overall = F.sum("n").over(Window.partitionBy("region"))
+    by_state = (held.withColumn("overall", overall).where(F.col("state").isNotNull()).groupBy("state")
+                .agg(F.min(F.struct(-F.col("n"), -F.col("overall"), "region")).alias("_first"))
+                .select("state", F.col("_first.region").alias("_region")))
+    return (cleaned.join(by_state, "state", "left").withColumn("region", F.coalesce("_region", "region"))
+            .select(*customers.columns))
+
+
 def region_case_variants(customers: DataFrame) -> DataFrame:
     """Spellings that differ from another spelling only by letter case, with customer counts.
 
@@ -165,12 +184,6 @@ def quarantine_order_lines(sales: DataFrame, products: DataFrame, customers: Dat
     return flagged.select(*sales.columns, reason.alias("reason"))
 
 
-def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines fit for reporting (without ``reason``) and quarantined lines (with it)."""
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    return clean, tagged.where(F.col("reason").isNotNull())
-
-
 def deduplicate_order_lines(sales: DataFrame) -> DataFrame:
     """One row per complete (order_id, product_id): the latest delivered version.
 

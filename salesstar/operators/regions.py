@@ -128,3 +128,32 @@ def location_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return (cities.rollup(*places)
             .agg(levels.alias("level"), F.sum("_sum").cast(TOTAL).alias("total_sales"), F.sum("_n").alias("customer_count"))
             .where("customer_count is not null").select("level", *places, "total_sales", "customer_count"))
+
+
+def regional_sales_as_ordered(sales: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Net sales and lines by the region that each customer belonged to on the day of the order.
+
+    That is the region of the customer's last change up to and including the
+    day, or of the master row before any change.  Lines and changes are reduced
+    to one row per customer and day, so a customer's timeline holds at most
+    two rows a day, however many lines or changes there are.  Regions are
+    title-cased.
+    """
+    bought = (sales.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+              .groupBy("customer_id", F.col("order_date").alias("day"))
+              .agg(F.sum("sales").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_change", F.lit(None).cast("struct<changed_at:timestamp_ntz,update_id:bigint,region:string>")))
+    changed = (updates.where(F.col("changed_at").isNotNull() & F.col("customer_id").isNotNull())
+               .groupBy("customer_id", F.col("changed_at").cast("date").alias("day"))
+               .agg(F.max(F.struct("changed_at", "update_id", "region")).alias("_change")))
+    timeline = bought.unionByName(changed, allowMissingColumns=True)
+    # A day's changes come before its lines; a change to a missing region still counts as the last one.
+    so_far = Window.partitionBy("customer_id").orderBy("day", F.col("_n").isNotNull())
+    valid = (timeline.withColumn("_valid", F.last("_change", ignorenulls=True).over(so_far)).where(F.col("_n").isNotNull())
+             .groupBy("customer_id", F.col("_valid").isNotNull().alias("_known"), F.col("_valid.region").alias("_region"))
+             .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")))
+    master = customers.select("customer_id", F.col("region").alias("_master"))
+    first = valid.where(~F.col("_known")).join(master, "customer_id").select(F.col("_master").alias("region"), "_sum", "_n")
+    return (valid.where("_known").select(F.col("_region").alias("region"), "_sum", "_n").unionByName(first)
+            .groupBy(title_case("region").alias("region"))
+            .agg(F.sum("_sum").cast(TOTAL).alias("total_regional_sales"), F.sum("_n").alias("line_count")))

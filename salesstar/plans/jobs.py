@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesstar.operators import (approx, changes, clusters, constraints, customers, dashboard,
                                  products, quality, regions, trends)
-from salesstar.plans import ingest, load, storage, suite
+from salesstar.plans import cleaning, ingest, load, storage, suite
 from salesstar.session import new_output_path
 from salesstar.sources import tables
 from salesstar.sources import uploads as upload_rules
@@ -91,6 +91,11 @@ def standardize_region_case(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.write_version(_repaired_customers(spark, base_dir), "customers_repaired")
 
 
+def consolidate_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Give all customers of a state the region that most of them hold; write the repaired customers."""
+    return storage.write_version(quality.consolidate_regions(tables.customers(spark, base_dir)), "customers_consolidated")
+
+
 def dimension_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per column of the customer and product tables."""
     return quality.dimension_null_profile(tables.customers(spark, base_dir),
@@ -117,13 +122,8 @@ def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag every line with its first broken rule; write clean and quarantined lines apart."""
     tagged = quality.quarantine_order_lines(_fact(spark, base_dir), tables.products(spark, base_dir),
                                             tables.customers(spark, base_dir))
-    root = new_output_path(spark, "quarantine_order_lines")
-    clean, held = quality.split_quarantine(tagged)
-    storage.write_parquet(clean, f"{root}/clean")
-    storage.write_parquet(held, f"{root}/quarantine")
-    back_clean = storage.read_back(spark, f"{root}/clean", clean.schema)
-    back_held = storage.read_back(spark, f"{root}/quarantine", held.schema)
-    return back_clean.withColumn("reason", F.lit(None).cast("string")).unionByName(back_held)
+    clean, held = cleaning.write_judged(tagged, new_output_path(spark, "quarantine_order_lines"))
+    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held)
 
 
 # --- product reports ----------------------------------------------------------
@@ -158,6 +158,11 @@ def category_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.category_monthly_sales(_fact(spark, base_dir), tables.products(spark, base_dir))
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought in the same order, with the orders that hold both and their lift."""
+    return products.products_bought_together(_fact(spark, base_dir))
+
+
 # --- regional reports -------------------------------------------------------------
 
 def regional_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,6 +210,12 @@ def region_spelling_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return regions.region_spelling_map(tables.customers(spark, base_dir), _fact(spark, base_dir))
 
 
+def regional_sales_as_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales by the region that customers belonged to when they ordered."""
+    return regions.regional_sales_as_ordered(_fact(spark, base_dir), tables.customers(spark, base_dir),
+                                             tables.customer_updates(spark, base_dir))
+
+
 # --- dashboard -------------------------------------------------------------------
 
 def executive_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,6 +225,12 @@ def executive_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.write_version(board, "executive_dashboard")
 
 
+def period_sales_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last quarter of 2024 by category and region beside the same quarter a year earlier, from the fact stored by month."""
+    return dashboard.period_sales_comparison(storage.layout_by_date(_fact(spark, base_dir)), tables.products(spark, base_dir),
+                                             _repaired_customers(spark, base_dir))
+
+
 def returns_rate_by_category_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gross sales, returns, net sales and return share per (category, region)."""
     return dashboard.returns_rate_by_category_region(_fact(spark, base_dir), tables.products(spark, base_dir),
@@ -332,6 +349,12 @@ def load_star_checked(spark: SparkSession, base_dir: str) -> DataFrame:
                                   new_output_path(spark, "star"))
 
 
+def load_star_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type the uploaded text lines, check the star and write it only if every check passes."""
+    return load.load_star_from_text(spark, tables.customers(spark, base_dir), tables.products(spark, base_dir),
+                                    tables.line_uploads(spark, base_dir), new_output_path(spark, "star"))
+
+
 def deduplicate_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the latest delivered version of each (order, product); write the cleaned fact."""
     return storage.write_version(quality.deduplicate_order_lines(_fact(spark, base_dir)),
@@ -358,6 +381,13 @@ def upload_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return upload_rules.upload_file_audit(tables.line_uploads(spark, base_dir))
 
 
+def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the star up to date from uploads and customer changes, clean it and publish the dashboard."""
+    star = tables.read_star(spark, base_dir)
+    return cleaning.refresh_from_deliveries(star.sales, tables.line_uploads(spark, base_dir), star.products, star.customers,
+                                            tables.customer_updates(spark, base_dir), new_output_path(spark, "refresh"))
+
+
 # --- estimates -------------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -400,3 +430,8 @@ def monthly_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repair regions, then write every business report in one run; lists what was written."""
     return suite.report_suite(spark, base_dir)
+
+
+def cleaned_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the lines and repair regions, then write every business report; lists what was written."""
+    return suite.cleaned_report_suite(spark, base_dir)

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from salesstar.operators.constraints import (
     ORDER_LINE_KEY, key_violation_rows, length_violations, unmatched_row_count)
-from salesstar.sources.schemas import TEXT_LIMITS
+from salesstar.session import checkpointed
+from salesstar.sources.schemas import ORDER_LINES, TEXT_LIMITS
+from salesstar.sources.uploads import FIELDS, distinct_lines, typed_amount, typed_date, typed_table
 
 CHECK_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
@@ -52,7 +54,8 @@ def star_checks(customers: DataFrame, products: DataFrame, sales: DataFrame,
 
 
 def load_star_checked(spark: SparkSession, customers: DataFrame, products: DataFrame,
-                      sales: DataFrame, target_dir: str, database: str | None = None) -> DataFrame:
+                      sales: DataFrame, target_dir: str, database: str | None = None,
+                      more_checks: DataFrame | None = None) -> DataFrame:
     """Write ``customers``, ``products`` and ``sales`` under ``target_dir`` only if every check passes.
 
     Runs all checks first (one small result, at most a row per check, comes
@@ -60,9 +63,12 @@ def load_star_checked(spark: SparkSession, customers: DataFrame, products: DataF
     tables are written, otherwise the target is left untouched.  With
     ``database`` the tables are also registered in the session catalog as
     ``<database>.customers`` and so on, the database located under
-    ``target_dir``.
+    ``target_dir``.  ``more_checks`` are counted with the others.
     """
-    failed = [r for r in star_checks(customers, products, sales).collect() if r.violation_count > 0]
+    checks = star_checks(customers, products, sales)
+    if more_checks is not None:
+        checks = checks.unionByName(more_checks)
+    failed = [r for r in checks.collect() if r.violation_count > 0]
     if not failed:
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{target_dir}/_database'")
@@ -73,3 +79,21 @@ def load_star_checked(spark: SparkSession, customers: DataFrame, products: DataF
             else:
                 writer.save()
     return spark.createDataFrame([tuple(r) for r in failed], CHECK_SCHEMA)
+
+
+def load_star_from_text(spark: SparkSession, customers: DataFrame, products: DataFrame, lines: DataFrame,
+                        target_dir: str) -> DataFrame:
+    """Type delivered text lines, run every check and write the star only if none fails.
+
+    ``type_order_date`` and ``type_sales`` count the lines whose date or amount
+    is given but does not fit its type.  Such a value is NULL in the other
+    checks, which still judge the line.
+    """
+    text = checkpointed(distinct_lines(lines).select(*[F.nullif(F.trim(F.col(f)), F.lit("")).alias(f) for f in FIELDS]))
+    day, amount = F.col("order_date"), F.col("sales")
+    misfits = text.agg(F.count_if(day.isNotNull() & typed_date(day).isNull()).alias("type_order_date"),
+                       F.count_if(amount.isNotNull() & typed_amount(amount).isNull()).alias("type_sales"))
+    checks = (misfits.unpivot([], ["type_order_date", "type_sales"], "check_name", "violation_count")
+              .select("check_name", F.lit("order_lines").alias("table_name"), "violation_count"))
+    typed = typed_table(text, T.StructType([f for f in ORDER_LINES.fields if f.name in FIELDS]))
+    return load_star_checked(spark, customers, products, typed, target_dir, more_checks=checks)

@@ -121,6 +121,11 @@ def type_violations(lines: DataFrame) -> DataFrame:
         .select("column_name", F.col("violation_count").cast("bigint"))
 
 
+def file_date(file_name: str) -> Column:
+    """The date written in an upload's file name."""
+    return F.try_to_date(F.regexp_extract(file_name, r"uploads/([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
+
+
 def upload_file_audit(lines: DataFrame) -> DataFrame:
     """Per uploaded file: deliveries, distinct lines, loaded and quarantined lines, file date.
 
@@ -138,8 +143,7 @@ def upload_file_audit(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("_loaded")).alias("loaded_lines"),
         F.count_if(~F.col("_loaded")).alias("quarantined_lines"),
     ).select("file_name",
-             F.try_to_date(F.regexp_extract("file_name", r"uploads/([0-9]{4}-[0-9]{2}-[0-9]{2})", 1),
-                           "yyyy-MM-dd").alias("file_date"),
+             file_date("file_name").alias("file_date"),
              "deliveries", "line_count", "loaded_lines", "quarantined_lines")
 
 

@@ -19,12 +19,11 @@ def rows(df):
 
 def test_suite_reports_equal_direct_reports(spark, data_root, scratch):
     base = f"{data_root}/odd"
-    listing = {r.report: r for r in suite.report_suite(spark, base, f"{scratch}/suite").collect()}
+    listing = {r.report_name: r for r in suite.report_suite(spark, base, f"{scratch}/suite").collect()}
     for name in ("top_products", "regional_sales", "executive_dashboard", "region_monthly_share", "mom_growth",
-                 "trend_report", "customer_tier_counts", "customer_segmentation_report", "product_concentration",
-                 "customer_order_gaps"):
+                 "trend_report", "customer_tier_counts", "customer_segmentation_report", "product_concentration"):
         direct = getattr(jobs, name)(spark, base)
-        written = spark.read.parquet(listing[name].path)
+        written = spark.read.parquet(f"{scratch}/suite/{name}")
         assert written.columns == direct.columns
         assert listing[name].row_count == written.count()
         problem = diff(rows(written), rows(direct))
