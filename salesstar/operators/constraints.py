@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.operators.joins import checked_broadcast, unmatched_keys
+from salesstar.operators.joins import stored_keys, unmatched_keys
 from salesstar.sources.schemas import FACT_COLUMNS
 
 ORDER_LINE_KEY = ("order_id", "product_id")
@@ -56,10 +56,10 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, keep_null: bool) -> D
 
     A NULL key never matches; ``keep_null`` decides whether such rows are
     reported.  The unmatched keys are found over distinct keys, stored, and
-    joined back to the child -- broadcast when their count proves them small --
+    joined back to the child -- broadcast if Spark finds them small enough --
     so the child's rows are not shuffled against the whole parent.
     """
-    missing = checked_broadcast(unmatched_keys(child, parent, key))
+    missing = stored_keys(unmatched_keys(child, parent, key))
     found = child.join(missing, key, "left_semi")
     return found.unionByName(child.where(F.col(key).isNull())) if keep_null else found
 

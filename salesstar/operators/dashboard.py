@@ -16,7 +16,7 @@ from salesstar.functions.money import percent_of, ratio
 from salesstar.sources.schemas import TOTAL
 
 
-def _cells(sales: DataFrame, products: DataFrame, customers: DataFrame, **sums: Column) -> DataFrame:
+def line_sums(sales: DataFrame, products: DataFrame, customers: DataFrame, **sums: Column) -> DataFrame:
     """The named per-line values summed by (category, region) over lines matching both dimensions."""
     per_customer = (sales.where(F.col("customer_id").isNotNull())
                     .join(products.select("product_id", "category"), "product_id", "inner")
@@ -27,13 +27,13 @@ def _cells(sales: DataFrame, products: DataFrame, customers: DataFrame, **sums:
 
 def executive_dashboard(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Net sales by (category, region) over lines matching both dimensions; no subtotals."""
-    return (_cells(sales, products, customers, total=F.col("sales"))
+    return (line_sums(sales, products, customers, total=F.col("sales"))
             .select("category", "region", F.col("total").cast(TOTAL).alias("total_sales")))
 
 
 def sales_and_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The executive dashboard with the number of lines behind each total."""
-    return (_cells(sales, products, customers, total=F.col("sales"), lines=F.lit(1))
+    return (line_sums(sales, products, customers, total=F.col("sales"), lines=F.lit(1))
             .select("category", "region", F.col("total").cast(TOTAL).alias("total_sales"),
                     F.col("lines").cast("bigint").alias("line_count")))
 
@@ -55,7 +55,7 @@ def period_sales_comparison(dated_sales: DataFrame, products: DataFrame, custome
     within = {name: F.col("order_date").between(*ends) for name, ends in periods.items()}
     months = [F.col("sales_month").between(first.replace(day=1), last) for first, last in periods.values()]
     lines = dated_sales.where((months[0] | months[1]) & (within["period_sales"] | within["prior_year_sales"]))
-    cells = _cells(lines, products, customers, **{name: F.when(inside, F.col("sales")) for name, inside in within.items()})
+    cells = line_sums(lines, products, customers, **{name: F.when(inside, F.col("sales")) for name, inside in within.items()})
     growth = ratio(F.col("period_sales") - F.col("prior_year_sales"), F.col("prior_year_sales"))
     return cells.select("category", "region", *[F.col(name).cast(TOTAL).alias(name) for name in periods],
                         growth.alias("growth_rate"))
@@ -63,7 +63,7 @@ def period_sales_comparison(dated_sales: DataFrame, products: DataFrame, custome
 
 def returns_by_category_region(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Count and total of return lines (sales below 0) by (category, region)."""
-    return (_cells(sales.where(F.col("sales") < 0), products, customers, total=F.col("sales"), lines=F.lit(1))
+    return (line_sums(sales.where(F.col("sales") < 0), products, customers, total=F.col("sales"), lines=F.lit(1))
             .select("category", "region", F.col("lines").cast("bigint").alias("return_count"),
                     F.col("total").cast(TOTAL).alias("return_value")))
 
@@ -77,7 +77,7 @@ def returns_rate_by_category_region(sales: DataFrame, products: DataFrame, custo
     zero; NULL without gross sales.
     """
     amount = F.col("sales")
-    cells = (_cells(sales, products, customers, gross=F.when(amount > 0, amount), returns=F.when(amount < 0, amount), net=amount)
+    cells = (line_sums(sales, products, customers, gross=F.when(amount > 0, amount), returns=F.when(amount < 0, amount), net=amount)
              .select("category", "region", F.coalesce("gross", F.lit(0)).cast(TOTAL).alias("gross_sales"),
                      F.coalesce("returns", F.lit(0)).cast(TOTAL).alias("returns_value"),
                      F.col("net").cast(TOTAL).alias("net_sales")))

@@ -1,9 +1,7 @@
-"""Join helpers with an explicit size check.
+"""Join helpers: unmatched keys, stored so that Spark knows their size.
 
-A side is broadcast only when its row count, measured on the stored side, is
-under a bound; beyond it the join stays a shuffle join.  The side is
-checkpointed first (to the shared checkpoint folder), so the count and the join
-read the same stored rows and the side is computed once.
+No side carries a broadcast hint.  A stored key set has a file size that Spark
+checks against its broadcast limit; beyond it the join shuffles.
 """
 
 from __future__ import annotations
@@ -11,16 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.session import checkpointed
+from salesstar.plans.storage import write_version
 
-# Largest number of rows a key set may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` stored, marked for broadcast when it has at most ``max_rows`` rows."""
-    stored = checkpointed(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def stored_keys(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, its size known to the optimizer."""
+    return write_version(df, "keys")
 
 
 def unmatched_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

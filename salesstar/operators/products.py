@@ -70,7 +70,7 @@ def product_revenue_pareto(sales: DataFrame, products: DataFrame) -> DataFrame:
     groups = product_group_totals(sales, products)
     ranked = global_running_total(groups, _best_first("total_revenue"), "total_revenue",
                                   position="position", running="_running")
-    grand = groups.agg(F.sum("total_revenue").cast(TOTAL)).scalar()
+    grand = ranked.agg(F.sum("total_revenue").cast(TOTAL)).scalar()
     return (ranked.withColumn("_grand", grand)
             .select("product_name", "category", "total_revenue", "position",
                     percent_of("_running", "_grand").alias("cumulative_share_pct"))

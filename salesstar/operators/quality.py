@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesstar.functions.text import title_case
 from salesstar.operators.constraints import ORDER_LINE_KEY, orphans
-from salesstar.operators.joins import checked_broadcast, unmatched_keys
+from salesstar.operators.joins import stored_keys, unmatched_keys
 from salesstar.sources.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 
 
@@ -141,14 +141,15 @@ def join_row_audit(sales: DataFrame, products: DataFrame, customers: DataFrame)
     """One row: lines kept after each inner join of the dashboard, and its group count.
 
     ``fact_rows``, ``after_product_join``, ``after_customer_join`` and
-    ``output_groups``.  Lines are first counted per (product, customer), so the
-    joins see one row per pair rather than one per line, and hot ids cost
-    nothing extra.  Dimension keys are assumed unique, as declared.
+    ``output_groups``.  Lines take their category first and are then counted per
+    (category, customer), so the customer join sees a few rows per customer.
+    Dimension keys are assumed unique, as declared.
     """
-    pairs = sales.groupBy("product_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
     prod = products.select("product_id", "category", F.lit(True).alias("_p"))
     cust = customers.select("customer_id", "region", F.lit(True).alias("_c"))
-    joined = pairs.join(prod, "product_id", "left").join(cust, "customer_id", "left")
+    per_customer = (sales.select("product_id", "customer_id").join(prod, "product_id", "left")
+                    .groupBy("category", "_p", "customer_id").agg(F.count(F.lit(1)).alias("n")))
+    joined = per_customer.join(cust, "customer_id", "left")
     both = F.col("_p").isNotNull() & F.col("_c").isNotNull()
     return joined.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("fact_rows"),
@@ -168,12 +169,12 @@ def quarantine_order_lines(sales: DataFrame, products: DataFrame, customers: Dat
     """Every line with ``reason``: the first rule it breaks, NULL when fit for reporting.
 
     Matching is exact.  Unknown ids are found over distinct ids and joined
-    back as flags (broadcast when their count proves them small), so lines
+    back as flags (broadcast if Spark finds them small enough), so lines
     are never shuffled against a whole dimension and a repeated dimension key
     never multiplies a line.
     """
-    bad_p = checked_broadcast(unmatched_keys(sales, products, "product_id").withColumn("_p_unknown", F.lit(True)))
-    bad_c = checked_broadcast(unmatched_keys(sales, customers, "customer_id").withColumn("_c_unknown", F.lit(True)))
+    bad_p = stored_keys(unmatched_keys(sales, products, "product_id").withColumn("_p_unknown", F.lit(True)))
+    bad_c = stored_keys(unmatched_keys(sales, customers, "customer_id").withColumn("_c_unknown", F.lit(True)))
     flagged = sales.join(bad_p, "product_id", "left").join(bad_c, "customer_id", "left")
     reason = (F.when(F.col("product_id").isNull(), "null_product_id")
               .when(F.col("_p_unknown"), "unknown_product")

@@ -68,11 +68,11 @@ def _committed(spark: SparkSession, state_dir: str) -> DataFrame:
         raise
 
 
-def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: int = 1000,
+def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: int | None = None,
                             max_batches: int | None = None) -> DataFrame:
     """Load upload files in ascending file-name order, each file name exactly once.
 
-    Each batch takes the next ``files_per_batch`` unloaded file names, types
+    Each batch takes the next ``files_per_batch`` unloaded file names (by default all), types
     their distinct lines and writes loaded lines to
     ``fact/batch_id=N/attempt=A`` and quarantined ones to
     ``quarantine/batch_id=N/attempt=A``, and only then commits the batch's
@@ -91,20 +91,17 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
         committed = _committed(spark, state_dir)
         next_id = (committed.agg(F.max("batch_id")).first()[0] or 0) + 1
         pending = delivered.join(committed.select("file_name"), "file_name", "left_anti")
-        # The batch's file list is bounded by files_per_batch, so it may come to the driver.
-        names = [r.file_name for r in pending.orderBy("file_name").limit(files_per_batch).collect()]
-        if not names:
+        names = checkpointed(pending if files_per_batch is None else pending.orderBy("file_name").limit(files_per_batch))
+        if names.isEmpty():
             break
-        # The name range lets Parquet skip row groups of other files before the exact list applies.
-        in_batch = F.col("file_name").between(names[0], names[-1]) & F.col("file_name").isin(names)
-        batch = checkpointed(distinct_lines(lines.where(in_batch)))
+        batch = checkpointed(distinct_lines(lines.join(names, "file_name", "left_semi")))
         attempt = uuid.uuid4().hex
         part = f"batch_id={next_id}/attempt={attempt}"
         _write_split(type_upload_lines(batch, keep_raw=True), f"{state_dir}/fact/{part}",
                      f"{state_dir}/quarantine/{part}", "errorifexists")
         # The manifest entry is the commit: written last, naming the attempt to read.
-        spark.createDataFrame([(n, attempt) for n in names], "file_name string, attempt string").coalesce(1) \
-            .write.mode("errorifexists").parquet(f"{state_dir}/manifest/batch_id={next_id}")
+        (names.withColumn("attempt", F.lit(attempt)).write.mode("errorifexists")
+         .parquet(f"{state_dir}/manifest/batch_id={next_id}"))
         done += 1
     return loaded_fact(spark, state_dir, lines)
 

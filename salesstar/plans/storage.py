@@ -36,13 +36,24 @@ def write_version(df: DataFrame, name: str, path: str | None = None) -> DataFram
     return read_back(spark, path, df.schema)
 
 
-def _default_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Stored bytes per bucket, and the numbers between which a table gets buckets (Spark allows no more).
+BUCKET_BYTES = 1 << 30
+FEWEST_BUCKETS, MOST_BUCKETS = 8, 100_000
+
+
+def buckets_for(size: int) -> int:
+    """Number of buckets for a table of ``size`` bytes."""
+    return min(MOST_BUCKETS, max(FEWEST_BUCKETS, -(-size // BUCKET_BYTES)))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, from its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def write_bucketed(df: DataFrame, column: str, name: str, buckets: int | None = None,
                    path: str | None = None) -> DataFrame:
-    """Store ``df`` in ``buckets`` buckets by ``column``, sorted within each bucket.
+    """Store ``df`` in ``buckets`` buckets by ``column`` (by default as its size asks), sorted within each bucket.
 
     Later joins and aggregations on ``column`` with an equally bucketed side
     read it without a shuffle.  Every row with one key value (NULL included)
@@ -57,7 +68,7 @@ def write_bucketed(df: DataFrame, column: str, name: str, buckets: int | None =
     session catalog under a unique name and read back from there.
     """
     spark = df.sparkSession
-    buckets = buckets or _default_buckets(spark)
+    buckets = buckets or buckets_for(estimated_bytes(df))
     path = path or new_output_path(spark, name)
     table = f"{name}_{uuid.uuid4().hex[:12]}"
     (df.hint("rebalance", buckets, column).write.format("parquet").option("path", path)

@@ -15,7 +15,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,7 @@ from salesstar.functions.dates import month_close_time, month_start
 from salesstar.functions.money import ratio
 from salesstar.functions.tiers import HIGH_BOUND, MEDIUM_BOUND, value_tier
 from salesstar.operators.changes import RECORD_COLUMNS
+from salesstar.operators.dashboard import line_sums
 from salesstar.operators.quality import standardize_region_case
 from salesstar.session import new_output_path
 from salesstar.sources import schemas, tables
@@ -86,40 +86,26 @@ def start_monthly_sales(lines: DataFrame, out: str, checkpoint: str, trigger: di
 class DashboardMerge:
     """``foreachBatch`` target keeping the dashboard as versions: previous version plus the batch's delta.
 
-    A batch is first summed per (product, customer); only those pairs meet the
-    dimension tables, and the pairs side -- kept in memory for the batch --
-    is broadcast when its row count proves it small.  The delta per (category, region) is added to the
+    A batch is summed like the executive dashboard.  The delta per (category, region) is added to the
     previous version (the latest version below this batch), with the count of
     known amounts kept so an all-NULL cell stays NULL.  Each attempt writes its
     own ``version=N/attempt=A`` folder; a replayed batch recomputes the same
     version from the same previous one.
     """
 
-    def __init__(self, products: DataFrame, customers: DataFrame, out: str, pair_limit: int = 2_000_000):
+    def __init__(self, products: DataFrame, customers: DataFrame, out: str):
         self.products = products.select("product_id", "category")
         self.customers = customers.select("customer_id", "region")
         self.out = out.rstrip("/")
-        self.pair_limit = pair_limit
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pairs = (batch.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
-                 .groupBy("product_id", "customer_id")
-                 .agg(F.sum("sales").alias("_sum"), F.count("sales").alias("_amounts"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            # Kept for this batch only; a lost copy is recomputed from the batch's source files.
-            side = F.broadcast(pairs) if pairs.count() <= self.pair_limit else pairs
-            delta = (self.products.join(side, "product_id", "inner").join(self.customers, "customer_id", "inner")
-                     .groupBy("category", "region")
-                     .agg(F.sum("_sum").alias("_sum"), F.sum("_amounts").alias("_amounts")))
-            previous = dashboard_versions(spark, self.out, before=batch_id, exactly=batch_id - 1)
-            both = previous.unionByName(delta).groupBy("category", "region").agg(
-                F.sum("_sum").cast(TOTAL).alias("_sum"), F.sum("_amounts").cast("bigint").alias("_amounts"))
-            attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-            both.write.mode("errorifexists").parquet(f"{self.out}/version={batch_id}/attempt={attempt}")
-        finally:
-            pairs.unpersist()
+        delta = line_sums(batch, self.products, self.customers, _sum=F.col("sales"), _amounts=F.col("sales").isNotNull().cast("int"))
+        previous = dashboard_versions(spark, self.out, before=batch_id, exactly=batch_id - 1)
+        both = previous.unionByName(delta).groupBy("category", "region").agg(
+            F.sum("_sum").cast(TOTAL).alias("_sum"), F.sum("_amounts").cast("bigint").alias("_amounts"))
+        attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        both.write.mode("errorifexists").parquet(f"{self.out}/version={batch_id}/attempt={attempt}")
 
 
 _DASHBOARD_STORED = T.StructType([T.StructField("category", T.StringType()),

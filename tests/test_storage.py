@@ -172,3 +172,11 @@ def test_command_line_runs_a_job(data_root, scratch):
                           cwd=repo, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert os.path.exists(f"{out}/_SUCCESS")
+
+
+def test_buckets_follow_the_size_of_the_table(spark, data_root):
+    assert storage.buckets_for(5_000_000) == storage.FEWEST_BUCKETS
+    assert storage.buckets_for(10 ** 12) == 932
+    assert storage.buckets_for(10 ** 15) == storage.MOST_BUCKETS
+    lines = tables.order_lines(spark, f"{data_root}/sf0.01")
+    assert 0 < storage.estimated_bytes(lines) < 10 ** 8
