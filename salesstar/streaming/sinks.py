@@ -12,6 +12,8 @@ the latest batch that touched it.
 :func:`compact_changelog` writes the current table as a snapshot up to the
 latest batch, beside the changelog; readers then start from the newest
 snapshot and read only later batches, so reading stays cheap in a long run.
+A snapshot counts only once a one-row mark says that it is complete, so one
+whose write died half-way hides no rows.
 Old batches are skipped by partition pruning, not deleted.
 """
 
@@ -26,6 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# One row per complete snapshot: the last batch it covers and its folder's name.
+MARKS = "upto long, attempt string"
+
+
 class Changelog:
     """A ``foreachBatch`` target writing each micro-batch to ``<path>/batch_id=<N>/attempt=<id>``."""
 
@@ -48,6 +54,14 @@ def snapshot_root(path: str) -> str:
     return f"{path.rstrip('/')}_snapshots"
 
 
+def marks_root(path: str) -> str:
+    return f"{snapshot_root(path)}_complete"
+
+
+def _snapshot_path(path: str, upto: int, attempt: str) -> str:
+    return f"{snapshot_root(path)}/upto={upto}/attempt={attempt}"
+
+
 def _with_columns(schema: T.StructType, *extra: T.StructField) -> T.StructType:
     return T.StructType([*schema.fields, *extra])
 
@@ -57,19 +71,18 @@ def _missing(exc: Exception) -> bool:
 
 
 def _latest_snapshot(spark: SparkSession, path: str, schema: T.StructType):
-    """The newest snapshot's rows with ``batch_id`` set to the batch it covers, or None."""
-    full = _with_columns(schema, T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType()))
+    """The newest complete snapshot's rows with ``batch_id`` set to the batch it covers, and that batch; or two Nones."""
     try:
-        stored = spark.read.schema(full).parquet(snapshot_root(path))
-        newest = stored.select("upto", "attempt").distinct().orderBy(F.desc("upto"), F.desc("attempt")).first()
+        marks = spark.read.schema(MARKS).parquet(marks_root(path))
+        newest = marks.orderBy(F.desc("upto"), F.desc("attempt")).first()
     except Exception as exc:
         if _missing(exc):
             return None, None
         raise
     if newest is None:
         return None, None
-    rows = stored.where((F.col("upto") == newest.upto) & (F.col("attempt") == newest.attempt))
-    return rows.select(*[f.name for f in schema.fields], F.col("upto").alias("batch_id")), newest.upto
+    rows = spark.read.schema(schema).parquet(_snapshot_path(path, newest.upto, newest.attempt))
+    return rows.withColumn("batch_id", F.lit(newest.upto).cast("long")), newest.upto
 
 
 def logged_rows(spark: SparkSession, path: str, schema: T.StructType, after: int | None = None) -> DataFrame:
@@ -118,7 +131,7 @@ def compact_changelog(spark: SparkSession, path: str, schema: T.StructType, keys
         return upto
     current = latest_rows(spark, path, schema, keys)
     attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-    # Written under its own never-used folder, then picked up by readers by its name.
-    current.write.mode("errorifexists").parquet(
-        f"{snapshot_root(path)}/upto={newest}/attempt={attempt}")
+    current.write.mode("errorifexists").parquet(_snapshot_path(path, newest, attempt))
+    # A single row is a single file, which appears whole or not at all.
+    spark.createDataFrame([(newest, attempt)], MARKS).coalesce(1).write.mode("append").parquet(marks_root(path))
     return newest

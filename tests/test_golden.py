@@ -1,13 +1,15 @@
 """Reports on a small hand-built star, with values worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal as D
 
 import star
 from pyspark.sql import functions as F
 
+from salesstar.operators import changes
 from salesstar.operators import customers as cust
 from salesstar.operators import dashboard, products, quality, regions, trends
+from salesstar.sources import schemas
 
 
 def rows(df):
@@ -137,3 +139,49 @@ def test_zero_company_month_gives_null_shares(spark):
     got = rows(regions.region_monthly_share(s, star.customers(spark)))
     assert [r[-1] for r in got] == [None, None]
     assert all(r[3] == D("0.00") for r in got)
+
+
+def test_region_growth_starts_anew_in_each_region(spark):
+    got = regions.region_mom_growth(star.sales(spark), star.customers(spark)).where("region = 'West'")
+    # West: 1000 in January, 100 + 500 in February, a return of 50 in April.
+    assert sorted((r.sales_month.month, r.monthly_sales, r.mom_growth_rate) for r in got.collect()) == [
+        (1, D("1000.00"), None), (2, D("600.00"), -0.4), (4, D("-50.00"), -650 / 600)]
+
+
+def test_order_totals_count_lines_products_and_buyers(spark):
+    # O1 has two products of one buyer, one line delivered twice; O13 has no date; O14 has no amount.
+    got = {r.order_id: tuple(r)[1:] for r in cust.order_totals(star.sales(spark, dirty=True)).collect()}
+    assert got["O1"] == (date(2023, 1, 5), 3, 2, 1, D("1600.00"))
+    assert got["O11"] == (date(2023, 5, 3), 1, 1, 0, D("10.00"))
+    assert got["O13"] == (None, 1, 1, 1, D("10.00"))
+    assert got["O14"] == (date(2023, 5, 5), 1, 1, 1, None)
+    assert len(got) == 14
+
+
+def test_latest_version_of_a_line_wins(spark):
+    early, late = datetime(2023, 1, 1), datetime(2023, 1, 2)
+    day = date(2022, 12, 31)
+    lines = spark.createDataFrame(
+        [("A", day, "C1", "P1", D("9.00"), early), ("A", day, "C1", "P1", D("5.00"), late),  # corrected downwards
+         ("A", day, "C1", "P2", D("1.00"), early), ("A", day, "C1", "P2", D("1.00"), early),  # repeated
+         ("B", day, "C1", "P1", None, late), ("B", day, "C1", "P1", D("2.00"), late),  # a tie: the known amount
+         ("B", day, "C1", None, D("7.00"), late)],  # no product
+        schemas.ORDER_LINES)
+    got = quality.deduplicate_order_lines(lines).select("order_id", "product_id", "sales", "loaded_at")
+    assert sorted(rows(got)) == [("A", "P1", D("5.00"), late), ("A", "P2", D("1.00"), early), ("B", "P1", D("2.00"), late)]
+
+
+def test_latest_change_replaces_the_whole_customer(spark):
+    def change(update_id, customer_id, day, name, region):
+        return {"update_id": update_id, "customer_id": customer_id, "changed_at": datetime(2023, 1, day),
+                "customer_name": name, "region": region}
+
+    updates = spark.createDataFrame(
+        [change(1, "C1", 5, "Ann", None), change(2, "C1", 3, "Old", "East"),  # delivered late
+         change(3, "C3", 1, "Bo", "West"), change(4, "C3", 1, "Bob", "West"),  # same moment: the greater id
+         change(4, "C3", 1, "Bob", "West"), change(5, "C99", 1, "New", "South")], schemas.CUSTOMER_UPDATES)
+    got = {r.customer_id: (r.customer_name, r.region, r.last_update_id)
+           for r in changes.apply_customer_updates(star.customers(spark), updates).collect()}
+    assert len(got) == 8
+    assert (got["C1"], got["C3"], got["C99"]) == (("Ann", None, 1), ("Bob", "West", 4), ("New", "South", 5))
+    assert got["C2"] == (None, "West", None)

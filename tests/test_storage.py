@@ -1,7 +1,9 @@
 """Written layouts, the checked load and the resumable upload load."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import star
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ def multiset(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def sorted_files(path, column):
+    """Whether every file below ``path`` holds its rows by rising ``column``, NULLs first; and how many files there are."""
+    files = [pq.ParquetFile(f).read(columns=[column]).column(0).to_pylist() for f in Path(path).rglob("*.parquet")]
+    return all(f == sorted(f, key=lambda x: (x is not None, x)) for f in files), len(files)
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -21,6 +29,8 @@ def test_layout_by_product_round_trip_and_no_shuffle(spark, data_root, scratch):
     fact = tables.order_lines(spark, f"{data_root}/odd")
     back = storage.layout_by_product(fact, buckets=4, path=f"{scratch}/by_product")
     assert multiset(back) == multiset(fact)
+    in_order, files = sorted_files(f"{scratch}/by_product", "product_id")
+    assert in_order and files >= 4
     agg = back.groupBy("product_id").agg(F.count(F.lit(1)))
     assert "Exchange" not in plan_of(agg)
 
@@ -29,6 +39,7 @@ def test_layout_by_customer_keeps_null_keys_together(spark, data_root, scratch):
     fact = tables.order_lines(spark, f"{data_root}/odd")
     back = storage.layout_by_customer(fact, buckets=4, path=f"{scratch}/by_customer")
     assert multiset(back) == multiset(fact)
+    assert sorted_files(f"{scratch}/by_customer", "customer_id")[0]
     per_bucket = (back.select("customer_id", F.spark_partition_id().alias("b"))
                   .groupBy("customer_id").agg(F.count_distinct("b").alias("buckets")))
     assert per_bucket.where(F.col("buckets") > 1).count() == 0
@@ -38,6 +49,7 @@ def test_layout_by_date_prunes_months(spark, data_root, scratch):
     fact = tables.order_lines(spark, f"{data_root}/odd")
     back = storage.layout_by_date(fact, path=f"{scratch}/by_date")
     assert back.count() == fact.count()
+    assert sorted_files(f"{scratch}/by_date", "order_date")[0]
     assert back.where(F.col("sales_month").isNull()).count() == fact.where(F.col("order_date").isNull()).count()
     month = back.where(F.col("sales_month") == F.lit("2021-03-01").cast("date"))
     scan = [line for line in plan_of(month).splitlines() if "FileScan" in line][0]

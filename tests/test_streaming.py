@@ -143,6 +143,22 @@ def test_compacted_changelog_reads_the_same(spark, data_root, arrivals, scratch)
     assert not problem, problem
 
 
+def test_half_written_snapshot_hides_no_rows(spark, scratch):
+    from salesstar.streaming.sinks import Changelog, compact_changelog, latest_rows, snapshot_root
+
+    schema = spark.createDataFrame([], "k string, v int").schema
+    log = Changelog(f"{scratch}/log")
+    log(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    assert compact_changelog(spark, log.path, schema, ["k"]) == 0
+    log(spark.createDataFrame([("b", 3), ("c", 4)], schema), 1)
+    # A write that died after one of its files: newer than the complete snapshot, but without b and c.
+    spark.createDataFrame([("a", 1)], schema).write.parquet(f"{snapshot_root(log.path)}/upto=1/attempt=9")
+    current = [("a", 1), ("b", 3), ("c", 4)]
+    assert sorted(map(tuple, latest_rows(spark, log.path, schema, ["k"]).collect())) == current
+    assert compact_changelog(spark, log.path, schema, ["k"]) == 1
+    assert sorted(map(tuple, latest_rows(spark, log.path, schema, ["k"]).collect())) == current
+
+
 def test_customer_tiers_with_rocksdb_state(spark, data_root, arrivals, scratch):
     from salesstar.session import LARGE_DATA_SETTINGS
 
