@@ -8,7 +8,9 @@ above and below the alphabet's middle, and the correlation of neighbours.
 Truly random strings have evenly spread p-values while names, paths and words
 pile up near zero.  Per length class, the share of such non-random strings above
 a p-value is estimated from the upper half, and strings above the lowest p-value
-that keeps this share of false discoveries small are added as secrets.
+that keeps this share of false discoveries small are added as secrets.  A share
+counts as too large only beyond what chance explains, so a lone random string is
+found as well as one of thousands.
 
 Everything is DataFrame expressions.  Positions count code points, ends are
 exclusive.
@@ -31,6 +33,8 @@ LEAST_LENGTH = {"assign": 6, "access": 20, "hex": 24, "random": 20}
 ENCODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_"
 FALSE_SHARE = 0.05
+# Standard deviations by which counts may miss their expectation.
+DEVIATIONS = 3
 BINS = 50
 
 
@@ -132,7 +136,9 @@ def random_strings(strings: DataFrame) -> DataFrame:
     # Random strings above this bin's lower end, judged by the upper half, where hardly any other string lies.
     truly = 2 * upper * (1 - F.col("bin") / BINS)
     found = F.sum("count").over(upward)
-    limits = (bins.withColumn("fine", (found - truly <= FALSE_SHARE * found) & (F.col("bin") > 0))
+    # One more than estimated, as an empty upper half does not prove that no random string is there.
+    chance = DEVIATIONS * F.sqrt(truly + 1)
+    limits = (bins.withColumn("fine", (found - truly <= FALSE_SHARE * found + chance) & (F.col("bin") > 0))
               .where("fine").groupBy("class").agg(F.min("bin").alias("lowest")))
     return tested.join(limits, "class").where("bin >= lowest").select(*strings.columns, "p")
 
