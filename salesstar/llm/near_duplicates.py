@@ -49,9 +49,8 @@ def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.nd
         prefix = hasher.prefix(LOWER[data])
         each = hasher.ranges(prefix, starts, ends)
         hashes = each.copy()
-        for step in range(1, words):
-            hashes[:len(each) - step] = mix(hashes[:len(each) - step] * np.uint64(0x9E3779B97F4A7C15)
-                                            + each[step:]) if step < len(each) else hashes[:0]
+        for step in range(1, min(words, len(each))):
+            hashes[:len(each) - step] = mix(hashes[:len(each) - step] * np.uint64(0x9E3779B97F4A7C15) + each[step:])
         for row in range(end - first):
             lo, hi = int(of[row]), int(of[row + 1])
             if hi - lo >= words:

@@ -68,6 +68,12 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, pivot_rounds):
     assert found == _components(texts)
 
 
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_a_table_with_a_single_short_text(spark, text):
+    found = near.near_duplicates(_frame(spark, {1: text})).collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found] == [(1, 1, 1, True)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near.near_duplicates(_frame(spark, {1: "a"}).limit(0)).collect() == []
 
