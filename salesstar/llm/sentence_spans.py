@@ -5,6 +5,10 @@ over all documents.  A run that occurs more than once is kept where it occurs
 first, by document id and position; sentences covered by any later occurrence
 are removed.  Copied passages go this way wherever they stand, while the text
 around them stays.
+
+Long sentences are cut into pieces that count as sentences.  The words choose the
+cuts, so a passage is cut alike in every sentence that holds it, and copies of 50
+words share a run wherever they begin.
 """
 
 from __future__ import annotations
@@ -19,8 +23,8 @@ from pyspark.sql import functions as F
 from salesstar.llm.bytetext import RangeHasher, mix, text_slices, word_bounds
 
 SPAN_SENTENCES = 3
-# A sentence of more words is cut into pieces of this many, which count as sentences.
-LONGEST_SENTENCE = 16
+# A sentence of more words is cut into pieces of at most this many, which count as sentences.
+LONGEST_PIECE = 8
 # Covered stretches of fewer words stay: short stock phrases aren't copied passages.
 LEAST_WORDS = 20
 ENDS = np.zeros(256, dtype=bool)
@@ -28,32 +32,55 @@ ENDS[[ord(c) for c in ".!?"]] = True
 NEWLINE = 0x0A
 
 
-def sentence_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, first_word, first)``: byte ranges of all words, the words that begin a sentence, and per row its first sentence.
+def piece_starts(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Words at which long sentences are cut, from the hashes of all words and the marks of those that begin a sentence.
 
-    A sentence ends with ``.``, ``!`` or ``?`` before white space, with its line
-    or after ``LONGEST_SENTENCE`` words.  Both lists end with a closing entry.
+    Of any ``LONGEST_PIECE`` successive words after a sentence's first, the one
+    with the least hash begins a piece, the last one of equals.
+    """
+    windows = len(words) - LONGEST_PIECE + 1
+    if windows < 1:
+        return np.zeros(0, dtype=np.int64)
+    least, at = words[:windows].copy(), np.arange(windows)
+    for step in range(1, LONGEST_PIECE):
+        other = words[step:step + windows]
+        lower = other <= least
+        least[lower] = other[lower]
+        at[lower] = np.flatnonzero(lower) + step
+    begun = np.concatenate([[0], np.cumsum(begins)])
+    return at[begun[LONGEST_PIECE:] == begun[:windows]]
+
+
+def sentence_words(data: np.ndarray, offsets: np.ndarray, hasher: RangeHasher) -> tuple[np.ndarray, ...]:
+    """``(starts, ends, words, first_word, whole, first)`` of all words and sentences.
+
+    ``starts`` and ``ends`` are the words' byte ranges, ``words`` their hashes;
+    ``first_word`` has the words that begin a sentence or piece, ``whole`` tells
+    which of them begin a sentence, and ``first`` is the first sentence of each
+    row.  A sentence ends with ``.``, ``!`` or ``?`` before white space or with
+    its line.  The last three end with a closing entry.
     """
     starts, ends, of = word_bounds(data, offsets)
+    words = hasher.ranges(hasher.prefix(data), starts, ends)
     if not len(starts):
-        return starts, ends, np.zeros(1, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64)
+        return starts, ends, words, np.zeros(1, dtype=np.int64), np.ones(1, dtype=bool), np.zeros(len(offsets), dtype=np.int64)
     begins = np.zeros(len(starts), dtype=bool)
     begins[1:] = ENDS[data[ends[:-1] - 1]]
     lines = np.flatnonzero(data == NEWLINE)
     after = np.searchsorted(starts, lines)
     begins[after[after < len(starts)]] = True
     begins[of[:-1][of[:-1] < of[1:]]] = True
-    natural = np.flatnonzero(begins)
-    within = np.arange(len(starts)) - np.repeat(natural, np.diff(np.append(natural, len(starts))))
-    first_word = np.flatnonzero(within % LONGEST_SENTENCE == 0)
-    return starts, ends, np.append(first_word, len(starts)), np.searchsorted(first_word, of)
+    pieces = begins.copy()
+    pieces[piece_starts(words, begins)] = True
+    first_word = np.flatnonzero(pieces)
+    return (starts, ends, words, np.append(first_word, len(starts)), np.append(begins[first_word], True),
+            np.searchsorted(first_word, of))
 
 
-def span_hashes(data: np.ndarray, offsets: np.ndarray, sentences: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def span_hashes(data: np.ndarray, offsets: np.ndarray, sentences: int,
+                hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(row, position, hash)`` of every run of ``sentences`` sentences; white space between words doesn't matter."""
-    starts, ends, first_word, first = sentence_words(data, offsets)
-    hasher = RangeHasher()
-    words = hasher.ranges(hasher.prefix(data), starts, ends)
+    _, _, words, first_word, _, first = sentence_words(data, offsets, hasher)
     # Sum of each word's hash times an odd factor per place in its sentence.
     place = np.arange(len(words)) - np.repeat(first_word[:-1], np.diff(first_word))
     each = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), first_word[:-1])) if len(words) else words
@@ -67,39 +94,42 @@ def span_hashes(data: np.ndarray, offsets: np.ndarray, sentences: int) -> tuple[
     return row[at], at - first[row[at]], hashes[at]
 
 
-def _without(text: bytes, gone: np.ndarray, least_words: int) -> tuple[bytes, int, int]:
-    """The text less its stretches of marked sentences that are long enough, its sentences, and those removed."""
+def _without(text: bytes, gone: np.ndarray, least_words: int, hasher: RangeHasher) -> tuple[bytes, int, int]:
+    """The text less its marked stretches of enough words, its sentences, and those removed at least in part."""
     data = np.frombuffer(text, dtype=np.uint8)
-    starts, ends, first_word, _ = sentence_words(data, np.array([0, len(data)]))
+    starts, _, _, first_word, whole, _ = sentence_words(data, np.array([0, len(data)]), hasher)
     marked = np.zeros(len(first_word) + 1, dtype=np.int8)
     marked[1:-1][gone] = 1
     edges = np.flatnonzero(np.diff(marked))
-    kept, done, removed = [], 0, 0
+    sentence, cut = np.cumsum(whole), np.zeros(len(whole), dtype=bool)
+    kept, done = [], 0
     for lo, hi in zip(edges[::2], edges[1::2], strict=True):
         if first_word[hi] - first_word[lo] >= least_words:
             start = int(starts[first_word[lo]])
             # White space after the stretch goes with it.
             end = int(starts[first_word[hi]]) if first_word[hi] < len(starts) else len(text)
             kept.append(text[done:start])
-            done, removed = end, removed + int(hi - lo)
+            done, cut[lo:hi] = end, True
     kept.append(text[done:])
-    return b"".join(kept), len(first_word) - 1, removed
+    return b"".join(kept), int(sentence[-1]) - 1, len(np.unique(sentence[cut]))
 
 
 def remove_repeated_spans(documents: DataFrame, sentences: int = SPAN_SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, text, n_sentences, n_removed``: every document without the passages that occur earlier.
 
-    A NULL text stays NULL.  A document made up of earlier passages keeps an
-    empty text.  Ids must be distinct and tell which occurrence is first.
-    Other columns are ignored; an empty table gives an empty result.
+    ``n_removed`` counts sentences that lost at least a part.  A NULL text stays
+    NULL.  A document made up of earlier passages keeps an empty text.  Ids must
+    be distinct and tell which occurrence is first.  Other columns are ignored; an
+    empty table gives an empty result.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RangeHasher()
         for batch in batches:
             for first, _, data, offsets in text_slices(batch.column("text")):
-                row, position, hashed = span_hashes(data, offsets, sentences)
+                row, position, hashed = span_hashes(data, offsets, sentences, hasher)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashed.view(np.int64)), batch.column("doc_id").take(pa.array(row + first)),
                      pa.array(position.astype(np.int32))], ["span", "doc_id", "position"])
@@ -112,13 +142,14 @@ def remove_repeated_spans(documents: DataFrame, sentences: int = SPAN_SENTENCES,
              .groupBy("doc_id").agg(F.collect_set("position").alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RangeHasher()
         for batch in batches:
             texts_out, total, removed = [], [], []
             plain = batch.column("text").cast(pa.large_binary())
             for text, found in zip(plain, batch.column("spans"), strict=True):
                 starts = np.array(found.as_py() or [], dtype=np.int64)
                 gone = np.unique((starts[:, None] + np.arange(sentences)).ravel())
-                result = _without(text.as_py(), gone, least_words) if text.is_valid else (None, 0, 0)
+                result = _without(text.as_py(), gone, least_words, hasher) if text.is_valid else (None, 0, 0)
                 texts_out.append(result[0])
                 total.append(result[1])
                 removed.append(result[2])

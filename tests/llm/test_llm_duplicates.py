@@ -131,6 +131,29 @@ def test_repeated_bytes_of_an_empty_table(spark):
     assert remove_repeated_bytes(_frame(spark, {1: "a"}).limit(0)).collect() == []
 
 
+def test_passages_copied_from_within_long_sentences_go(spark):
+    rng = random.Random(7)
+    texts, passages = {}, {}
+    for i in range(0, 120, 2):
+        passage = [f"p{i}x{rng.randrange(10**6)}" for _ in range(50)]
+        for place in rng.sample(range(50), rng.randrange(4)):
+            passage[place] += "."
+        for doc in (i, i + 1):
+            around = [[f"own{doc}x{rng.randrange(10**6)}" for _ in range(rng.randrange(1, 40))] for _ in range(2)]
+            texts[doc], passages[doc] = " ".join(around[0] + passage + around[1]), set(passage)
+    found = {r.doc_id: r.text for r in remove_repeated_spans(_frame(spark, texts)).collect()}
+    for doc, text in texts.items():
+        gone = set(text.split()) - set(found[doc].split())
+        assert gone <= passages[doc] and (len(gone) >= 20 if doc % 2 else not gone), doc
+
+
+def test_phrases_within_sentences_stay(spark):
+    rng = random.Random(8)
+    phrase = " ".join(_words(rng, 12))
+    texts = {i: f"own{i} {phrase} rest{i} of it." for i in range(5)}
+    assert {r.doc_id: r.text for r in remove_repeated_spans(_frame(spark, texts)).collect()} == texts
+
+
 def test_a_copied_passage_stays_only_where_it_occurs_first(spark):
     rng = random.Random(6)
 
