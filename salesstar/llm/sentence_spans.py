@@ -25,7 +25,7 @@ from salesstar.llm.bytetext import RangeHasher, mix, text_slices, word_bounds
 SPAN_SENTENCES = 3
 # A sentence of more words is cut into pieces of at most this many, which count as sentences.
 LONGEST_PIECE = 8
-# Covered stretches of fewer words stay: short stock phrases aren't copied passages.
+# Repeated stretches without a run of whole sentences stay if they have fewer words: they are phrases, not copied passages.
 LEAST_WORDS = 20
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[ord(c) for c in ".!?"]] = True
@@ -94,8 +94,8 @@ def span_hashes(data: np.ndarray, offsets: np.ndarray, sentences: int,
     return row[at], at - first[row[at]], hashes[at]
 
 
-def _without(text: bytes, gone: np.ndarray, least_words: int, hasher: RangeHasher) -> tuple[bytes, int, int]:
-    """The text less its marked stretches of enough words, its sentences, and those removed at least in part."""
+def _without(text: bytes, gone: np.ndarray, sentences: int, least_words: int, hasher: RangeHasher) -> tuple[bytes, int, int]:
+    """The text less its marked stretches of enough whole sentences or words, its sentences, and those removed at least in part."""
     data = np.frombuffer(text, dtype=np.uint8)
     starts, _, _, first_word, whole, _ = sentence_words(data, np.array([0, len(data)]), hasher)
     marked = np.zeros(len(first_word) + 1, dtype=np.int8)
@@ -104,7 +104,7 @@ def _without(text: bytes, gone: np.ndarray, least_words: int, hasher: RangeHashe
     sentence, cut = np.cumsum(whole), np.zeros(len(whole), dtype=bool)
     kept, done = [], 0
     for lo, hi in zip(edges[::2], edges[1::2], strict=True):
-        if first_word[hi] - first_word[lo] >= least_words:
+        if whole[lo:hi + 1].sum() > sentences or first_word[hi] - first_word[lo] >= least_words:
             start = int(starts[first_word[lo]])
             # White space after the stretch goes with it.
             end = int(starts[first_word[hi]]) if first_word[hi] < len(starts) else len(text)
@@ -149,7 +149,7 @@ def remove_repeated_spans(documents: DataFrame, sentences: int = SPAN_SENTENCES,
             for text, found in zip(plain, batch.column("spans"), strict=True):
                 starts = np.array(found.as_py() or [], dtype=np.int64)
                 gone = np.unique((starts[:, None] + np.arange(sentences)).ravel())
-                result = _without(text.as_py(), gone, least_words, hasher) if text.is_valid else (None, 0, 0)
+                result = _without(text.as_py(), gone, sentences, least_words, hasher) if text.is_valid else (None, 0, 0)
                 texts_out.append(result[0])
                 total.append(result[1])
                 removed.append(result[2])

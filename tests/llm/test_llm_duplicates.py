@@ -164,7 +164,8 @@ def test_a_copied_passage_stays_only_where_it_occurs_first(spark):
     texts = {5: f"{own[0]}\n{passage}\n{own[1]}", 7: f"{passage} {own[2]}", 9: own[3], 11: None, 12: "", 13: "Yes. No. Yes.",
              14: "Yes. No. Yes.", 15: passage}
     found = {r.doc_id: r for r in remove_repeated_spans(_frame(spark, texts)).collect()}
-    assert {i: found[i].text for i in (5, 9, 11, 12, 13, 14)} == {i: texts[i] for i in (5, 9, 11, 12, 13, 14)}
+    assert {i: found[i].text for i in (5, 9, 11, 12, 13)} == {i: texts[i] for i in (5, 9, 11, 12, 13)}
+    assert (found[14].text, found[14].n_removed) == ("", 3)
     assert (found[7].text, found[7].n_removed) == (own[2], 6)
     assert found[15].text == ""
     assert remove_repeated_spans(_frame(spark, texts).limit(0)).collect() == []
