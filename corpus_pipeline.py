@@ -8,8 +8,6 @@ executor costs no more than the work of one stage.
 
 from __future__ import annotations
 
-from math import log2
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +20,13 @@ from salesstar.session import new_output_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that no learned language codes better than chance."""
+    """Drop texts without letters and those that no learned language codes in fewer bits than they have."""
     model = language_id.train(docs)
     # Renamed on the way, so that no column of the documents clashes with those of the prediction.
     names = {c: c if c == "text" else f"document_{c}" for c in docs.columns}
     found = language_id.identify(docs.withColumnsRenamed(names), model)
     return (found.where((F.col("lang_pred") != language_id.UNDETERMINED)
-                        & (F.col("bits_per_byte") < log2(language_id.SYMBOLS)))
+                        & (F.col("bits_per_byte") < 8))
             .select(*[F.col(name).alias(c) for c, name in names.items()]))
 
 

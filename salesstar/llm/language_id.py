@@ -30,11 +30,15 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``bits[context and byte, language]`` for contexts of ``ORDER`` symbols."""
+    """``bits[context and byte, language]`` for contexts of ``ORDER`` symbols.
+
+    ``byte_bits`` tells, for each byte of the shared symbol, the bits that single it out; it is 0 for others.
+    """
 
     languages: tuple[str, ...]
     symbol: np.ndarray
     bits: np.ndarray
+    byte_bits: np.ndarray
 
 
 def _contexts(symbols: np.ndarray, offsets: np.ndarray, blank: int) -> np.ndarray:
@@ -100,7 +104,7 @@ def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS)
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageModel((), np.zeros(256, dtype=np.uint8), np.zeros((1, 0), dtype=np.float32))
+        return LanguageModel((), np.zeros(256, dtype=np.uint8), np.zeros((1, 0), dtype=np.float32), np.zeros(256))
     spark = labelled.sparkSession
     shares = F.broadcast(spark.createDataFrame(
         [(k, min(1.0, documents_per_language / n)) for k, n in sizes.items()], "lang string, share double"))
@@ -112,6 +116,10 @@ def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS)
     frequent = np.argsort(-by_byte, kind="stable")[:SYMBOLS - 1]
     symbol = np.full(256, SYMBOLS - 1, dtype=np.uint8)
     symbol[frequent] = np.arange(SYMBOLS - 1)
+    # Half the chance by frequency, half evenly, so that a byte never seen has its price too.
+    rare = symbol == SYMBOLS - 1
+    chance = by_byte / max(1, by_byte[rare].sum()) / 2 + 1 / rare.sum() / 2
+    byte_bits = np.where(rare, -np.log2(chance), 0)[LOWER]
     symbol = symbol[LOWER]
     blank = int(symbol[0x20])
     found = (sample.mapInArrow(_context_counts(symbol, blank), "lang string, context long, n long")
@@ -126,7 +134,7 @@ def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS)
             own = which == names.index(name)
             counts[contexts[own]] = n[own]
         bits[:, place] = code_lengths(counts)
-    return LanguageModel(languages, symbol, bits)
+    return LanguageModel(languages, symbol, bits, byte_bits)
 
 
 def code_bits(model: LanguageModel, column: pa.Array) -> np.ndarray:
@@ -137,8 +145,9 @@ def code_bits(model: LanguageModel, column: pa.Array) -> np.ndarray:
         filled = np.flatnonzero(np.diff(offsets))
         if len(filled):
             bits = model.bits[_contexts(model.symbol[data], offsets, blank)]
+            shared = np.add.reduceat(model.byte_bits[data], offsets[filled])
             for k in range(bits.shape[1]):
-                total[first + filled, k] = np.add.reduceat(bits[:, k], offsets[filled], dtype=np.float64)
+                total[first + filled, k] = np.add.reduceat(bits[:, k], offsets[filled], dtype=np.float64) + shared
     return total
 
 

@@ -18,6 +18,17 @@ def test_stages_keep_clean_documents(spark, data_root, scratch):
     assert packed == {r.doc_id for r in seen["source mixing"].select("doc_id").distinct().collect()}
 
 
+def test_texts_in_unlearned_scripts_go(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for this test.
+    others = ["Утром в гавани было тихо, и лодки вернулись домой до дождя", "Το λιμάνι ήταν ήσυχο και οι βάρκες γύρισαν πριν από τη βροχή",
+              "港口很安静，船在下雨之前都回家了。", "항구는 조용했고 배들은 비가 오기 전에 돌아왔다"]
+    strange = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(others)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.union(strange), data_root).select("doc_id").collect()}
+    letters = {r.doc_id for r in docs.where(r"text rlike '\\p{L}'").select("doc_id").collect()}
+    assert min(kept) >= 0 and len(kept) > 0.98 * len(letters)
+
+
 def test_stages_survive_odd_rows_and_clashing_columns(spark, data_root):
     # Texts and credentials are made up for this test.
     prose = "The harbour was quiet and the boats came home before the rain began to fall on the town"
