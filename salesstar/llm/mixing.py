@@ -91,24 +91,21 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.
                     .cast("long").alias("taken"), "source"))
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The documents as often as the mix takes them, with their own columns.
+def mixed_documents(documents: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The documents as often as the mix takes them, unchanged.
 
-    A document taken twice gives two rows; one taken in part gives its first
-    words.  Documents that the mix leaves out are gone.  ``n_chars``, if there is
-    such a column, is the length of the text given.
+    A document taken twice gives two rows.  One that the mix takes in part is
+    given whole or not at all, at random with its part as the chance, so a
+    source's words are met to within one document.  Documents that the mix
+    leaves out are gone.
     """
-    taken = (mix_sources(documents, **options).where("taken > 0")
-             .groupBy(F.col("doc_id").alias("of"), "size").agg(F.max("taken").alias("taken")))
-    text = F.col("document.text")
-    copies = (documents.select(F.struct("*").alias("document"))
-              .join(taken, F.col("document.doc_id").eqNullSafe(F.col("of")) & (word_count(text) == F.col("size")))
-              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-              .withColumn("part", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))))
-    # A piece is a word with the white space after it; leading white space is a piece of its own.
-    words = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), F.lit(1)).otherwise(F.lit(0))
-    cut = F.when(F.col("part") == F.col("size"), text).otherwise(
-        F.array_join(F.slice(words, F.lit(1), (F.col("part") + lead).cast("int")), ""))
-    given = {"text": cut, "n_chars": F.length(cut).cast("long")}
-    return copies.select(*[given.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
+    # Not the number that ranked the document: that one is much alike for all that are taken in part.
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), F.lit("part")), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
+    taken = (mix_sources(documents, seed=seed, **options).where("taken > 0")
+             .groupBy("doc_id", "size").agg(F.max("taken").alias("taken"))
+             .select(F.col("doc_id").alias("of"), "size", F.floor(F.col("taken") / F.col("size") + uniform).cast("int").alias("copies"))
+             .where("copies > 0"))
+    return (documents.select(F.struct("*").alias("document"))
+            .join(taken, F.col("document.doc_id").eqNullSafe(F.col("of")) & (word_count(F.col("document.text")) == F.col("size")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*[F.col("document")[c].alias(c) for c in documents.columns]))
