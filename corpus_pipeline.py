@@ -47,8 +47,18 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in training sequences."""
-    return pack_documents(docs)
+    """Place all documents in training sequences; ``piece`` holds the bytes of each piece.
+
+    The token that ends a document has no byte, so the last piece is one shorter than its length.
+    """
+    # Ids may repeat with other texts, so a document is known by both.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("doc_id", "text").alias("document"))
+    texts = keyed.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "key")
+    packed = pack_documents(keyed.select("doc_id", F.col("document.text").alias("text"))).withColumnRenamed("doc_id", "key")
+    piece = F.substring(F.coalesce(F.col("document.text"), F.lit("")).cast("binary"), F.col("piece_start").cast("int") + 1,
+                        F.col("piece_length").cast("int"))
+    return (packed.join(texts, "key")
+            .select("document.doc_id", *[c for c in packed.columns if c != "key"], piece.alias("piece")))
 
 
 STAGES = [

@@ -48,4 +48,14 @@ def test_stages_survive_odd_rows_and_clashing_columns(spark, data_root):
     redacted = {(r.doc_id, r.text) for r in corpus_pipeline.redact_secrets(spark, docs, data_root).collect()}
     assert redacted == {(i, t if t != secret else "write down [secret] before the meeting starts and then forget about it")
                         for i, t, _, _ in rows}
-    assert corpus_pipeline.pack_sequences(spark, docs, data_root).count() > len(rows)
+    packed = corpus_pipeline.pack_sequences(spark, docs, data_root).collect()
+    assert len(packed) > len(rows)
+    # Pieces in order give the texts back, also of documents that share an id or are there twice.
+    pieces = {}
+    for r in sorted(packed, key=lambda r: r.piece_start):
+        pieces.setdefault((r.doc_id, r.piece_start), []).append(bytes(r.piece))
+    for doc, text, _, _ in rows:
+        size = len((text or "").encode()) + 1
+        cut = [(text or "").encode()[at:at + 8192] for at in range(0, size, 8192)]
+        assert all(part in pieces[doc, at * 8192] for at, part in enumerate(cut))
+    assert sum(len(p) for found in pieces.values() for p in found) == sum(len((r[1] or "").encode()) for r in rows)
