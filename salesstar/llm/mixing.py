@@ -3,8 +3,8 @@
 Every source gets a number of words by weight, at most ``max_repeats`` times
 what it holds; what a capped source can't take goes to the others by weight.
 Within a source every document is owed ``target / size`` copies.  Its whole
-copies are certain; for the fraction left over, documents are ranked by random
-odds divided by inclusion odds and taken in that order until the source's words
+copies are certain; for the fraction left over, which is the same for all of them,
+documents are taken in the order of their random numbers until the source's words
 are complete, the last one in part.  The mix therefore meets its size, not just
 on average.  All of it is DataFrame expressions.
 """
@@ -53,6 +53,18 @@ def source_targets(sources: DataFrame, share: float, max_repeats: float) -> Data
             .withColumn("target", F.least(cap, F.col("level") * F.col("weight"))).drop("level"))
 
 
+def sampling_order(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``certain`` copies, its ``uniform`` random number, which ranks it, and an even ``slice`` of that order."""
+    owed = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    # A share a hair below a whole number of copies is that number.
+    certain = F.floor(owed + F.lit(1e-9))
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
+    right = targets.select(F.col("source").alias("of"), "source_size", "target")
+    return (sized.join(right, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+            .withColumn("certain", certain).withColumn("uniform", uniform)
+            .withColumn("slice", F.floor(F.col("uniform") * SLICES)))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
                 max_repeats: int = 2, seed: int = 17) -> DataFrame:
     """One row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` words.
@@ -65,23 +77,13 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.
     sized = checkpointed(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = checkpointed(source_targets(repeating_weights(sources, weights), share, max_repeats))
-
-    owed = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    # A share a hair below a whole number of copies is that number.
-    certain = F.floor(owed + F.lit(1e-9))
-    inclusion = F.greatest(owed - certain, F.lit(1e-12))
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
-    right = targets.select(F.col("source").alias("of"), "source_size", "target")
-    ranked = (sized.join(right, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-              .withColumn("certain", certain).withColumn("inclusion", inclusion)
-              .withColumn("odds", uniform / (1 - uniform) * (1 - F.col("inclusion")) / F.col("inclusion"))
-              .withColumn("slice", F.floor(F.col("odds") / (1 + F.col("odds")) * SLICES)))
+    ranked = sampling_order(sized, targets, seed)
     # A source can hold most rows, so its running total is built from slices of the order.
     slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     whole = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.select(F.col("source").alias("of"), F.col("slice").alias("part"),
                            F.coalesce(F.sum("words").over(whole), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("source", "slice").orderBy("odds", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "slice").orderBy("uniform", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     rest = F.round(F.col("target") - F.col("certain") * F.col("source_size")).cast("long")
     before = F.col("start") + F.col("earlier")
     return (ranked.withColumn("earlier", F.coalesce(F.sum("size").over(inside), F.lit(0)))
