@@ -7,6 +7,7 @@ longer than a slice forms a slice of its own.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,9 +87,13 @@ class RangeHasher:
         return mix((prefix[ends] - prefix[starts]) * self.inverses[starts])
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, first)``: byte ranges of all words; row i's words are first[i]..first[i+1]-1."""
-    word = ~SPACES[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, first)``: byte ranges of all words; row i's words are first[i]..first[i+1]-1.
+
+    ``spaces`` marks the bytes that separate words.
+    """
+    word = ~spaces[data]
     starts, ends = word.copy(), word.copy()
     starts[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
@@ -98,3 +103,16 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[last] = word[last]
     starts = np.flatnonzero(starts)
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
+
+
+# Polynomial hashes modulo 2^64 tell shorter ranges apart; from 1,024 bytes on, regular texts can collide.
+LONG_WORD = 512
+
+
+def word_hashes(hasher: RangeHasher, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words; very long words are hashed by a digest of their bytes."""
+    hashes = hasher.ranges(hasher.prefix(data), starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_WORD):
+        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = np.frombuffer(digest, dtype=np.uint64)[0]
+    return hashes

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesstar.llm import language_id
 from salesstar.llm.ann_index import nearest_vectors
+from salesstar.llm.collocations import collocations as phrase_collocations
 from salesstar.llm.fingerprints import compare_with_edits
 from salesstar.llm.mixing import mix_sources
 from salesstar.llm.near_duplicates import near_duplicates as near_duplicate_groups
@@ -77,3 +78,8 @@ def repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without all strings of 400 bytes that occur more than once."""
     return remove_repeated_bytes(_read(spark, base_dir, "documents"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of two to four words that belong together most, per language."""
+    return phrase_collocations(_read(spark, base_dir, "documents"))
