@@ -8,11 +8,11 @@ probability close to the sets' similarity, so four neighbouring registers form
 a band and documents that share a band are compared.
 
 Copies never become all pairs.  Documents with equal sets collapse to one
-first.  Then every document is compared with one pivot of its bands, components
-form, and only bands that still hold several components are looked at again;
-what pivots leave open is compared across components.  Each proposed pair gets
-a joint likelihood estimate of its similarity from both registers; pairs within
-reach of the threshold are confirmed on their full sets.
+first.  The smallest document of a band is its pivot, and all documents that
+share a band with a pivot form a region, which one task looks at.  There each
+proposed pair gets a joint likelihood estimate of its similarity from both
+registers; pairs within reach of the threshold are confirmed on their full
+sets, unless a link found before connects them already.
 """
 
 from __future__ import annotations
@@ -24,18 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.llm.bytetext import LOWER, RangeHasher, mix, text_slices, word_bounds
+from salesstar.llm.bytetext import LOWER, RangeHasher, mix, text_slices, word_bounds, word_hashes
 from salesstar.llm.components import component_labels
-from salesstar.plans.storage import write_version
+from salesstar.llm.shingle_regions import REGION_DOCUMENTS, labelled, packed, pivots, region_links
 from salesstar.session import checkpointed
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
 # Sketch parameters: base, rate and largest register value (16 bits hold any set size).
 SKETCH_BASE, SKETCH_RATE, SKETCH_LIMIT = 1.001, 20.0, 65534
-ELEMENT_BYTES = 6
-PIVOT_ROUNDS = 2
-BLOCK_DOCUMENTS = 1000
 # Pairs whose estimate lies this far below the threshold are not confirmed: over five
 # standard errors of an estimate from 128 registers.
 ESTIMATE_MARGIN = 0.22
@@ -46,8 +43,7 @@ def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.nd
     hasher = RangeHasher()
     for first, end, data, offsets in text_slices(column):
         starts, ends, of = word_bounds(data, offsets)
-        prefix = hasher.prefix(LOWER[data])
-        each = hasher.ranges(prefix, starts, ends)
+        each = word_hashes(hasher, LOWER[data], starts, ends)
         hashes = each.copy()
         for step in range(1, min(words, len(each))):
             hashes[:len(each) - step] = mix(hashes[:len(each) - step] * np.uint64(0x9E3779B97F4A7C15) + each[step:])
@@ -108,23 +104,9 @@ def estimate_similarity(regs_a: np.ndarray, regs_b: np.ndarray, size_a: np.ndarr
     return grid[np.arange(len(grid)), score.argmax(axis=1)]
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return values.view(np.uint8).reshape(-1, 8)[:, :ELEMENT_BYTES].tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // ELEMENT_BYTES, 8), dtype=np.uint8)
-    wide[:, :ELEMENT_BYTES] = np.frombuffer(data, dtype=np.uint8).reshape(-1, ELEMENT_BYTES)
-    return wide.view(np.uint64).ravel()
-
-
-def _similar(one: np.ndarray, two: np.ndarray, threshold_percent: int) -> bool:
-    """Whether two full sets reach the similarity."""
-    if 100 * min(len(one), len(two)) < threshold_percent * max(len(one), len(two)):
-        return False
-    merged = np.sort(np.concatenate([one, two]))
-    shared = int((merged[1:] == merged[:-1]).sum())
-    return 100 * shared >= threshold_percent * (len(merged) - shared)
+def set_digest(elements: np.ndarray) -> bytes:
+    """Bytes that equal sets have in common and others don't."""
+    return np.array([elements.sum(dtype=np.uint64), mix(elements ^ np.uint64(7)).sum(dtype=np.uint64)]).tobytes()
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +122,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             mixed = mix(regs.view(np.uint64).reshape(len(filled), BANDS) ^ salt).view(np.int64)
             for row, i in enumerate(filled):
                 bands[i] = mixed[row]
-                both = np.array([sets[i].sum(dtype=np.uint64), mix(sets[i] ^ np.uint64(7)).sum(dtype=np.uint64)])
-                keys[i] = both.tobytes()
+                keys[i] = set_digest(sets[i])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "set_key", "bands"])
@@ -152,97 +133,32 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = list(shingle_sets(batch.column("text")))
         regs = [r.tobytes() for r in registers(sets)] if sets else []
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(regs, pa.binary()), pa.array([_packed(s) for s in sets], pa.binary())],
+            [batch.column("doc_id"), pa.array(regs, pa.binary()), pa.array([packed(s) for s in sets], pa.binary())],
             ["doc_id", "regs", "elements"])
 
 
-def _confirm(threshold_percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            if batch.num_rows:
-                sides = []
-                for side in "ab":
-                    regs = np.frombuffer(b"".join(batch.column(f"regs_{side}").to_pylist()), dtype=np.uint16)
-                    sizes = np.array(pa.compute.binary_length(batch.column(f"elements_{side}"))) / ELEMENT_BYTES
-                    sides.append((regs.reshape(batch.num_rows, -1), sizes))
-                (regs_a, size_a), (regs_b, size_b) = sides
-                likely = estimate_similarity(regs_a, regs_b, size_a, size_b) >= threshold_percent / 100 - ESTIMATE_MARGIN
-                for i in np.flatnonzero(likely):
-                    if _similar(*(_unpacked(batch.column(f"elements_{s}")[i].as_py()) for s in "ab"), threshold_percent):
-                        links.append(i)
-            yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(links, pa.int64())) for c in "ab"], ["a", "b"])
-    return confirm
-
-
-def confirmed_links(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("regs").alias("regs_a"), F.col("elements").alias("elements_a"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("regs").alias("regs_b"), F.col("elements").alias("elements_b"))
-    kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(one, "a").join(two, "b").mapInArrow(_confirm(threshold_percent), f"a {kind}, b {kind}")
-
-
-def _open_bands(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(band, doc_id, label)`` of the bands whose documents lie in several components."""
-    labelled = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
-    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    return labelled.join(mixed.select("band"), "band")
+def _proposed(threshold_percent: int):
+    """Within a region: the documents that share a band with one document and look similar enough by their registers."""
 
+    def of_region(table: pa.Table, sizes: np.ndarray):
+        regs = np.frombuffer(b"".join(table.column("regs").to_pylist()), dtype=np.uint16).reshape(len(sizes), -1)
+        bands = np.ascontiguousarray(regs.view(np.uint64).T)
 
-def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``(id, label)`` of every document in a band, by the links found so far."""
-    return write_version(members.select(F.col("doc_id").alias("id")).distinct().join(component_labels(links), "id", "left")
-                         .select("id", F.coalesce("label", "id").alias("label")), "near_labels")
+        def of_document(i: int, open_rows: np.ndarray) -> np.ndarray:
+            at = np.flatnonzero(open_rows)
+            at = at[(bands[:, at] == bands[:, i:i + 1]).any(axis=0)]
+            # Too different in size to be similar, whatever the registers say.
+            at = at[100 * np.minimum(sizes[at], sizes[i]) >= threshold_percent * np.maximum(sizes[at], sizes[i])]
+            chosen = np.zeros_like(open_rows)
+            if len(at):
+                likely = estimate_similarity(regs[at], regs[i], sizes[at].astype(float), float(sizes[i]))
+                chosen[at[likely >= threshold_percent / 100 - ESTIMATE_MARGIN]] = True
+            return chosen
+        return of_document
+    return of_region
 
 
-def _links_across(open_members: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    """Links between components whose documents still share a band.
-
-    Documents connected by open bands form a neighbourhood.  It is cut into
-    blocks, and each task compares two blocks, so a neighbourhood of n documents
-    moves n * n / ``BLOCK_DOCUMENTS`` rows and puts out only links.
-    """
-    open_members = write_version(open_members, "near_open")
-    kind = open_members.schema["doc_id"].dataType.simpleString()
-    hoods = component_labels(open_members.groupBy("band").agg(F.min("doc_id").alias("a")).join(open_members, "band")
-                             .select("a", F.col("doc_id").alias("b")).distinct())
-    sizes = hoods.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
-    placed = (hoods.join(sizes, "label").select(F.col("id").alias("doc_id"), F.col("label").alias("hood"), "blocks",
-                                                F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
-              .join(open_members.select("doc_id", "label").distinct(), "doc_id").join(sets, "doc_id")
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, labels = table.column("doc_id").to_pylist(), table.column("label").to_pylist()
-        block = table.column("block").to_numpy()
-        across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
-        regs = np.frombuffer(b"".join(table.column("regs").to_pylist()), dtype=np.uint16).reshape(len(ids), -1)
-        bands = regs.view(np.uint64)
-        elements = [_unpacked(e) for e in table.column("elements").to_pylist()]
-        sizes = np.array([len(e) for e in elements], dtype=np.float64)
-        root = np.unique(np.array(labels, dtype=object).astype(str), return_inverse=True)[1]
-        found = []
-        for i in range(len(ids)):
-            other = (root != root[i]) & (bands == bands[i]).any(axis=1)
-            other &= block > block[i] if across else np.arange(len(ids)) > i
-            near = np.flatnonzero(other)
-            if len(near):
-                estimate = estimate_similarity(regs[near], regs[i], sizes[near], sizes[i])
-                for j in near[estimate >= threshold_percent / 100 - ESTIMATE_MARGIN]:
-                    # A link found meanwhile may have joined the two components.
-                    if root[i] != root[j] and _similar(elements[i], elements[j], threshold_percent):
-                        found.append((ids[i], ids[j]))
-                        root[root == root[j]] = root[i]
-        kind_of = table.schema.field("doc_id").type
-        return pa.table({"a": pa.array([f[0] for f in found], kind_of), "b": pa.array([f[1] for f in found], kind_of)})
-
-    return (placed.select("hood", "low", "high", "block", "doc_id", "label", "regs", "elements")
-            .groupBy("hood", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}"))
-
-
-def near_duplicates(documents: DataFrame, threshold_percent: int = 75) -> DataFrame:
+def near_duplicates(documents: DataFrame, threshold_percent: int = 75, region_size: int = REGION_DOCUMENTS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest document id reachable over links, a link
@@ -257,36 +173,16 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = 75) -> DataFr
     sketches = checkpointed(texts.mapInArrow(
         _sketch_batches, f"doc_id {kind}, n_shingles long, set_key binary, bands array<long>"))
     usable = sketches.where("doc_id is not null and n_shingles > 0")
-    first = usable.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = (usable.select("doc_id", "set_key").join(first.where("copies > 1"), "set_key")
-              .where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    copies = checkpointed(copies)
-
-    banded = (usable.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-              .select("doc_id", F.explode("bands").alias("band")))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = checkpointed(banded.join(shared, "band"))
-    suspects = members.select("doc_id").distinct()
-    sets = checkpointed(texts.join(suspects, "doc_id").mapInArrow(
+    originals = usable.groupBy("set_key").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    copies = checkpointed(usable.select("doc_id", "set_key").join(originals, "set_key").where("doc_id != original")
+                          .groupBy("doc_id").agg(F.min("original").alias("original")))
+
+    bands = (usable.join(copies.select("doc_id"), "doc_id", "left_anti")
+             .select("doc_id", F.explode("bands").alias("mark")))
+    members = checkpointed(bands.join(pivots(bands), "mark").select(F.xxhash64("pivot").alias("region"), "doc_id").distinct())
+    sets = checkpointed(texts.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
         _set_batches, f"doc_id {kind}, regs binary, elements binary"))
-
-    labels = members.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("label")).distinct()
-    links = copies
-    for step in range(PIVOT_ROUNDS):
-        # The first pivot is the smallest id, so that a group's bands agree on it; later ones vary.
-        turn = F.xxhash64("doc_id", F.lit(step)) if step else F.col("doc_id")
-        pivots = (_open_bands(members, labels).groupBy("band")
-                  .agg(F.min(F.struct(turn.alias("turn"), "doc_id", "label")).alias("pivot"))
-                  .select("band", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.label").alias("pivot_label")))
-        pairs = (members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id").join(pivots, "band")
-                 .where("label != pivot_label")
-                 .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
-        links = links.union(write_version(confirmed_links(pairs, sets, threshold_percent), "near_links"))
-        labels = _relabelled(members, links)
-    rest = _links_across(_open_bands(members, labels), sets, threshold_percent)
-    everything = links.union(write_version(rest, "near_links"))
-    final = component_labels(everything).withColumnRenamed("id", "doc_id")
-    return (sketches.select("doc_id", "n_shingles").join(final, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"),
-                    (F.coalesce("label", "doc_id") == F.col("doc_id")).alias("kept"))
-            .withColumn("kept", F.coalesce("kept", F.lit(True))))
+    links = region_links(members, sets, threshold_percent, _proposed(threshold_percent), region_size)
+    return (labelled(sketches.select("doc_id", "n_shingles"), copies, component_labels(links))
+            .select("doc_id", "n_shingles", "component_id",
+                    F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept")))

@@ -15,6 +15,7 @@ from salesstar.llm.collocations import collocations as phrase_collocations
 from salesstar.llm.fingerprints import compare_with_edits
 from salesstar.llm.mixing import mix_sources
 from salesstar.llm.near_duplicates import near_duplicates as near_duplicate_groups
+from salesstar.llm.ngram_join import similar_documents as similar_by_ngrams
 from salesstar.llm.packing import pack_documents
 from salesstar.llm.sentence_spans import remove_repeated_spans
 from salesstar.llm.repeated_bytes import remove_repeated_bytes
@@ -83,3 +84,8 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The phrases of two to four words that belong together most, per language."""
     return phrase_collocations(_read(spark, base_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of texts that share nine tenths of their three-word shingles."""
+    return similar_by_ngrams(_read(spark, base_dir, "documents"))

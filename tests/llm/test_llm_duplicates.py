@@ -59,12 +59,11 @@ def _components(texts, percent=75):
     return {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
-@pytest.mark.parametrize("pivot_rounds", [0, 2])
-def test_near_duplicates_match_brute_force(spark, monkeypatch, pivot_rounds):
-    monkeypatch.setattr(near, "PIVOT_ROUNDS", pivot_rounds)
+@pytest.mark.parametrize("region_size", [4, 1000])
+def test_near_duplicates_match_brute_force(spark, region_size):
     monkeypatch.setattr(near, "BLOCK_DOCUMENTS", 4)
     texts = _near_copies()
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(_frame(spark, texts)).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(_frame(spark, texts), region_size=region_size).collect()}
     assert found == _components(texts)
 
 
