@@ -22,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesstar.llm.components import component_labels
@@ -31,6 +32,8 @@ from salesstar.llm.shingle_regions import REGION_DOCUMENTS, labelled, packed, pi
 from salesstar.plans.storage import write_version
 from salesstar.session import checkpointed
 
+# Size of the bitmap that tells which documents have a shared mark.
+PLACES = 1 << 26
 PIVOTS_PER_REGION = 8
 # A document farther than this from all pivots of its region belongs to none of them.
 REACH = 0.5
@@ -38,43 +41,68 @@ REACH = 0.5
 PROGRESS = 0.75
 
 
-def first_shingles(size: int, percent: int) -> tuple[int, int]:
-    """``(taken, spared)``: how many first shingles a set of ``size`` takes as marks, and how many frequent ones it gives up.
+def _common(size):
+    """How many of the first shingles taken a set shares with any similar set of this ``size`` or more."""
+    return 1 + size // 16
 
-    Two sets of the required similarity share at least ``size * percent / 100`` elements, so they share ``common(n)``
-    of the elements taken, ``n`` being the smaller set's size; giving up fewer than that leaves one that both keep.
+
+def taken_marks(size: int, percent: int) -> int:
+    """How many first shingles a set of ``size`` takes as marks.
+
+    Similar sets share at least ``size * percent / 100`` elements, so all but the remainder of a set's elements, and
+    ``_common`` ones more, include that many shared elements.
     """
-    def common(n: int) -> int:
-        return 1 + n // 8
+    return min(size, size - -(-size * percent // 100) + _common(size))
 
-    least = -(-size * percent // 100)
-    return min(size, size - least + common(size)), common(least) - 1
+
+def spared_marks(size: Column, percent: int) -> Column:
+    """How many of its most frequent marks a set of ``size`` gives up: fewer than it shares with its smallest similar partner."""
+    return F.floor(F.ceil(size * percent / 100) / 16).cast("int")
 
 
 def _mark_batches(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, spared, keys, marks = [], [], [], []
+            sizes, keys, marks = [], [], []
             for elements in shingle_sets(batch.column("text"), words):
-                taken, giving = first_shingles(len(elements), percent)
                 sizes.append(len(elements))
-                spared.append(giving)
                 keys.append(set_digest(elements))
-                marks.append(elements[:taken].view(np.int64))
+                marks.append(elements[:taken_marks(len(elements), percent)].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spared, pa.int32()), pa.array(keys, pa.binary()),
-                 pa.array(marks, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "spared", "set_key", "marks"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(marks, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "marks"])
     return run
 
 
-def _set_batches(words: int):
+def _place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+
+
+def _set_batches(words: int, wanted: Broadcast):
+    """The full sets of the documents whose ``place`` is marked in a bitmap."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(wanted.value, dtype=np.uint8)
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
             sets = [packed(s) for s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "elements"])
     return run
 
 
+def _bitmap(ids: DataFrame) -> Broadcast:
+    """A bitmap of fixed size with the places of all ``doc_id``; other documents may share a place."""
+    place = _place() + 1
+    bits = np.zeros(PLACES >> 3, dtype=np.uint8)
+    stretches = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    for row in stretches.collect():
+        # Buckets are numbered from 1 and hold the values from 1 on.
+        start = (row["bucket"] - 1) * len(row["bits"])
+        bits[start:start + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return ids.sparkSession.sparkContext.broadcast(bits.tobytes())
+
+
 def region_choice(distances: np.ndarray, radius: float) -> np.ndarray:
     """Which regions each document (row) joins: one per pivot (column), and a last one far from all pivots.
 
@@ -152,23 +180,25 @@ def similar_documents(documents: DataFrame, percent: int = 90, words: int = 3, r
     texts = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     marked = checkpointed(texts.mapInArrow(_mark_batches(words, percent),
-                                           f"doc_id {kind}, n_shingles long, spared int, set_key binary, marks array<long>"))
+                                           f"doc_id {kind}, n_shingles long, set_key binary, marks array<long>"))
     usable = marked.where("doc_id is not null and n_shingles > 0")
     originals = usable.groupBy("set_key").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     copies = checkpointed(usable.select("doc_id", "set_key").join(originals, "set_key").where("doc_id != original")
                           .groupBy("doc_id").agg(F.min("original").alias("original")))
 
+    # Dealt by mark once, for the pivots and for the join with them.
     marks = (usable.join(copies.select("doc_id"), "doc_id", "left_anti")
-             .select("doc_id", "spared", F.explode("marks").alias("mark")))
+             .select("doc_id", F.explode("marks").alias("mark")).repartition("mark"))
     shared = F.sort_array(F.collect_list(F.struct("holders", "mark", "pivot")), asc=False)
     kept = F.slice("shared", F.col("spared") + 1, F.greatest(F.size("shared") - F.col("spared"), F.lit(0)))
     members = write_version(
-        marks.join(pivots(marks), "mark").groupBy("doc_id", "spared").agg(shared.alias("shared"))
+        marks.join(pivots(marks), "mark").groupBy("doc_id").agg(shared.alias("shared"))
+        .join(usable.select("doc_id", "n_shingles"), "doc_id").withColumn("spared", spared_marks(F.col("n_shingles"), percent))
         .select("doc_id", F.explode(F.array_distinct(F.transform(kept, lambda m: m["pivot"]))).alias("pivot"))
         .select(F.xxhash64("pivot").alias("region"), "doc_id"), "join_members")
     alone = members.groupBy("region").agg(F.count("*").alias("n")).where("n = 1").select("region")
     members = members.join(alone, "region", "left_anti")
-    sets = checkpointed(texts.join(members.select("doc_id").distinct(), "doc_id")
-                        .mapInArrow(_set_batches(words), f"doc_id {kind}, elements binary"))
+    sets = checkpointed(texts.where("doc_id is not null").withColumn("place", _place())
+                        .mapInArrow(_set_batches(words, _bitmap(members)), f"doc_id {kind}, elements binary"))
     links = region_links(divided_regions(members, sets, percent, region_size), sets, percent, size=region_size)
     return labelled(marked.select("doc_id", "n_shingles"), copies, component_labels(links)).select("doc_id", "n_shingles", "component_id")

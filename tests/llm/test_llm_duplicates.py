@@ -61,7 +61,6 @@ def _components(texts, percent=75):
 
 @pytest.mark.parametrize("region_size", [4, 1000])
 def test_near_duplicates_match_brute_force(spark, region_size):
-    monkeypatch.setattr(near, "BLOCK_DOCUMENTS", 4)
     texts = _near_copies()
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(_frame(spark, texts), region_size=region_size).collect()}
     assert found == _components(texts)

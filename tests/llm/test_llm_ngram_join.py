@@ -6,8 +6,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from salesstar.llm.ngram_join import first_shingles, region_choice, similar_documents
+from salesstar.llm.ngram_join import region_choice, similar_documents, spared_marks, taken_marks
 from salesstar.llm.shingle_regions import SharedElements
 
 SCHEMA = "doc_id long, text string, region string, n int, mark int"
@@ -67,18 +68,17 @@ def test_no_documents_give_no_rows(spark):
 
 
 @pytest.mark.parametrize("percent", [60, 75, 90, 100])
-def test_similar_sets_share_a_first_shingle_that_neither_gives_up(percent):
+def test_similar_sets_share_a_first_shingle_that_neither_gives_up(spark, percent):
     rng = random.Random(percent)
+    spared = [r[0] for r in spark.range(1000).select(spared_marks(F.col("id"), percent)).collect()]
     for _ in range(400):
-        size = rng.randrange(1, 120)
+        size = rng.choice([rng.randrange(1, 120), rng.randrange(300)+1])
         one = set(rng.sample(range(10**6), size))
         two = set(one)
         while 100 * len(one & two) >= percent * len(one | two):
             kept = []
             for elements in (one, two):
-                taken, spared = first_shingles(len(elements), percent)
-                first = sorted(elements)[:taken]
-                kept.append((first, spared))
+                kept.append((sorted(elements)[:taken_marks(len(elements), percent)], spared[len(elements)]))
             common = set(kept[0][0]) & set(kept[1][0])
             # At worst, the shingles given up are all shared ones.
             assert len(common) > max(kept[0][1], kept[1][1])
