@@ -15,10 +15,12 @@ survived.  A last pass counts the surviving phrases exactly, by their text.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -205,26 +207,33 @@ def _survivors(texts: DataFrame, partitions: int, threshold: int, bitmaps: list[
     return texts.sparkSession.sparkContext.broadcast(bitmap.tobytes())
 
 
-def _exact_counts(bitmaps: list[Broadcast]):
-    """Count the surviving phrases of each task by their text; a row without a phrase counts all words of a language."""
+def _exact_counts(partitions: int, bitmaps: list[Broadcast]):
+    """Count the surviving phrases of each task by their text, one list of counts per partition.
+
+    A phrase of no words stands for all words of a language.
+    """
+    shift = 64 - partitions.bit_length() + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, marks = RangeHasher(), _opened(bitmaps)
         counts: dict[int, int] = {}
         names: dict[int, tuple] = {}
-
-        def rows() -> pa.RecordBatch:
-            named = [names[key] for key in counts]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([n[0] for n in named], pa.string()), pa.array([n[1] for n in named], pa.int32()),
-                 pa.array([n[2] for n in named], pa.string()), pa.array(list(counts.values()), pa.int64())],
-                ["lang", "words", "phrase", "n"])
+        totals: Counter = Counter()
+
+        def lists() -> pa.RecordBatch:
+            keys = np.array(sorted(counts), dtype=np.uint64)
+            cuts = np.flatnonzero(np.append(True, np.diff(keys >> np.uint64(shift)) > 0)[:len(keys)])
+            named = [(*names[key], counts[key]) for key in keys.tolist()] + [(lang, 0, "", n) for lang, n in totals.items()]
+            parts = [*(keys[cuts] >> np.uint64(shift)).tolist(), 0]
+            bounds = pa.array([*cuts.tolist(), len(keys), len(named)], pa.int32())
+            columns = [pa.array([n[i] for n in named], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.string(), pa.int64()))]
+            return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *[pa.ListArray.from_arrays(bounds, c) for c in columns]],
+                                              ["part", "lang", "words", "phrase", "n"])
 
         for batch in batches:
             for phrases, langs in _slices(batch, hasher):
-                for row, size in enumerate(np.diff(phrases.of).tolist()):
-                    names.setdefault(langs[row], (langs[row], 0, None))
-                    counts[langs[row]] = counts.get(langs[row], 0) + size
+                for lang, size in zip(langs, np.diff(phrases.of).tolist()):
+                    totals[lang] += size
                 for words, starts in _candidates(phrases, marks):
                     keys, first, times = np.unique(phrases.hashes[words - 1][starts], return_index=True, return_counts=True)
                     for key, at, n in zip(keys.tolist(), starts[first].tolist(), times.tolist()):
@@ -234,17 +243,28 @@ def _exact_counts(bitmaps: list[Broadcast]):
                             counts[key] = n
                             names[key] = (langs[phrases.row[at]], words, phrases.text(at, words))
                 if len(counts) > SUMMARY_ENTRIES // 8:
-                    yield rows()
-                    counts, names = {}, {}
-        if counts:
-            yield rows()
+                    yield lists()
+                    counts, names, totals = {}, {}, Counter()
+        if totals:
+            yield lists()
     return run
 
 
+def _added_up(threshold: int):
+    """Add up a partition's lists; phrases below the threshold end here."""
+
+    def add(table: pa.Table) -> pa.Table:
+        columns = {name: table.column(name).combine_chunks().flatten() for name in ("lang", "words", "phrase", "n")}
+        sums = pa.table(columns).group_by(["lang", "words", "phrase"]).aggregate([("n", "sum")]).rename_columns(
+            ["lang", "words", "phrase", "n"])
+        return sums.filter(pc.or_(pc.greater_equal(sums["n"], threshold), pc.equal(sums["words"], 0)))
+    return add
+
+
 def frequent_phrases(documents: DataFrame, threshold: int) -> DataFrame:
     """``(lang, words, phrase, n)``: exact counts of all phrases that occur ``threshold`` times or more in a language.
 
-    A row with 0 words and no phrase counts all words of the language.
+    A row with 0 words counts all words of the language.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -252,9 +272,9 @@ def frequent_phrases(documents: DataFrame, threshold: int) -> DataFrame:
     partitions = min(MOST_PARTITIONS, max(FEWEST_PARTITIONS, partitions))
     bitmaps = [_survivors(texts, partitions, threshold, [])]
     bitmaps.append(_survivors(texts, partitions, threshold, bitmaps))
-    counted = texts.mapInArrow(_exact_counts(bitmaps), "lang string, words int, phrase string, n long")
-    return checkpointed(counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-                        .where((F.col("n") >= threshold) | (F.col("words") == 0)))
+    lists = texts.mapInArrow(_exact_counts(partitions, bitmaps), "part long, lang array<string>, words array<int>, "
+                             "phrase array<string>, n array<long>")
+    return checkpointed(lists.groupBy("part").applyInArrow(_added_up(threshold), "lang string, words int, phrase string, n long"))
 
 
 def _exact(column: str | int):
