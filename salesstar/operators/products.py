@@ -79,7 +79,8 @@ def product_revenue_pareto(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_concentration(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """One row: revenue of the ``n`` best sellers, all matched revenue and the top share."""
-    groups = product_group_totals(sales, products)
+    # Stored once: the best sellers and the grand total both read it.
+    groups = checkpointed(product_group_totals(sales, products))
     total = groups.agg(F.sum("total_revenue").cast(TOTAL)).scalar()
     top = groups.orderBy(*_best_first("total_revenue")).limit(n)
     return (top.agg(F.sum("total_revenue").cast(TOTAL).alias("top_revenue"))

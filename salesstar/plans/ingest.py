@@ -30,19 +30,24 @@ def _write_split(typed: DataFrame, fact_path: str, quarantine_path: str, mode: s
 
 
 def ingest_line_uploads(lines: DataFrame, fact_path: str, quarantine_path: str) -> DataFrame:
-    """Type distinct lines; append loaded ones to ``fact_path`` and the rest to ``quarantine_path``.
+    """Type distinct lines; append new loaded ones to ``fact_path`` and new others to ``quarantine_path``.
+
+    A line that either table holds already, by file name and line number, is
+    not written again, so a load may be stopped and repeated.
 
     Redelivered copies are removed once and the distinct lines stored, so
     both writes read the same typed lines without de-duplicating twice.
     Quarantined lines keep their delivered text and reason, so they can be
     corrected and sent again.  Returns every distinct line with ``status``
-    and ``reason``, read back from the two written tables.
+    and ``reason``, read back from the two tables.
     """
     spark = lines.sparkSession
     distinct = checkpointed(distinct_lines(lines))
-    typed = type_upload_lines(distinct, keep_raw=True)
-    _write_split(typed, fact_path, quarantine_path, "append")
-    loaded_schema = typed.select(*LOADED_COLUMNS).schema
+    keys = ["file_name", "line_no"]
+    present = [stored_table(spark, path, distinct.select(*keys).schema) for path in (fact_path, quarantine_path)]
+    new = checkpointed(distinct.join(present[0].unionByName(present[1]), keys, "left_anti"))
+    _write_split(type_upload_lines(new, keep_raw=True), fact_path, quarantine_path, "append")
+    loaded_schema = type_upload_lines(distinct).select(*LOADED_COLUMNS).schema
     loaded = spark.read.schema(loaded_schema).parquet(fact_path) \
         .withColumn("status", F.lit("loaded")).withColumn("reason", F.lit(None).cast("string"))
     q_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -51,7 +56,17 @@ def ingest_line_uploads(lines: DataFrame, fact_path: str, quarantine_path: str)
     rejected = spark.read.schema(q_schema).parquet(quarantine_path).select(
         "file_name", "line_no", *[F.lit(None).cast(loaded_schema[c].dataType).alias(c) for c in FIELDS],
         F.lit("quarantined").alias("status"), "reason")
-    return loaded.unionByName(rejected)
+    return loaded.unionByName(rejected).join(distinct.select(*keys), keys, "left_semi")
+
+
+def stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; empty if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 _MANIFEST = T.StructType([T.StructField("file_name", T.StringType()),
@@ -60,12 +75,7 @@ _MANIFEST = T.StructType([T.StructField("file_name", T.StringType()),
 
 
 def _committed(spark: SparkSession, state_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(_MANIFEST).parquet(f"{state_dir}/manifest")
-    except Exception as exc:  # first run: nothing committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], _MANIFEST)
-        raise
+    return stored_table(spark, f"{state_dir}/manifest", _MANIFEST)
 
 
 def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: int | None = None,
@@ -99,8 +109,9 @@ def incremental_upload_load(lines: DataFrame, state_dir: str, files_per_batch: i
         part = f"batch_id={next_id}/attempt={attempt}"
         _write_split(type_upload_lines(batch, keep_raw=True), f"{state_dir}/fact/{part}",
                      f"{state_dir}/quarantine/{part}", "errorifexists")
-        # The manifest entry is the commit: written last, naming the attempt to read.
-        (names.withColumn("attempt", F.lit(attempt)).write.mode("errorifexists")
+        # The manifest entry is the commit: written last, naming the attempt to read.  It is a single file, which
+        # appears whole or not at all, and what a stopped attempt leaves behind doesn't stand in its way.
+        (names.withColumn("attempt", F.lit(attempt)).coalesce(1).write.mode("append")
          .parquet(f"{state_dir}/manifest/batch_id={next_id}"))
         done += 1
     return loaded_fact(spark, state_dir, lines)
@@ -112,11 +123,6 @@ def loaded_fact(spark: SparkSession, state_dir: str, lines: DataFrame) -> DataFr
     schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()),
                            T.StructField("attempt", T.StringType())])
     committed = _committed(spark, state_dir).select("batch_id", "attempt").distinct()
-    try:
-        fact = spark.read.schema(schema).parquet(f"{state_dir}/fact")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema).drop("batch_id")
-        raise
+    fact = stored_table(spark, f"{state_dir}/fact", schema)
     # One row per committed batch: bounded by the batch count, not the data.
     return fact.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi").select(*LOADED_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesstar.operators import (approx, changes, clusters, constraints, customers, dashboard,
                                  products, quality, regions, trends)
-from salesstar.plans import cleaning, ingest, load, storage, suite
+from salesstar.plans import cleaning, dimensions, ingest, load, storage, suite
 from salesstar.session import new_output_path
 from salesstar.sources import tables
 from salesstar.sources import uploads as upload_rules
@@ -355,6 +355,12 @@ def load_star_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
                                     tables.line_uploads(spark, base_dir), new_output_path(spark, "star"))
 
 
+def load_dimensions_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load customers and products from their text files; lines that don't fit are set aside with a reason."""
+    loaded = dimensions.load_dimensions_from_text(tables.dimension_files(spark, base_dir))
+    return dimensions.dimension_listing(loaded["customers"], loaded["products"])
+
+
 def deduplicate_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the latest delivered version of each (order, product); write the cleaned fact."""
     return storage.write_version(quality.deduplicate_order_lines(_fact(spark, base_dir)),

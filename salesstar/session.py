@@ -69,9 +69,9 @@ def output_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a shared folder before running jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="salesstar-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+        # The setting itself can't change in a running session; the context keeps the folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesstar-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -59,6 +59,21 @@ LINE_UPLOADS = T.StructType([
     T.StructField("sales", T.StringType()),
 ])
 
+DIMENSION_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
+KEYED_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("sales", MONEY),
+])
+
 FACT_COLUMNS = [f.name for f in ORDER_LINES.fields]
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMERS.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCTS.fields]

@@ -19,6 +19,8 @@ CUSTOMER_MASTER = "customer_master"
 PRODUCT_CATALOG = "product_catalog"
 CUSTOMER_UPDATES = "customer_updates"
 LINE_UPLOADS = "line_uploads"
+DIMENSION_FILES = "dimension_files"
+KEYED_LINES = "keyed_lines"
 
 SCHEMAS = {
     ORDER_LINES: schemas.ORDER_LINES,
@@ -26,6 +28,8 @@ SCHEMAS = {
     PRODUCT_CATALOG: schemas.PRODUCTS,
     CUSTOMER_UPDATES: schemas.CUSTOMER_UPDATES,
     LINE_UPLOADS: schemas.LINE_UPLOADS,
+    DIMENSION_FILES: schemas.DIMENSION_FILES,
+    KEYED_LINES: schemas.KEYED_LINES,
 }
 
 
@@ -71,6 +75,14 @@ def line_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, LINE_UPLOADS)
 
 
+def dimension_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, DIMENSION_FILES)
+
+
+def keyed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, KEYED_LINES)
+
+
 @dataclass(frozen=True)
 class Star:
     """The three tables every report reads."""

@@ -147,8 +147,8 @@ def upload_file_audit(lines: DataFrame) -> DataFrame:
              "deliveries", "line_count", "loaded_lines", "quarantined_lines")
 
 
-def typed_table(raw: DataFrame, schema) -> DataFrame:
-    """An all-text table cast to ``schema`` with the upload rules, field by field.
+def typed_table(raw: DataFrame, schema, *kept: str) -> DataFrame:
+    """An all-text table cast to ``schema`` with the upload rules, field by field; ``kept`` columns come first, unchanged.
 
     Text is stripped of surrounding spaces and empty text becomes NULL; dates
     must be real ``YYYY-MM-DD`` dates, amounts plain decimals that fit after
@@ -172,17 +172,17 @@ def typed_table(raw: DataFrame, schema) -> DataFrame:
         else:
             value = text.try_cast(field.dataType)
         cols.append(value.alias(field.name))
-    return raw.select(*cols)
+    return raw.select(*kept, *cols)
 
 
-def customer_dim(raw: DataFrame) -> DataFrame:
+def customer_dim(raw: DataFrame, *kept: str) -> DataFrame:
     """The customer dimension typed from all-text columns."""
-    return typed_table(raw, schemas.CUSTOMERS)
+    return typed_table(raw, schemas.CUSTOMERS, *kept)
 
 
-def product_dim(raw: DataFrame) -> DataFrame:
+def product_dim(raw: DataFrame, *kept: str) -> DataFrame:
     """The product dimension typed from all-text columns."""
-    return typed_table(raw, schemas.PRODUCTS)
+    return typed_table(raw, schemas.PRODUCTS, *kept)
 
 
 def sales_fact(raw: DataFrame) -> DataFrame:

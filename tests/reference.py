@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 PACKAGE = Path(__file__).resolve().parent.parent / "salesstar"
-TABLES = ("order_lines", "customer_master", "product_catalog", "customer_updates", "line_uploads")
+TABLES = ("order_lines", "customer_master", "product_catalog", "customer_updates", "line_uploads",
+          "dimension_files", "keyed_lines")
 
 
 def reference_sql() -> dict[str, str]:

@@ -72,3 +72,8 @@ def test_monthly_metrics_count_groups_without_distinct_expansion(spark, base):
     text = plan(jobs.monthly_order_metrics(spark, base))
     assert "Expand" not in text
     assert len(fact_scans(text)) >= 1
+
+
+def test_product_concentration_reads_the_fact_once(spark, base):
+    # Both figures come from stored totals, so the plan of the result has no scan of its own.
+    assert not fact_scans(plan(jobs.product_concentration(spark, base)))

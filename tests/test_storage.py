@@ -1,6 +1,8 @@
 """Written layouts, the checked load and the resumable upload load."""
 
 import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -192,3 +194,39 @@ def test_buckets_follow_the_size_of_the_table(spark, data_root):
     assert storage.buckets_for(10 ** 15) == storage.MOST_BUCKETS
     lines = tables.order_lines(spark, f"{data_root}/sf0.01")
     assert 0 < storage.estimated_bytes(lines) < 10 ** 8
+
+
+def test_load_goes_on_after_a_stop_while_the_manifest_was_written(spark, data_root, scratch):
+    uploads = spark.read.parquet(f"{data_root}/sf0.001/line_uploads.parquet")
+    state = f"{scratch}/state"
+    ingest.incremental_upload_load(uploads, state, files_per_batch=3, max_batches=1)
+    # What a writer leaves that died before its file was complete.
+    left = Path(f"{state}/manifest/batch_id=2/_temporary/0")
+    left.mkdir(parents=True)
+    resumed = ingest.incremental_upload_load(uploads, state, files_per_batch=3)
+    whole = ingest.incremental_upload_load(uploads, f"{scratch}/once")
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_repeated_ingest_adds_nothing(spark, data_root, scratch):
+    uploads = spark.read.parquet(f"{data_root}/sf0.001/line_uploads.parquet")
+    first = uploads.where("line_no % 2 = 0")
+    paths = f"{scratch}/fact", f"{scratch}/quarantine"
+    once = sorted(map(repr, ingest.ingest_line_uploads(first, *paths).collect()))
+    assert sorted(map(repr, ingest.ingest_line_uploads(first, *paths).collect())) == once
+    everything = ingest.ingest_line_uploads(uploads, *paths)
+    stored = spark.read.parquet(paths[0]).count() + spark.read.parquet(paths[1]).count()
+    assert everything.count() == stored == uploads.select("file_name", "line_no").distinct().count()
+
+
+def test_jobs_store_results_without_a_configured_folder(data_root, scratch):
+    """A session of its own, as a plain installation starts it."""
+    code = ("from salesstar.session import build_session; from salesstar.plans import jobs; import sys\n"
+            "spark = build_session('local[2]', extra={'spark.sql.warehouse.dir': sys.argv[2]})\n"
+            "assert jobs.layout_by_date(spark, sys.argv[1]).count() > 0\n"
+            "print('stored', jobs.load_star_checked(spark, sys.argv[1]).count())")
+    environment = {k: v for k, v in os.environ.items() if not k.startswith(("SPARK_", "PYSPARK_"))} | {
+        "SPARK_CONF_DIR": scratch, "PYTHONPATH": str(Path(storage.__file__).resolve().parents[2])}
+    done = subprocess.run([sys.executable, "-c", code, f"{data_root}/odd", f"{scratch}/warehouse"], env=environment,
+                          capture_output=True, text=True, timeout=300)
+    assert "stored" in done.stdout, done.stderr[-2000:]
