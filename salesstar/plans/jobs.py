@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstar.operators import (approx, changes, clusters, constraints, customers, dashboard,
+from salesstar.operators import (approx, behaviour, changes, clusters, constraints, customers, dashboard, id_repair,
                                  products, quality, regions, trends)
 from salesstar.plans import cleaning, dimensions, ingest, load, storage, suite
 from salesstar.session import new_output_path
@@ -126,6 +126,19 @@ def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held)
 
 
+def repair_line_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match miswritten ids to the master tables; write the lines with repaired ids and those still unmatched."""
+    fact, keyed = _fact(spark, base_dir), tables.keyed_lines(spark, base_dir)
+    masters = {"customer_id": tables.customers(spark, base_dir), "product_id": tables.products(spark, base_dir)}
+    ids = fact.select(*masters).unionByName(keyed.select(*masters))
+    repairs = [id_repair.repaired_ids(ids, master, column) for column, master in masters.items()]
+    repairs = storage.write_version(repairs[0].unionByName(repairs[1]), "repaired_ids")
+    for name, lines in (("order_lines", fact), ("keyed_lines", keyed)):
+        judged = storage.write_version(id_repair.with_repaired_ids(lines, repairs), f"{name}_repaired")
+        storage.write_version(judged.where(F.size("open_ids") > 0), f"{name}_unmatched")
+    return repairs
+
+
 # --- product reports ----------------------------------------------------------
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,6 +285,11 @@ def seasonality_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.seasonality_index(_fact(spark, base_dir))
 
 
+def sales_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days whose net sales break with weekday and season."""
+    return behaviour.sales_anomalies(_fact(spark, base_dir))
+
+
 def monthly_order_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: orders, buying customers, lines, net sales and mean order value."""
     return trends.monthly_order_metrics(_fact(spark, base_dir))
@@ -295,6 +313,16 @@ def customer_order_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customer_order_gaps(_fact(spark, base_dir))
 
 
+def customer_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that a customer hasn't ordered again after so many days, gaps still open included."""
+    return behaviour.customer_survival(_fact(spark, base_dir))
+
+
+def returns_matched_to_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every return with the purchase it most likely reverses."""
+    return behaviour.returns_matched_to_sales(_fact(spark, base_dir))
+
+
 def customer_tiers_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buying customers per (region, value tier)."""
     return customers.customer_tiers_by_region(_fact(spark, base_dir), _repaired_customers(spark, base_dir))
