@@ -109,10 +109,12 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray,
 LONG_WORD = 512
 
 
-def word_hashes(hasher: RangeHasher, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of words; very long words are hashed by a digest of their bytes."""
-    hashes = hasher.ranges(hasher.prefix(data), starts, ends)
+def word_hashes(hasher: RangeHasher, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                prefix: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hashes of words or other ranges; very long ones are hashed by a digest of their bytes."""
+    hashes = hasher.ranges(hasher.prefix(data) if prefix is None else prefix, starts, ends)
+    key = int(hasher.base).to_bytes(8, "little")
     for i in np.flatnonzero(ends - starts >= LONG_WORD):
-        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8, key=key).digest()
         hashes[i] = np.frombuffer(digest, dtype=np.uint64)[0]
     return hashes

@@ -22,7 +22,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesstar.llm.bytetext import RangeHasher, mix, text_slices, word_bounds
+from salesstar.llm.bytetext import RangeHasher, mix, text_slices, word_bounds, word_hashes
 
 EXACT_LANES, LIKENESS_LANES = 4, 256
 RUN_WORDS = 3
@@ -47,15 +47,15 @@ def fingerprints(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         order = np.lexsort((starts, owner))
         starts, owner = starts[order], owner[order]
         sums = [hasher.prefix(data) for hasher in hashers]
+        hashed = [word_hashes(hasher, data, starts, ends, prefix) for hasher, prefix in zip(hashers, sums)]
         for lane in range(EXACT_LANES):
-            hashed = hashers[lane % 2].ranges(sums[lane % 2], starts, ends)
-            values = mix(hashed ^ np.uint64(lane + 1)) + (ends - starts).astype(np.uint64) * np.uint64(2 * lane + 1)
+            values = mix(hashed[lane % 2] ^ np.uint64(lane + 1)) + (ends - starts).astype(np.uint64) * np.uint64(2 * lane + 1)
             exact[first:end, lane] = np.add.reduceat(values, np.searchsorted(owner, np.arange(rows)))
 
         word_starts, word_ends, of = word_bounds(data, offsets)
         if not len(word_starts):
             continue
-        words = hashers[0].ranges(sums[0], word_starts, word_ends)
+        words = word_hashes(hashers[0], data, word_starts, word_ends, sums[0])
         paragraph = np.searchsorted(starts, word_starts, side="right")
         runs = words
         for step in range(1, RUN_WORDS):

@@ -36,6 +36,9 @@ FALSE_SHARE = 0.05
 # Standard deviations by which counts may miss their expectation.
 DEVIATIONS = 3
 BINS = 50
+SPAN = "struct<start:int,kind:int,end:int>"
+# Spans gathered at once.
+CHUNK = 256
 
 
 def _spans(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
@@ -44,18 +47,29 @@ def _spans(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
     between = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece))
     found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda x: F.length(x))
     judged = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda x: F.length(x)) if group else found
-    start = F.struct(F.lit(0).alias("at"), F.expr("array()").cast("array<struct<start:int,kind:int,end:int>>").alias("spans"))
+    none = F.expr("array()").cast(f"array<{SPAN}>")
 
-    def step(state: Column, match: Column) -> Column:
-        begin = state["at"] + match["gap"]
+    def step(so_far: Column, match: Column) -> Column:
+        begin = so_far["at"] + match["gap"]
         end = begin + match["length"]
         span = F.struct(begin.alias("start"), F.lit(order).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(match["judged"] >= least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(match["judged"] >= least, F.concat(so_far["spans"], F.array(span)))
+                        .otherwise(so_far["spans"]).alias("spans"))
+
+    def in_chunks(matches: Column) -> Column:
+        """Every step copies what has been gathered, so spans are gathered a chunk at a time."""
+        def chunk(so_far: Column, i: Column) -> Column:
+            found_here = F.aggregate(F.slice(matches, i * CHUNK + 1, CHUNK), F.struct(so_far["at"].alias("at"), none.alias("spans")), step)
+            # As a list of one, the chunk is worked out once.
+            return F.get(F.transform(F.array(found_here), lambda part: F.struct(
+                part["at"].alias("at"), F.concat(so_far["done"], F.array(part["spans"])).alias("done"))), F.lit(0))
+
+        chunks = F.sequence(F.lit(0), F.floor(F.size(matches) / CHUNK).cast("int"))
+        return F.flatten(F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.array(none).alias("done")), chunk)["done"])
 
     matches = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("length"), judged.alias("judged"))
-    return F.when(text.rlike(pattern if kind != "hex" else "[0-9a-f]{24}"), F.aggregate(matches, start, step)["spans"]).otherwise(
-        F.expr("array()").cast("array<struct<start:int,kind:int,end:int>>"))
+    spans = F.flatten(F.transform(F.array(matches), in_chunks))
+    return F.when(text.rlike(pattern if kind != "hex" else "[0-9a-f]{24}"), spans).otherwise(none)
 
 
 def listed(spans: Column) -> Column:
