@@ -7,7 +7,9 @@ Three steps keep the join exact without comparing all documents:
    first shingles, as many as any similar partner shares more than one of, so
    wide-spread passages don't bring documents together, yet similar ones still
    share a mark.  Documents without a shared mark are similar to none.
-2. Regions.  Marks lead to pivots, and pivots to regions.  A region with too
+2. Regions.  Marks lead to pivots, and pivots to regions.  Similar sets are also
+   of similar size, so a region holds one class of sizes and, from the class
+   below, those that may reach into it.  A region with too
    many documents is divided further: its documents are measured against
    several pivots of the region and go to the nearest, and by the triangle
    inequality a document near a boundary also goes to every region where a
@@ -43,7 +45,7 @@ PROGRESS = 0.75
 
 def _common(size):
     """How many of the first shingles taken a set shares with any similar set of this ``size`` or more."""
-    return 1 + size // 16
+    return 1 + size // 8
 
 
 def taken_marks(size: int, percent: int) -> int:
@@ -57,7 +59,14 @@ def taken_marks(size: int, percent: int) -> int:
 
 def spared_marks(size: Column, percent: int) -> Column:
     """How many of its most frequent marks a set of ``size`` gives up: fewer than it shares with its smallest similar partner."""
-    return F.floor(F.ceil(size * percent / 100) / 16).cast("int")
+    return F.floor(F.ceil(size * percent / 100) / 8).cast("int")
+
+
+def size_classes(size: Column, percent: int) -> Column:
+    """The class of a set's ``size`` and the next one: a similar larger set is in one of them."""
+    # Sizes of a class differ by a little more than those of similar sets, so rounding can't part these.
+    own = F.floor(F.log(size.cast("double")) / (F.log(F.lit(100.0 / percent)) + 1e-6) + 1e-9)
+    return F.array(F.struct(own.alias("class"), F.lit(True).alias("own")), F.struct((own + 1).alias("class"), F.lit(False).alias("own")))
 
 
 def _mark_batches(words: int, percent: int):
@@ -194,10 +203,12 @@ def similar_documents(documents: DataFrame, percent: int = 90, words: int = 3, r
     members = write_version(
         marks.join(pivots(marks), "mark").groupBy("doc_id").agg(shared.alias("shared"))
         .join(usable.select("doc_id", "n_shingles"), "doc_id").withColumn("spared", spared_marks(F.col("n_shingles"), percent))
-        .select("doc_id", F.explode(F.array_distinct(F.transform(kept, lambda m: m["pivot"]))).alias("pivot"))
-        .select(F.xxhash64("pivot").alias("region"), "doc_id"), "join_members")
-    alone = members.groupBy("region").agg(F.count("*").alias("n")).where("n = 1").select("region")
-    members = members.join(alone, "region", "left_anti")
+        .select("doc_id", "n_shingles", F.explode(F.array_distinct(F.transform(kept, lambda m: m["pivot"]))).alias("pivot"))
+        .select("doc_id", "pivot", F.explode(size_classes(F.col("n_shingles"), percent)).alias("size"))
+        .select(F.xxhash64("pivot", "size.class").alias("region"), "doc_id", "size.own"), "join_members")
+    # A region needs two documents, one of them of its own class.
+    met = members.groupBy("region").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 and own").select("region")
+    members = write_version(members.join(met, "region").select("region", "doc_id"), "join_members")
     sets = checkpointed(texts.where("doc_id is not null").withColumn("place", _place())
                         .mapInArrow(_set_batches(words, _bitmap(members)), f"doc_id {kind}, elements binary"))
     links = region_links(divided_regions(members, sets, percent, region_size), sets, percent, size=region_size)
