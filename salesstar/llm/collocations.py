@@ -15,7 +15,8 @@ survived.  A last pass counts the surviving phrases exactly, by their text.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+import io
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -221,14 +222,12 @@ def _exact_counts(partitions: int, bitmaps: list[Broadcast]):
         totals: Counter = Counter()
 
         def lists() -> pa.RecordBatch:
-            keys = np.array(sorted(counts), dtype=np.uint64)
-            cuts = np.flatnonzero(np.append(True, np.diff(keys >> np.uint64(shift)) > 0)[:len(keys)])
-            named = [(*names[key], counts[key]) for key in keys.tolist()] + [(lang, 0, "", n) for lang, n in totals.items()]
-            parts = [*(keys[cuts] >> np.uint64(shift)).tolist(), 0]
-            bounds = pa.array([*cuts.tolist(), len(keys), len(named)], pa.int32())
-            columns = [pa.array([n[i] for n in named], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.string(), pa.int64()))]
-            return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *[pa.ListArray.from_arrays(bounds, c) for c in columns]],
-                                              ["part", "lang", "words", "phrase", "n"])
+            parts: dict[int, list] = defaultdict(list)
+            for key, n in counts.items():
+                parts[key >> shift].append((*names[key], n))
+            parts[0] += [(lang, "", n) for lang, n in totals.items()]
+            return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()), pa.array([_shrunk(p) for p in parts.values()], pa.binary())],
+                                              ["part", "counts"])
 
         for batch in batches:
             for phrases, langs in _slices(batch, hasher):
@@ -241,7 +240,7 @@ def _exact_counts(partitions: int, bitmaps: list[Broadcast]):
                             counts[key] += n
                         else:
                             counts[key] = n
-                            names[key] = (langs[phrases.row[at]], words, phrases.text(at, words))
+                            names[key] = (langs[phrases.row[at]], phrases.text(at, words))
                 if len(counts) > SUMMARY_ENTRIES // 8:
                     yield lists()
                     counts, names, totals = {}, {}, Counter()
@@ -250,14 +249,27 @@ def _exact_counts(partitions: int, bitmaps: list[Broadcast]):
     return run
 
 
+COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+
+
+def _shrunk(rows: list[tuple]) -> bytes:
+    """Counts as a compressed table; in order, phrases share most of their text with their neighbours."""
+    out = io.BytesIO()
+    columns = [pa.array(c, kind) for c, kind in zip(zip(*sorted(rows)), COUNTS.types)]
+    with pa.ipc.new_stream(out, COUNTS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(pa.RecordBatch.from_arrays(columns, schema=COUNTS))
+    return out.getvalue()
+
+
 def _added_up(threshold: int):
-    """Add up a partition's lists; phrases below the threshold end here."""
+    """Add up a partition's tables of counts; phrases below the threshold end here."""
 
     def add(table: pa.Table) -> pa.Table:
-        columns = {name: table.column(name).combine_chunks().flatten() for name in ("lang", "words", "phrase", "n")}
-        sums = pa.table(columns).group_by(["lang", "words", "phrase"]).aggregate([("n", "sum")]).rename_columns(
-            ["lang", "words", "phrase", "n"])
-        return sums.filter(pc.or_(pc.greater_equal(sums["n"], threshold), pc.equal(sums["words"], 0)))
+        counts = pa.concat_tables(pa.ipc.open_stream(c.as_buffer()).read_all() for c in table.column("counts"))
+        sums = counts.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(COUNTS.names)
+        words = pc.add(pc.count_substring(sums["phrase"], " "), pc.cast(pc.not_equal(sums["phrase"], ""), pa.int32()))
+        sums = sums.append_column("words", words)
+        return sums.filter(pc.or_(pc.greater_equal(sums["n"], threshold), pc.equal(sums["phrase"], "")))
     return add
 
 
@@ -272,9 +284,8 @@ def frequent_phrases(documents: DataFrame, threshold: int) -> DataFrame:
     partitions = min(MOST_PARTITIONS, max(FEWEST_PARTITIONS, partitions))
     bitmaps = [_survivors(texts, partitions, threshold, [])]
     bitmaps.append(_survivors(texts, partitions, threshold, bitmaps))
-    lists = texts.mapInArrow(_exact_counts(partitions, bitmaps), "part long, lang array<string>, words array<int>, "
-                             "phrase array<string>, n array<long>")
-    return checkpointed(lists.groupBy("part").applyInArrow(_added_up(threshold), "lang string, words int, phrase string, n long"))
+    lists = texts.mapInArrow(_exact_counts(partitions, bitmaps), "part long, counts binary")
+    return checkpointed(lists.groupBy("part").applyInArrow(_added_up(threshold), "lang string, phrase string, n long, words int"))
 
 
 def _exact(column: str | int):
