@@ -370,6 +370,11 @@ def layout_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.layout_by_date(_fact(spark, base_dir))
 
 
+def layout_by_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact stored along a curve through product, customer and date, read back."""
+    return storage.layout_by_curve(_fact(spark, base_dir))
+
+
 def load_star_checked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check the delivered star; write it to a new folder only if every check passes."""
     star = tables.read_star(spark, base_dir)

@@ -11,9 +11,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesstar.functions.dates import month_start
+from salesstar.operators.curve import place_of, slice_bounds
 from salesstar.session import new_output_path
 
 
@@ -101,3 +103,28 @@ def layout_by_date(sales: DataFrame, path: str | None = None) -> DataFrame:
     ordered = dated.hint("rebalance", "sales_month").sortWithinPartitions("sales_month", "order_date")
     write_parquet(ordered, path, ["sales_month"])
     return read_back(spark, path, dated.schema)
+
+
+# Stored bytes per file of the curve layout, and the fewest files it is cut into.
+CURVE_FILE_BYTES = 256 << 20
+FEWEST_CURVE_FILES = 64
+
+
+def layout_by_curve(sales: DataFrame, files: int | None = None, path: str | None = None,
+                    columns: Sequence[str] = ("product_id", "customer_id", "order_date")) -> DataFrame:
+    """The fact stored once so that reads by any of ``columns`` skip most files, read back.
+
+    Rows are ordered along a curve through all columns (see
+    :mod:`salesstar.operators.curve`) and cut into files of similar row counts.
+    Each file covers a small range of every column, which its Parquet statistics
+    tell the reader.  The row number parts rows of one cell, exact copies
+    included, so a hot key spreads over several files.
+    """
+    spark = sales.sparkSession
+    path = path or new_output_path(spark, "layout_by_curve")
+    files = files or max(FEWEST_CURVE_FILES, -(-estimated_bytes(sales) // CURVE_FILE_BYTES))
+    place = place_of(columns, slice_bounds(sales, columns))
+    placed = sales.select("*", place.alias("_place"), F.monotonically_increasing_id().alias("_row"))
+    ordered = placed.repartitionByRange(files, "_place", "_row").sortWithinPartitions("_place")
+    write_parquet(ordered.drop("_place", "_row"), path)
+    return read_back(spark, path, sales.schema)

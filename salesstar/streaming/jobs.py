@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +29,7 @@ from salesstar.operators.quality import standardize_region_case
 from salesstar.session import new_output_path
 from salesstar.sources import schemas, tables
 from salesstar.sources.schemas import TOTAL
+from salesstar.streaming.corrections import line_changes
 from salesstar.streaming.sinks import Changelog, latest_rows, logged_rows
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -98,12 +99,17 @@ class DashboardMerge:
         self.customers = customers.select("customer_id", "region")
         self.out = out.rstrip("/")
 
+    def measures(self) -> dict[str, Column]:
+        """What a row of a batch adds to its cell: amount, known amounts and lines."""
+        return {"_sum": F.col("sales"), "_amounts": F.col("sales").isNotNull().cast("int"), "_lines": F.lit(1)}
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = line_sums(batch, self.products, self.customers, _sum=F.col("sales"), _amounts=F.col("sales").isNotNull().cast("int"))
+        delta = line_sums(batch, self.products, self.customers, **self.measures())
         previous = dashboard_versions(spark, self.out, before=batch_id, exactly=batch_id - 1)
         both = previous.unionByName(delta).groupBy("category", "region").agg(
-            F.sum("_sum").cast(TOTAL).alias("_sum"), F.sum("_amounts").cast("bigint").alias("_amounts"))
+            F.sum("_sum").cast(TOTAL).alias("_sum"), *[F.sum(c).cast("bigint").alias(c) for c in ("_amounts", "_lines")])
+        both = both.where("_lines is null or _lines > 0")
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         both.write.mode("errorifexists").parquet(f"{self.out}/version={batch_id}/attempt={attempt}")
 
@@ -112,6 +118,7 @@ _DASHBOARD_STORED = T.StructType([T.StructField("category", T.StringType()),
                                   T.StructField("region", T.StringType()),
                                   T.StructField("_sum", TOTAL),
                                   T.StructField("_amounts", T.LongType()),
+                                  T.StructField("_lines", T.LongType()),
                                   T.StructField("version", T.LongType()),
                                   T.StructField("attempt", T.StringType())])
 
@@ -162,6 +169,33 @@ def start_dashboard_totals(lines: DataFrame, products: DataFrame, customers: Dat
     return _run(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
+class ChangeMerge(DashboardMerge):
+    """A dashboard kept from line changes, which also withdraw lines; cells left without lines go."""
+
+    def measures(self) -> dict[str, Column]:
+        return {"_sum": F.col("sales"), "_amounts": F.when(F.col("sales").isNotNull(), F.col("lines")).otherwise(0),
+                "_lines": F.col("lines")}
+
+
+def start_corrected_dashboard(lines: DataFrame, products: DataFrame, customers: DataFrame, out: str,
+                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep net sales per (category, region) where a line that is sent again replaces its earlier version.
+
+    Which version counts is settled as in
+    :func:`~salesstar.operators.quality.deduplicate_order_lines`, so copies change
+    nothing and the order of arrival doesn't matter in the end.
+    """
+    sink = ChangeMerge(products, customers, out)
+    return _run(line_changes(lines).writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+
+
+def corrected_dashboard_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current corrected dashboard with the number of lines that count in each cell."""
+    return dashboard_versions(spark, out).select(
+        "category", "region", F.when(F.col("_amounts") > 0, F.col("_sum")).cast(TOTAL).alias("total_sales"),
+        F.col("_lines").alias("line_count"))
+
+
 CUSTOMER_RUNNING = T.StructType([T.StructField("customer_id", T.StringType()),
                                  T.StructField("line_count", T.LongType()),
                                  T.StructField("amount_sum", T.DecimalType(38, 2)),
@@ -330,6 +364,15 @@ def stream_dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard_table(spark, f"{root}/out")
 
 
+def stream_corrected_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the order lines once into the corrected dashboard; the final dashboard."""
+    root = new_output_path(spark, "stream_corrected_dashboard")
+    customers = standardize_region_case(tables.customers(spark, base_dir))
+    _drain(start_corrected_dashboard(_lines(spark, base_dir), tables.products(spark, base_dir), customers,
+                                     f"{root}/out", f"{root}/checkpoint"))
+    return corrected_dashboard_table(spark, f"{root}/out")
+
+
 def stream_customer_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the order lines once through the running customer tiers; the final tiers."""
     root = new_output_path(spark, "stream_customer_tiers")

@@ -1,8 +1,11 @@
 """Streaming jobs: final tables equal batch answers, also across a restart."""
 
 import re
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
+import star
 from reference import diff, reference_sql, run_duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -196,3 +199,30 @@ def test_lines_arriving_out_of_order_are_never_lost(spark, scratch):
     table = sj.monthly_close_table(spark, f"{scratch}/totals", f"{scratch}/late", spark.read.parquet(f"{scratch}/late").schema)
     assert sorted((r.sales_month.month, r.on_time_lines, r.late_lines) for r in table.collect()) == [(1, 3, 1), (5, 1, 0)]
     assert [(r.sales_month.month, r.on_time_lines) for r in sj.closed_books(spark, f"{scratch}/totals").collect()] == [(1, 1)]
+
+
+def test_corrected_dashboard_across_restart(spark, data_root, arrivals, scratch):
+    base = f"{data_root}/odd"
+    customers = standardize_region_case(tables.customers(spark, base))
+    # Newest lines first, so that versions also arrive after the one that replaces them.
+    run_twice(spark, arrivals[::-1], lambda lines, out, checkpoint: sj.start_corrected_dashboard(
+        lines, tables.products(spark, base), customers, out, checkpoint), scratch)
+    problem = diff(rows(sj.corrected_dashboard_table(spark, f"{scratch}/out")),
+                   expected("stream_corrected_dashboard", data_root, "odd"))
+    assert not problem, problem
+
+
+def test_corrected_line_leaves_its_old_cell(spark, scratch):
+    """A line sent again for another customer moves to that customer's region; the old cell goes."""
+    def arrive(second, customer, amount):
+        line = ("O1", date(2024, 1, 1), customer, "P1", amount and Decimal(amount), datetime(2024, 1, 1, 0, 0, second))
+        spark.createDataFrame([line], schemas.ORDER_LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        lines = sj.read_stream(spark, f"{scratch}/in", schemas.ORDER_LINES)
+        sj.start_corrected_dashboard(lines, star.products(spark), star.customers(spark), f"{scratch}/out",
+                                     f"{scratch}/checkpoint").awaitTermination()
+        return rows(sj.corrected_dashboard_table(spark, f"{scratch}/out"))
+
+    assert arrive(5, "C1", "10.00") == [("Tech", "West", Decimal("10.00"), 1)]
+    assert arrive(4, "C7", "99.00") == [("Tech", "West", Decimal("10.00"), 1)]
+    assert arrive(6, "C3", None) == [("Tech", "East", None, 1)]
+    assert arrive(7, "C3", "7.50") == [("Tech", "East", Decimal("7.50"), 1)]
