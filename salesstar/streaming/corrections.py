@@ -8,7 +8,6 @@ counting version of every line can tell.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,41 +17,50 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 KEYS = ["order_id", "product_id"]
 # What decides between two versions of a line, in this order; the greatest counts and NULL is lowest.
 VERSION = ["loaded_at", "sales", "order_date", "customer_id"]
+COLUMNS = KEYS + VERSION
+# Lines share a row of the state, since a call of the state function costs far more than a line in it.
+STATE_ROWS = 256
 # Dates and times are compared as ISO text, which has their order.
-STATE = "loaded_at string, sales decimal(10,2), order_date string, customer_id string"
+STATE = ", ".join(f"{c} array<{'decimal(10,2)' if c == 'sales' else 'string'}>" for c in COLUMNS)
 CHANGES = "product_id string, customer_id string, sales decimal(10,2), lines int"
 
 
+def _latest(versions: pd.DataFrame) -> pd.DataFrame:
+    """The version of each line that counts."""
+    return versions.sort_values(VERSION, na_position="first").drop_duplicates(KEYS, keep="last")
+
+
 def _latest_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per line and Arrow batch, so a line sent very often reaches the state as a few rows."""
-    for frame in frames:
-        yield frame.sort_values(VERSION, na_position="first").drop_duplicates(KEYS, keep="last")
+    return map(_latest, frames)
 
 
-def _rank(version: tuple) -> tuple:
-    return tuple((value is not None, value) for value in version)
+def _replace(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Store the versions that count from now on; withdraw the ones they replace."""
+    stored = state.get if state.exists else [[] for _ in COLUMNS]
+    earlier = pd.DataFrame(dict(zip(COLUMNS, stored)), dtype=object)
+    latest = earlier
+    for frame in frames:
+        latest = _latest(pd.concat([latest, frame[COLUMNS].astype(object)]))
+    latest = latest.where(latest.notna(), None)
+    # What is in both stays as it is.
+    changed = pd.concat([earlier.assign(lines=-1), latest.assign(lines=1)]).drop_duplicates(COLUMNS, keep=False)
+    if len(changed):
+        state.update(tuple(latest[c].tolist() for c in COLUMNS))
+        changed["sales"] = [None if amount is None else amount * sign for amount, sign in zip(changed["sales"], changed["lines"])]
+        yield changed[["product_id", "customer_id", "sales", "lines"]]
 
 
-def _replace(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Store the version that counts from now on; withdraw the earlier one if it is another."""
-    earlier = [tuple(state.get)] if state.exists else []
-    arrived = chain.from_iterable(zip(*[frame[c] for c in VERSION]) for frame in frames)
-    latest = max(chain(earlier, arrived), key=_rank)
-    if earlier != [latest]:
-        state.update(latest)
-        changes = [(latest, 1), *[(version, -1) for version in earlier]]
-        yield pd.DataFrame([(key[1], customer, None if sales is None else sales * sign, sign)
-                            for (_, sales, _, customer), sign in changes],
-                           columns=["product_id", "customer_id", "sales", "lines"])
-
-
-def line_changes(lines: DataFrame) -> DataFrame:
+def line_changes(lines: DataFrame, state_rows: int = STATE_ROWS) -> DataFrame:
     """A stream of order lines as changes: each counting line with ``lines`` 1, each withdrawn one with -1 and its amount negated.
 
     Lines without an order or product never count.  The state holds one version
-    per line: use the RocksDB state store for large tables.
+    per line, dealt over ``state_rows`` rows.  A row is rewritten when one of its
+    lines changes, so give about a row per thousand lines expected, and keep the
+    number for the life of a checkpoint.  Use the RocksDB state store for large tables.
     """
     versions = (lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
                 .select(*KEYS, F.col("loaded_at").cast("string"), "sales", F.col("order_date").cast("string"), "customer_id"))
-    return (versions.mapInPandas(_latest_of_each, versions.schema).groupBy(*KEYS)
+    return (versions.mapInPandas(_latest_of_each, versions.schema)
+            .withColumn("state_row", F.pmod(F.xxhash64(*KEYS), F.lit(state_rows))).groupBy("state_row")
             .applyInPandasWithState(_replace, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout))

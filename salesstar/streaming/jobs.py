@@ -29,7 +29,7 @@ from salesstar.operators.quality import standardize_region_case
 from salesstar.session import new_output_path
 from salesstar.sources import schemas, tables
 from salesstar.sources.schemas import TOTAL
-from salesstar.streaming.corrections import line_changes
+from salesstar.streaming.corrections import STATE_ROWS, line_changes
 from salesstar.streaming.sinks import Changelog, latest_rows, logged_rows
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -178,7 +178,7 @@ class ChangeMerge(DashboardMerge):
 
 
 def start_corrected_dashboard(lines: DataFrame, products: DataFrame, customers: DataFrame, out: str,
-                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                              checkpoint: str, trigger: dict | None = None, state_rows: int = STATE_ROWS) -> StreamingQuery:
     """Keep net sales per (category, region) where a line that is sent again replaces its earlier version.
 
     Which version counts is settled as in
@@ -186,7 +186,7 @@ def start_corrected_dashboard(lines: DataFrame, products: DataFrame, customers:
     nothing and the order of arrival doesn't matter in the end.
     """
     sink = ChangeMerge(products, customers, out)
-    return _run(line_changes(lines).writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+    return _run(line_changes(lines, state_rows).writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def corrected_dashboard_table(spark: SparkSession, out: str) -> DataFrame:
