@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesstar.operators import (approx, behaviour, changes, clusters, constraints, customers, dashboard, id_repair,
                                  products, quality, regions, trends)
-from salesstar.plans import cleaning, dimensions, ingest, load, storage, suite
+from salesstar.plans import cleaning, dimensions, ingest, load, storage, suite, versions
 from salesstar.session import new_output_path
 from salesstar.sources import tables
 from salesstar.sources import uploads as upload_rules
@@ -240,8 +240,8 @@ def executive_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def period_sales_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last quarter of 2024 by category and region beside the same quarter a year earlier, from the fact stored by month."""
-    return dashboard.period_sales_comparison(storage.layout_by_date(_fact(spark, base_dir)), tables.products(spark, base_dir),
-                                             _repaired_customers(spark, base_dir))
+    stored = storage.kept_layout_by_date(_fact(spark, base_dir), tables.table_path(base_dir, tables.ORDER_LINES))
+    return dashboard.period_sales_comparison(stored, tables.products(spark, base_dir), _repaired_customers(spark, base_dir))
 
 
 def returns_rate_by_category_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,6 +353,12 @@ def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.write_version(history, "customer_history")
 
 
+def star_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and customers that changed between the star of mid-2024 and the current one."""
+    return versions.star_version_diff(_fact(spark, base_dir), tables.customers(spark, base_dir),
+                                      tables.customer_updates(spark, base_dir))
+
+
 # --- storage ---------------------------------------------------------------------
 
 def layout_by_product(spark: SparkSession, base_dir: str) -> DataFrame:

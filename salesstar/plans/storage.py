@@ -10,13 +10,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesstar.functions.dates import month_start
 from salesstar.operators.curve import place_of, slice_bounds
-from salesstar.session import new_output_path
+from salesstar.session import new_output_path, output_root
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -105,6 +106,39 @@ def layout_by_date(sales: DataFrame, path: str | None = None) -> DataFrame:
     return read_back(spark, path, dated.schema)
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file of the table at ``path`` is added, removed or rewritten.
+
+    Lists the files on the executors without reading their content.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    found = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    return f"{found[0]}_{found[1]}"
+
+
+def kept_layout_by_date(sales: DataFrame, source: str) -> DataFrame:
+    """The fact as stored by :func:`layout_by_date`, stored again only if the files at ``source`` have changed.
+
+    A one-row mark names the layout once it is complete, so a stopped write is
+    never read and the next call stores it anew.
+    """
+    spark = sales.sparkSession
+    root = f"{output_root(spark)}/salesstar/kept_layout_by_date/{files_digest(spark, source)}"
+    try:
+        mark = spark.read.schema("layout string").parquet(f"{root}/complete").agg(F.min("layout")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        mark = None
+    if mark is None:
+        mark = uuid.uuid4().hex
+        stored = layout_by_date(sales, f"{root}/{mark}")
+        spark.createDataFrame([(mark,)], "layout string").coalesce(1).write.mode("append").parquet(f"{root}/complete")
+        return stored
+    dated = sales.withColumn("sales_month", month_start("order_date"))
+    return read_back(spark, f"{root}/{mark}", dated.schema)
+
+
 # Stored bytes per file of the curve layout, and the fewest files it is cut into.
 CURVE_FILE_BYTES = 256 << 20
 FEWEST_CURVE_FILES = 64

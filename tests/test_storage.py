@@ -1,15 +1,18 @@
 """Written layouts, the checked load and the resumable upload load."""
 
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import star
 from pyspark.sql import functions as F
 
-from salesstar.plans import ingest, load, storage
+from salesstar.operators.curve import curve_places
+from salesstar.plans import ingest, load, storage, versions
 from salesstar.sources import tables
 
 
@@ -230,3 +233,49 @@ def test_jobs_store_results_without_a_configured_folder(data_root, scratch):
     done = subprocess.run([sys.executable, "-c", code, f"{data_root}/odd", f"{scratch}/warehouse"], env=environment,
                           capture_output=True, text=True, timeout=300)
     assert "stored" in done.stdout, done.stderr[-2000:]
+
+
+def test_layout_by_curve_prunes_by_every_column(spark, data_root, scratch):
+    fact = tables.order_lines(spark, f"{data_root}/odd")
+    storage.layout_by_curve(fact, path=f"{scratch}/curve")
+    files = [pq.read_table(f) for f in Path(f"{scratch}/curve").rglob("*.parquet")]
+    assert len(files) == 64
+    assert max(f.num_rows for f in files) < 2 * min(f.num_rows for f in files)
+    for column in ("product_id", "customer_id", "order_date"):
+        values = [set(f[column].to_pylist()) - {None} for f in files]
+        distinct = set().union(*values)
+        read = sum(min(v) <= x <= max(v) for v in values if v for x in distinct)
+        assert read <= len(distinct) * len(files) / 2, column
+
+
+def test_curve_visits_neighbouring_cells():
+    cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
+    places = curve_places(list(cells.T), levels=3)
+    assert sorted(places) == list(range(512))
+    assert (np.abs(np.diff(cells[np.argsort(places)], axis=0)).sum(1) == 1).all()
+
+
+def test_layout_is_kept_while_the_fact_is_unchanged(spark, scratch):
+    source = f"{scratch}/order_lines.parquet"
+    star.sales(spark).write.parquet(source)
+
+    def stored():
+        back = storage.kept_layout_by_date(tables.order_lines(spark, scratch), source)
+        return back.count(), {f for f in back.inputFiles()}
+
+    rows, files = stored()
+    assert stored() == (rows, files)
+    star.sales(spark).limit(2).write.mode("append").parquet(source)
+    more, others = stored()
+    assert more == rows + 2 and not files & others
+
+
+def test_versions_are_compared_by_slices_that_differ(spark, scratch):
+    old = spark.createDataFrame([(i, "a", None) for i in range(200)], "id int, x string, y string")
+    new = old.where("id != 7").withColumn("y", F.when(F.col("id") == 8, F.col("x"))).withColumn("x", F.when(F.col("id") != 8, F.col("x")))
+    stored = [versions.store_version(t, ["id"], "ids", path=f"{scratch}/{i}") for i, t in enumerate((old, new))]
+    assert versions.changed_rows(stored[0], stored[0], ["id"]).count() == 0
+    found = versions.changed_rows(*stored, ["id"])
+    assert multiset(found) == [(7, "removed", []), (8, "changed", ["x", "y"])]
+    # Of 64 slices, each side reads only those of the two ids.
+    assert len(re.findall(r"PartitionFilters: \[_slice#\d+ IN \(\d+,\d+\)\]", plan_of(found))) == 2
