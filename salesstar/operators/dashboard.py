@@ -7,6 +7,7 @@ few rows per customer, however often one buys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +17,13 @@ from salesstar.functions.money import percent_of, ratio
 from salesstar.sources.schemas import TOTAL
 
 
-def line_sums(sales: DataFrame, products: DataFrame, customers: DataFrame, **sums: Column) -> DataFrame:
-    """The named per-line values summed by (category, region) over lines matching both dimensions."""
+def line_sums(sales: DataFrame, products: DataFrame, customers: DataFrame, by: Sequence[str] = (), **sums: Column) -> DataFrame:
+    """The named per-line values summed by (category, region), and ``by``, over lines matching both dimensions."""
     per_customer = (sales.where(F.col("customer_id").isNotNull())
                     .join(products.select("product_id", "category"), "product_id", "inner")
-                    .groupBy("category", "customer_id").agg(*[F.sum(v).alias(name) for name, v in sums.items()]))
+                    .groupBy("category", "customer_id", *by).agg(*[F.sum(v).alias(name) for name, v in sums.items()]))
     return (per_customer.join(customers.select("customer_id", "region"), "customer_id", "inner")
-            .groupBy("category", "region").agg(*[F.sum(name).alias(name) for name in sums]))
+            .groupBy("category", "region", *by).agg(*[F.sum(name).alias(name) for name in sums]))
 
 
 def executive_dashboard(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

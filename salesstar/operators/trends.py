@@ -111,10 +111,16 @@ def monthly_order_metrics(sales: DataFrame) -> DataFrame:
         .orderBy(_month_order())
 
 
-def _month_index(col: str):
+def month_index(col: str):
     return (F.year(col) * 12 + F.month(col)).cast("double")
 
 
+def last_complete_month(latest: datetime.date) -> datetime.date:
+    """The first day of the last month that is recorded to its end, given the last order date."""
+    following = latest + _one_day()
+    return (following.replace(day=1) - _one_day()).replace(day=1)
+
+
 def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
     """Forecast net sales of the ``horizon`` months after the last complete month.
 
@@ -137,12 +143,10 @@ def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
     if latest is None:
         return series.sparkSession.createDataFrame(
             [], "sales_month date, forecast_sales double, trend_sales double, seasonal_factor double")
-    last_complete = latest.replace(day=1)
-    if (latest + _one_day()).month == latest.month:
-        last_complete = (last_complete - _one_day()).replace(day=1)
+    last_complete = last_complete_month(latest)
     months = (series.where(F.col("_sum").isNotNull() & (F.col("sales_month") <= F.lit(last_complete)))
               .select("sales_month", F.col("_sum").cast("double").alias("y"),
-                      _month_index("sales_month").alias("t")))
+                      month_index("sales_month").alias("t")))
     fit = months.agg(F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept")).first()
     trend = F.lit(fit.intercept or 0.0) + F.lit(fit.slope or 0.0) * F.col("t")
     ratios = (months.withColumn("_trend", trend)
@@ -154,7 +158,7 @@ def monthly_sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
     first, last = F.add_months(F.lit(last_complete), 1), F.add_months(F.lit(last_complete), horizon)
     future = (series.sparkSession.range(1)
               .select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("sales_month"))
-              .withColumn("t", _month_index("sales_month"))
+              .withColumn("t", month_index("sales_month"))
               .withColumn("trend_sales", trend)
               .withColumn("calendar_month", F.month("sales_month")))
     # factors holds at most twelve rows, one per calendar month.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstar.operators import (approx, behaviour, changes, clusters, constraints, customers, dashboard, id_repair,
+from salesstar.operators import (approx, behaviour, changes, clusters, coherent, constraints, customers, dashboard, id_repair,
                                  products, quality, regions, trends)
 from salesstar.plans import cleaning, dimensions, ingest, load, storage, suite, versions
 from salesstar.session import new_output_path
@@ -472,6 +472,12 @@ def monthly_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.monthly_sales_forecast(_fact(spark, base_dir))
 
 
+def coherent_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts per category and region that add up to the company's; writes the forecast table."""
+    return storage.write_version(coherent.coherent_forecast(
+        _fact(spark, base_dir), tables.products(spark, base_dir), _repaired_customers(spark, base_dir)), "coherent_forecast")
+
+
 def report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repair regions, then write every business report in one run; lists what was written."""
     return suite.report_suite(spark, base_dir)

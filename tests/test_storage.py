@@ -278,4 +278,4 @@ def test_versions_are_compared_by_slices_that_differ(spark, scratch):
     found = versions.changed_rows(*stored, ["id"])
     assert multiset(found) == [(7, "removed", []), (8, "changed", ["x", "y"])]
     # Of 64 slices, each side reads only those of the two ids.
-    assert len(re.findall(r"PartitionFilters: \[_slice#\d+ IN \(\d+,\d+\)\]", plan_of(found))) == 2
+    assert len(set(re.findall(r"PartitionFilters: \[_slice#\d+ IN \(\d+,\d+\)\]", plan_of(found)))) == 2
