@@ -74,6 +74,11 @@ def test_monthly_metrics_count_groups_without_distinct_expansion(spark, base):
     assert len(fact_scans(text)) >= 1
 
 
+def test_order_totals_shuffle_lines_once(spark, base):
+    text = plan(jobs.order_totals(spark, base))
+    assert text.count("Exchange") == 1 and "Expand" not in text
+
+
 def test_product_concentration_reads_the_fact_once(spark, base):
     # Both figures come from stored totals, so the plan of the result has no scan of its own.
     assert not fact_scans(plan(jobs.product_concentration(spark, base)))
