@@ -3,11 +3,13 @@
 A version is stored in slices by a hash of its key, with a digest of every
 slice beside it.  Two versions are compared by their digests first; rows are read
 only from slices whose digests differ, so versions that share most of their rows
-are compared at the price of the rest.
+are compared at the price of the rest.  Slices are buckets of the key at the same
+time, so the rows of two versions meet without a shuffle.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 
 from salesstar.operators.changes import apply_customer_updates
 from salesstar.operators.quality import deduplicate_order_lines
-from salesstar.plans.storage import read_back, write_parquet, write_version
+from salesstar.plans.storage import estimated_bytes, write_version
 from salesstar.session import new_output_path
 
-# Slices of a version.  Both versions need the same number.
+# Fewest slices of a version, and the size of the source table per slice.  Both versions need the same number.
 SLICES = 64
+SLICE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,26 @@ def _row_hash(columns: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])
 
 
+def slices_for(table: DataFrame) -> int:
+    """Number of slices for versions made from ``table``.
+
+    A multiple of the shuffle partitions: rows that were just grouped by their key
+    then have each slice in one task, which writes it as one file.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(SLICES, estimated_bytes(table) // SLICE_BYTES)
+    return -(-wanted // partitions) * partitions
+
+
 def store_version(table: DataFrame, keys: Sequence[str], name: str, slices: int = SLICES, path: str | None = None) -> Version:
     """Store ``table`` in slices by its keys, with their digests."""
     spark = table.sparkSession
     path = path or new_output_path(spark, name)
-    sliced = table.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(slices)).cast("int"))
-    write_parquet(sliced.hint("rebalance", "_slice"), f"{path}/rows", ["_slice"])
-    rows = read_back(spark, f"{path}/rows", sliced.schema)
+    stored = f"{name}_{uuid.uuid4().hex[:12]}"
+    # The hash by which Spark deals rows to buckets, so a slice is one bucket.
+    (table.withColumn("_slice", F.pmod(F.hash(*keys), F.lit(slices)))
+     .write.format("parquet").option("path", f"{path}/rows").partitionBy("_slice").bucketBy(slices, *keys).saveAsTable(stored))
+    rows = spark.table(stored)
     # Two sums of independent row hashes, which don't depend on the order of rows.
     digests = rows.groupBy("_slice").agg(*[F.sum(_row_hash(table.columns, seed).cast("decimal(38,0)")).alias(f"digest_{seed}")
                                            for seed in (1, 2)])
@@ -89,9 +105,11 @@ def star_version_diff(sales: DataFrame, customers: DataFrame, updates: DataFrame
         "customers": (["customer_id"], apply_customer_updates(customers, updates.where(F.col("changed_at") < moment)),
                       apply_customer_updates(customers, updates)),
     }
+    slices = {"sales": slices_for(sales), "customers": slices_for(customers)}
     parts = []
     for name, (keys, old, new) in tables.items():
-        found = changed_rows(store_version(old, keys, f"{name}_before"), store_version(new, keys, f"{name}_now"), keys)
+        found = changed_rows(store_version(old, keys, f"{name}_before", slices[name]),
+                             store_version(new, keys, f"{name}_now", slices[name]), keys)
         ids = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in ("customer_id", "order_id", "product_id")]
         parts.append(found.select(F.lit(name).alias("table_name"), *ids, "change", "changed_columns"))
     return parts[0].unionByName(parts[1])

@@ -279,3 +279,15 @@ def test_versions_are_compared_by_slices_that_differ(spark, scratch):
     assert multiset(found) == [(7, "removed", []), (8, "changed", ["x", "y"])]
     # Of 64 slices, each side reads only those of the two ids.
     assert len(set(re.findall(r"PartitionFilters: \[_slice#\d+ IN \(\d+,\d+\)\]", plan_of(found)))) == 2
+
+
+def test_versions_are_compared_without_a_shuffle(spark, scratch):
+    old = spark.range(500).selectExpr("id", "id % 7 as x")
+    stored = [versions.store_version(t, ["id"], "ids", path=f"{scratch}/{i}") for i, t in enumerate((old, old.selectExpr("id", "x + 1 as x")))]
+    # Larger than a broadcast, as far as Spark may tell.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = versions.changed_rows(*stored, ["id"])
+        assert "Exchange" not in plan_of(found) and found.count() == 500
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
