@@ -9,58 +9,100 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 KEYS = ["order_id", "product_id"]
 # What decides between two versions of a line, in this order; the greatest counts and NULL is lowest.
-VERSION = ["loaded_at", "sales", "order_date", "customer_id"]
-COLUMNS = KEYS + VERSION
+VERSION = ["loaded_at", "cents", "order_date", "customer_id"]
+# Dates and times are compared as ISO text, which has their order.
+LINE = pa.schema([(c, pa.int64() if c == "cents" else pa.string()) for c in KEYS + VERSION])
 # Lines share a row of the state, since a call of the state function costs far more than a line in it.
 STATE_ROWS = 256
-# Dates and times are compared as ISO text, which has their order.
-STATE = ", ".join(f"{c} array<{'decimal(10,2)' if c == 'sales' else 'string'}>" for c in COLUMNS)
-CHANGES = "product_id string, customer_id string, sales decimal(10,2), lines int"
+LINES_PER_STATE_ROW = 2000
+# Lines of one state row that are gathered before those replaced among them are dropped.
+GATHERED_LINES = 100_000
+CHANGES = "product_id string, customer_id string, cents long, lines int"
+
+
+def _sorted_versions(lines: pa.Table, *more: str) -> tuple[pa.Table, np.ndarray]:
+    """The lines in order of key and version, and which of them is the last of its key."""
+    order = pc.sort_indices(lines, sort_keys=[(c, "ascending") for c in (*LINE.names, *more)], null_placement="at_start")
+    lines = lines.take(order).combine_chunks()
+    last = np.ones(len(lines), dtype=bool)
+    if len(lines) > 1:
+        same = [pc.equal(lines[c].slice(1), lines[c].slice(0, len(lines) - 1)) for c in KEYS]
+        last[:-1] = ~pc.and_(*same).to_numpy()
+    return lines, last
 
 
-def _latest(versions: pd.DataFrame) -> pd.DataFrame:
+def _latest(lines: pa.Table) -> pa.Table:
     """The version of each line that counts."""
-    return versions.sort_values(VERSION, na_position="first").drop_duplicates(KEYS, keep="last")
+    lines, last = _sorted_versions(lines)
+    return lines.filter(pa.array(last))
 
 
-def _latest_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _latest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per line and Arrow batch, so a line sent very often reaches the state as a few rows."""
-    return map(_latest, frames)
+    for batch in batches:
+        yield from _latest(pa.Table.from_batches([batch]).cast(LINE)).to_batches()
+
+
+def _packed(lines: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, LINE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(lines)
+    return sink.getvalue().to_pybytes()
 
 
 def _replace(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Store the versions that count from now on; withdraw the ones they replace."""
-    stored = state.get if state.exists else [[] for _ in COLUMNS]
-    earlier = pd.DataFrame(dict(zip(COLUMNS, stored)), dtype=object)
-    latest = earlier
+    arrived, waiting, kept = [], 0, 0
     for frame in frames:
-        latest = _latest(pd.concat([latest, frame[COLUMNS].astype(object)]))
-    latest = latest.where(latest.notna(), None)
-    # What is in both stays as it is.
-    changed = pd.concat([earlier.assign(lines=-1), latest.assign(lines=1)]).drop_duplicates(COLUMNS, keep=False)
-    if len(changed):
-        state.update(tuple(latest[c].tolist() for c in COLUMNS))
-        changed["sales"] = [None if amount is None else amount * sign for amount, sign in zip(changed["sales"], changed["lines"])]
-        yield changed[["product_id", "customer_id", "sales", "lines"]]
+        arrived.append(pa.Table.from_pandas(frame[LINE.names], LINE, preserve_index=False))
+        waiting += len(frame)
+        # Waiting for as many lines as were kept last time makes the work grow with the lines only.
+        if waiting > max(GATHERED_LINES, kept):
+            arrived = [_latest(pa.concat_tables(arrived))]
+            waiting, kept = 0, len(arrived[0])
+    stored = pa.ipc.open_stream(bytes(state.get[0])).read_all() if state.exists else LINE.empty_table()
+    # Of equal versions the stored one comes last, so a copy changes nothing.
+    both = pa.concat_tables([t.append_column("stored", pa.array(np.full(len(t), old)))
+                             for t, old in [(stored, 1), *[(t, 0) for t in arrived]]])
+    both, last = _sorted_versions(both, "stored")
+    old = both["stored"].to_numpy() == 1
+    added, withdrawn = last & ~old, old & ~last
+    if added.any():
+        state.update((_packed(both.filter(pa.array(last)).select(LINE.names)),))
+        changed = both.filter(pa.array(added | withdrawn)).select(["product_id", "customer_id", "cents"]).to_pandas(
+            types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+        sign = np.where(added, 1, -1)[added | withdrawn].astype("int32")
+        yield changed.assign(cents=changed["cents"] * sign, lines=sign)
+
+
+def state_rows_for(lines: int) -> int:
+    """Number of state rows for a stream of about so many ``lines``."""
+    return max(STATE_ROWS, -(-lines // LINES_PER_STATE_ROW))
 
 
 def line_changes(lines: DataFrame, state_rows: int = STATE_ROWS) -> DataFrame:
     """A stream of order lines as changes: each counting line with ``lines`` 1, each withdrawn one with -1 and its amount negated.
 
     Lines without an order or product never count.  The state holds one version
-    per line, dealt over ``state_rows`` rows.  A row is rewritten when one of its
-    lines changes, so give about a row per thousand lines expected, and keep the
-    number for the life of a checkpoint.  Use the RocksDB state store for large tables.
+    per line, packed into ``state_rows`` rows.  A row is rewritten when one of its
+    lines changes, so give about a row per one or two thousand lines expected
+    (:func:`state_rows_for`), and keep the number for the life of a checkpoint.
+    Use the RocksDB state store for large tables.
     """
     versions = (lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-                .select(*KEYS, F.col("loaded_at").cast("string"), "sales", F.col("order_date").cast("string"), "customer_id"))
-    return (versions.mapInPandas(_latest_of_each, versions.schema)
-            .withColumn("state_row", F.pmod(F.xxhash64(*KEYS), F.lit(state_rows))).groupBy("state_row")
-            .applyInPandasWithState(_replace, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout))
+                .select(*KEYS, F.col("loaded_at").cast("string"), (F.col("sales") * 100).cast("long").alias("cents"),
+                        F.col("order_date").cast("string"), "customer_id"))
+    changes = (versions.mapInArrow(_latest_of_each, versions.schema)
+               .withColumn("state_row", F.pmod(F.xxhash64(*KEYS), F.lit(state_rows))).groupBy("state_row")
+               .applyInPandasWithState(_replace, CHANGES, "lines binary", "update", GroupStateTimeout.NoTimeout))
+    return changes.select("product_id", "customer_id", (F.col("cents").cast("decimal(12,0)") / 100).cast("decimal(10,2)").alias("sales"), "lines")

@@ -29,7 +29,7 @@ from salesstar.operators.quality import standardize_region_case
 from salesstar.session import new_output_path
 from salesstar.sources import schemas, tables
 from salesstar.sources.schemas import TOTAL
-from salesstar.streaming.corrections import STATE_ROWS, line_changes
+from salesstar.streaming.corrections import STATE_ROWS, line_changes, state_rows_for
 from salesstar.streaming.sinks import Changelog, latest_rows, logged_rows
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -368,8 +368,9 @@ def stream_corrected_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the order lines once into the corrected dashboard; the final dashboard."""
     root = new_output_path(spark, "stream_corrected_dashboard")
     customers = standardize_region_case(tables.customers(spark, base_dir))
+    rows = state_rows_for(tables.order_lines(spark, base_dir).count())
     _drain(start_corrected_dashboard(_lines(spark, base_dir), tables.products(spark, base_dir), customers,
-                                     f"{root}/out", f"{root}/checkpoint"))
+                                     f"{root}/out", f"{root}/checkpoint", state_rows=rows))
     return corrected_dashboard_table(spark, f"{root}/out")
 
 

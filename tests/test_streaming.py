@@ -226,3 +226,32 @@ def test_corrected_line_leaves_its_old_cell(spark, scratch):
     assert arrive(4, "C7", "99.00") == [("Tech", "West", Decimal("10.00"), 1)]
     assert arrive(6, "C3", None) == [("Tech", "East", None, 1)]
     assert arrive(7, "C3", "7.50") == [("Tech", "East", Decimal("7.50"), 1)]
+
+
+def test_lines_of_a_state_row_are_merged_in_linear_work(monkeypatch):
+    """A row that gets many batches of lines sorts each line a few times, not once per batch."""
+    import pandas as pd
+
+    from salesstar.streaming import corrections
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    handled, whole = [], corrections._sorted_versions
+    monkeypatch.setattr(corrections, "GATHERED_LINES", 10)
+    monkeypatch.setattr(corrections, "_sorted_versions", lambda t, *more: handled.append(len(t)) or whole(t, *more))
+
+    def frames(day):
+        for start in range(0, 2000, 10):
+            yield pd.DataFrame([(f"O{i}", "P", day, 100 + i, None, None) for i in range(start, start + 10)], columns=corrections.LINE.names)
+
+    state = State()
+    assert sum(len(f) for f in corrections._replace((1,), frames("2024-01-02"), state)) == 2000
+    assert sum(handled) < 6 * 2000
+    assert list(corrections._replace((1,), frames("2024-01-02"), state)) == []
+    assert list(corrections._replace((1,), frames("2024-01-01"), state)) == []
+    changed = pd.concat(corrections._replace((1,), frames("2024-01-03"), state))
+    assert len(changed) == 4000 and changed["cents"].sum() == 0 and changed["lines"].sum() == 0
