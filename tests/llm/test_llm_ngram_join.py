@@ -63,6 +63,23 @@ def test_repeated_rows_and_missing_ids_stay(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (1, 1), (3, 1)]
 
 
+def test_rows_with_one_id_share_the_links_of_all_their_texts(spark):
+    long = " ".join(f"x{i}" for i in range(40))
+    texts = [(3, "a b c d"), (5, "a b c d"), (5, long), (9, long + " y"), (21, "e f g"), (22, "h i j"), (23, "e f g"), (23, "h i j")]
+    found = similar_documents(spark.createDataFrame([(i, t, "x", 1, 1) for i, t in texts], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [
+        (3, 2, 3), (5, 2, 3), (5, 38, 3), (9, 39, 3), (21, 1, 21), (22, 1, 21), (23, 1, 21), (23, 1, 21)]
+
+
+def test_repeated_rows_in_large_regions_change_nothing(spark):
+    base = [f"w{i}" for i in range(60)]
+    texts = {i: " ".join(base[:i] + [f"edit{i}"] + base[i + 1:]) for i in range(40)}
+    rows = [(i, t, "x", 1, 1) for i, t in texts.items()] * 2
+    found = similar_documents(spark.createDataFrame(rows, SCHEMA), region_size=4).collect()
+    expected = _expected(texts, 90, 3)
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted((i, *v) for i, v in expected.items() for _ in range(2))
+
+
 def test_no_documents_give_no_rows(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
